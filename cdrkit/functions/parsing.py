@@ -85,7 +85,7 @@ def padded_date(col: Column | str) -> Column:
     """'yyyy-MM-dd' exactly, and a real date -> date; else null."""
     c = _c(col)
     return F.when(F.coalesce(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(False)),
-                  F.try_to_date(c, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_padded_time(col: Column | str) -> Column:
