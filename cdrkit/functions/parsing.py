@@ -50,8 +50,10 @@ def long_or_zero(col: Column | str, max_len: int | None = None) -> Column:
     return out.when(is_digits(c, 1), c.try_cast("bigint"))
 
 
-_LOOSE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
-_PADDED_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+# Minutes and seconds are capped at 59 here: make_timestamp would roll a second
+# of 60 into the next minute instead of rejecting it.
+_LOOSE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
+_PADDED_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _timestamp_from(text: Column, pattern: str, zone: str | None = None) -> Column:
