@@ -35,34 +35,35 @@ def routed_rows(calls: DataFrame) -> DataFrame:
     return calls.withColumn("target", target).filter(F.col("target").isNotNull())
 
 
-def keyed_cell_candidates(calls: DataFrame) -> DataFrame:
-    """Every candidate cell with the fields that decide the winner (no shuffle)."""
+def keyed_rows(calls: DataFrame) -> DataFrame:
+    """Routed rows with their target and natural row key, and the fields that rank them (no shuffle)."""
     rows = routed_rows(calls)
-    fields = F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("value"))
-                                 for c in CALL_COLUMNS])).alias("_f")
-    cells = rows.select("target", natural_key("user_number", "call_date", "call_time").alias("row_key"),
-                        "file_time", "source_file", "row_no", fields)
-    return (cells.filter(F.col("_f.value").isNotNull())
-            .select("target", "row_key", F.lit(CALL_FAMILY).alias("family"),
-                    F.col("_f.qualifier").alias("qualifier"), F.col("_f.value").alias("value"),
-                    "file_time", "source_file", "row_no"))
+    return rows.select("target", natural_key("user_number", "call_date", "call_time").alias("row_key"),
+                       "file_time", "source_file", "row_no", *CALL_COLUMNS)
 
 
-def resolve_cells(candidates: DataFrame) -> DataFrame:
-    """One cell per (target, row_key, family, qualifier): the winning candidate's value.
+def resolve_cells(keyed: DataFrame) -> DataFrame:
+    """One cell per (target, row_key, family, qualifier): the winning row's value.
 
-    The winner is a max over a struct, so it can be taken in any grouping of the
-    candidates (per micro-batch, per file, or all at once) with the same result.
+    Rows are grouped once per (target, row_key) with one max-of-struct per call
+    column, so each row crosses the shuffle once instead of once per field; the
+    winners are unpivoted into cells afterwards. A max is order-free, so the same
+    result comes from any split of the rows (per micro-batch, per file, or all).
     """
-    win = F.max(F.struct("file_time", "source_file", "row_no", "value")).alias("_w")
-    return (candidates.groupBy(*CELL_TABLE_KEY).agg(win)
-            .select(*CELL_TABLE_KEY, F.col("_w.value").alias("value"),
-                    epoch_millis_of("_w.file_time").alias("version")))
+    rank = ["file_time", "source_file", "row_no"]
+    winners = [F.max(F.when(F.col(c).isNotNull(), F.struct(*rank, F.col(c).alias("value")))).alias(c)
+               for c in CALL_COLUMNS]
+    per_key = keyed.groupBy("target", "row_key").agg(*winners)
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("w"))
+                                for c in CALL_COLUMNS])).alias("_c")
+    return (per_key.select("target", "row_key", cells).filter(F.col("_c.w").isNotNull())
+            .select("target", "row_key", F.lit(CALL_FAMILY).alias("family"), F.col("_c.qualifier").alias("qualifier"),
+                    F.col("_c.w.value").alias("value"), epoch_millis_of("_c.w.file_time").alias("version")))
 
 
 def ingest_call_files(calls: DataFrame) -> DataFrame:
     """Route, key and resolve workbook rows into cells (target, row_key, family, qualifier, value, version)."""
-    return resolve_cells(keyed_cell_candidates(calls))
+    return resolve_cells(keyed_rows(calls))
 
 
 def write_cells_by_target(cells: DataFrame, path: str, mode: str = "overwrite") -> None:

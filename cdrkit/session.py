@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Feed records and CSV exports are GBK; Spark only accepts that charset with
     # the Java charset table enabled.
     "spark.sql.legacy.javaCharsets": "true",

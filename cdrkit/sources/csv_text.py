@@ -46,17 +46,29 @@ def map_keys_of(titles: Column) -> Column:
                        lambda z: F.when(z["n"] == 1, z["t"]).otherwise(F.concat(z["t"], F.lit("_"), z["n"].cast("string"))))
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: header ``titles``, map ``keys`` and the position of each call column.
+
+    Everything derived from the header is computed here, once per file, so the
+    per-line work is only array lookups.
+    """
+    titles = split_fields(F.regexp_replace("line", f"^{BOM}", ""))
+    headers = lines.filter(F.col("line_no") == 1).select("file_name", titles.alias("titles"))
+    names = header_names(F.col("titles"))
+    positions = F.array(*[F.array_position(names, c).cast("int") for c in CALL_COLUMNS])
+    return headers.select("file_name", "titles", map_keys_of(F.col("titles")).alias("keys"),
+                          positions.alias("positions"))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's header titles (``titles``) and split ``fields``.
+    """Data lines with their file's header (``titles``, ``keys``, ``positions``) and split ``fields``.
 
     Dropped: line 1, empty lines, and lines whose fields all equal the header's.
     """
-    headers = (lines.filter(F.col("line_no") == 1)
-               .select("file_name", split_fields(F.regexp_replace("line", f"^{BOM}", "")).alias("titles")))
+    headers = file_headers(lines)
     body = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = body.join(broadcast_if_small(headers), "file_name")
-    fields = split_fields(F.col("line"))
-    return (joined.withColumn("fields", fields)
+    return (joined.withColumn("fields", split_fields(F.col("line")))
             .filter(~F.coalesce(F.col("fields") == F.col("titles"), F.lit(False))))
 
 
@@ -66,20 +78,19 @@ def _nullify(c: Column) -> Column:
 
 def call_rows(lines: DataFrame) -> DataFrame:
     """One row of the 18 named call columns per data line; empty fields are null."""
-    rows = data_lines(lines).withColumn("_names", header_names(F.col("titles")))
+    rows = data_lines(lines)
     cols = []
-    for name in CALL_COLUMNS:
-        pos = F.array_position("_names", name)
-        cols.append(_nullify(F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))).alias(name))
+    for i, name in enumerate(CALL_COLUMNS):
+        pos = F.element_at("positions", i + 1)
+        cols.append(_nullify(F.when(pos > 0, F.try_element_at("fields", pos))).alias(name))
     return rows.select("file_name", "line_no", *cols)
 
 
 def rows_as_maps(lines: DataFrame) -> DataFrame:
     """One header -> value map per data line (values null when empty or missing)."""
     rows = data_lines(lines)
-    keys = map_keys_of(F.col("titles"))
-    values = F.transform(keys, lambda _, i: _nullify(F.try_element_at("fields", (i + 1).cast("int"))))
-    return rows.select("file_name", "line_no", F.map_from_arrays(keys, values).alias("fields"))
+    values = F.transform("keys", lambda _, i: _nullify(F.try_element_at("fields", (i + 1).cast("int"))))
+    return rows.select("file_name", "line_no", F.map_from_arrays("keys", values).alias("fields"))
 
 
 def read_csv_lines(spark, path: str, charset: str = "UTF-8") -> DataFrame:

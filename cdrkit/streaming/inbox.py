@@ -2,8 +2,8 @@
 
 New row files in the drop folder are picked up once each (the file source
 records processed files in the checkpoint); inputs are never deleted. Each
-micro-batch appends its candidate cells through Spark's exactly-once file sink,
-and the cell table is the winner over all candidates, which is independent of
+micro-batch appends its keyed rows through Spark's exactly-once file sink,
+and the cell table is the per-cell winner over all stored rows, which is independent of
 how the files were split into batches.
 """
 
@@ -13,23 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cdrkit.plans.ingest import keyed_cell_candidates, resolve_cells
+from cdrkit.plans.ingest import keyed_rows, resolve_cells
 
 
-def start_inbox_ingest(spark: SparkSession, inbox: str, schema: StructType, candidates_path: str,
+def start_inbox_ingest(spark: SparkSession, inbox: str, schema: StructType, rows_path: str,
                        checkpoint: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream from ``inbox`` (Parquet row files) into ``candidates_path``."""
+    """Start the stream from ``inbox`` (Parquet row files); keyed rows go to ``rows_path``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(inbox)
-    writer = (keyed_cell_candidates(rows).writeStream.format("parquet")
+    writer = (keyed_rows(rows).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(candidates_path)
+    return writer.start(rows_path)
 
 
-def inbox_cell_table(spark: SparkSession, candidates_path: str) -> DataFrame:
-    """The current cell table: committed candidates resolved by the winner rule."""
-    return resolve_cells(spark.read.parquet(candidates_path))
+def inbox_cell_table(spark: SparkSession, rows_path: str) -> DataFrame:
+    """The current cell table: every committed row resolved by the winner rule."""
+    return resolve_cells(spark.read.parquet(rows_path))
