@@ -228,15 +228,25 @@ def rows_with_headers(rows: DataFrame) -> DataFrame:
                        padded.alias("values"))
 
 
+WORKBOOK_ROW_COLUMNS = ["file_name", "sheet", "row_no", "fields"]
+
+
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """First sheet of every workbook: one row per data row, fields keyed by the header row."""
-    return rows_with_headers(workbook_rows(spark, path, all_sheets=False))
+    return rows_with_headers(workbook_rows(spark, path, all_sheets=False)).select(*WORKBOOK_ROW_COLUMNS)
 
 
 def read_workbook_sheets(spark: SparkSession, path: str) -> DataFrame:
     """All sheets, tagged by name; header-only sheets and blank rows are skipped."""
     rows = rows_with_headers(workbook_rows(spark, path, all_sheets=True))
-    return rows.filter(~is_blank_row(F.col("values")))
+    return rows.filter(~is_blank_row(F.col("values"))).select(*WORKBOOK_ROW_COLUMNS)
+
+
+def read_call_workbooks(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """First-sheet data rows with the 18 call columns (or ``columns``) assigned by position."""
+    from cdrkit.schema import CALL_COLUMNS
+    rows = rows_with_headers(workbook_rows(spark, path, all_sheets=False))
+    return call_rows_by_position(rows, columns or CALL_COLUMNS)
 
 
 def workbook_headers(spark: SparkSession, path: str) -> DataFrame:
