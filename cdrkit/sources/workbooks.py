@@ -225,7 +225,7 @@ def rows_with_headers(rows: DataFrame) -> DataFrame:
     padded = F.transform(F.col("_titles"), lambda _, i: F.coalesce(F.try_element_at("values", (i + 1).cast("int")), F.lit("")))
     return data.select("file_name", "sheet", F.col("row_idx").alias("row_no"),
                        F.map_from_arrays(header_keys(F.col("_titles")), padded).alias("fields"),
-                       padded.alias("values"))
+                       padded.alias("values"), F.col("values").alias("raw_values"))
 
 
 WORKBOOK_ROW_COLUMNS = ["file_name", "sheet", "row_no", "fields"]
@@ -264,5 +264,5 @@ def workbook_errors(spark: SparkSession, path: str) -> DataFrame:
 def call_rows_by_position(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Data rows with the given column names assigned by position (header text ignored)."""
     return rows.select(F.col("file_name").alias("source_file"), "sheet", "row_no",
-                       *[F.coalesce(F.try_element_at("values", F.lit(i + 1)), F.lit("")).alias(c)
+                       *[F.coalesce(F.try_element_at("raw_values", F.lit(i + 1)), F.lit("")).alias(c)
                          for i, c in enumerate(columns)])

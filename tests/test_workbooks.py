@@ -49,6 +49,6 @@ def test_render_every_cell_kind(spark, tmp_path):
     sheets = W.read_workbook_sheets(spark, str(tmp_path)).collect()
     assert sorted((r.sheet, r.row_no) for r in sheets) == [("Calls", 1), ("Calls", 3)]
     calls = W.read_call_workbooks(spark, str(tmp_path), ["a", "b", "c", "d"]).orderBy("row_no").collect()
-    assert [(r.a, r.d) for r in calls] == [("2", "true"), ("", "")]
+    assert [(r.a, r.d) for r in calls] == [("2", "true"), ("", ""), ("dup", "")]
     headers = [(r.position, r.title) for r in W.workbook_headers(spark, str(tmp_path)).orderBy("position").collect()]
     assert headers == [(1, "num"), (2, "dup"), (3, "dup")]
