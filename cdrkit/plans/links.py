@@ -129,6 +129,19 @@ def heavy_hitter_numbers(calls: DataFrame, k: int = 20, tracked: int = 10000) ->
         F.col("_e.item").alias("other_number"), F.col("_e.count").cast("bigint").alias("calls"))
 
 
+def handset_sharing(calls: DataFrame, min_subscribers: int = 2) -> DataFrame:
+    """Handsets (IMEI) used by several subscriber numbers: distinct numbers and calls per IMEI.
+
+    Distinct (imei, number) pairs are counted first, so a busy handset costs one
+    row per number in the final shuffle.
+    """
+    used = calls.filter(_present("imei") & F.col("user_number").isNotNull())
+    pairs = used.groupBy("imei", "user_number").agg(F.count(F.lit(1)).alias("_n"))
+    return (pairs.groupBy("imei").agg(F.count(F.lit(1)).alias("subscribers"),
+                                      F.sum("_n").cast("bigint").alias("calls"))
+            .filter(F.col("subscribers") >= min_subscribers))
+
+
 # --- jobs over a folder of tables --------------------------------------------------
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +155,7 @@ def contact_components_job(spark, folder): return contact_components(_calls(spar
 def approx_distinct_numbers_per_cell_job(spark, folder): return approx_distinct_numbers_per_cell(_calls(spark, folder))
 def approx_duration_quantiles_job(spark, folder): return approx_duration_quantiles(_calls(spark, folder))
 def heavy_hitter_numbers_job(spark, folder): return heavy_hitter_numbers(_calls(spark, folder))
+def handset_sharing_job(spark, folder): return handset_sharing(_calls(spark, folder))
 
 
 # --- the same results in SQL over views named after the tables -------------------
@@ -201,3 +215,9 @@ reach(n, r) AS (SELECT n, n FROM v UNION SELECT reach.n, s.b FROM reach JOIN s O
 c AS (SELECT n, min(r) AS component FROM reach GROUP BY n)
 SELECT n AS number, component, count(*) OVER (PARTITION BY component) AS size FROM c
 """
+
+HANDSET_SHARING_SQL = """
+SELECT imei, count(DISTINCT user_number) AS subscribers, count(*) AS calls
+FROM call_records WHERE imei <> '' AND user_number IS NOT NULL
+GROUP BY imei HAVING count(DISTINCT user_number) >= 2
+"""

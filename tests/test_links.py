@@ -8,6 +8,7 @@ CASES = [
     (L.top_contacts_per_subscriber_job, L.TOP_CONTACTS_PER_SUBSCRIBER_SQL),
     (L.cell_trajectory_job, L.CELL_TRAJECTORY_SQL),
     (L.daily_number_activity_job, L.DAILY_NUMBER_ACTIVITY_SQL),
+    (L.handset_sharing_job, L.HANDSET_SHARING_SQL),
 ]
 
 
