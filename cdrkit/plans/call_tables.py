@@ -9,7 +9,7 @@ go to a rejects table with the reason, instead of failing or vanishing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -89,24 +89,39 @@ def call_details(cells_or_records: DataFrame, ticket_id: str = "",
     return details_rows(good, ticket_id), rejects
 
 
+def drop_service_numbers(records: DataFrame, numbers: Sequence[str] = SERVICE_NUMBERS,
+                         column: str = "other_number") -> DataFrame:
+    """Drop calls whose other number equals a service number, compared as text.
+
+    Null, empty and non-numeric numbers are kept (a text comparison never fails).
+    """
+    other = F.col(column)
+    return records.filter(other.isNull() | ~other.isin(list(numbers)))
+
+
 def call_translation(cells_or_records: DataFrame, ticket_id: str = "",
                      service_numbers: Sequence[str] = SERVICE_NUMBERS,
                      from_records: bool = False) -> tuple[DataFrame, DataFrame]:
     """(other-party rows, rejects); calls to service numbers are left out, compared as text."""
     records = cells_or_records if from_records else call_records_from_cells(cells_or_records)
-    other = F.col("other_number")
-    kept = records.filter(other.isNull() | ~other.isin(list(service_numbers)))
-    good, rejects = _split(kept)
+    good, rejects = _split(drop_service_numbers(records, service_numbers))
     return translation_rows(good, ticket_id), rejects
 
 
-def call_tables_fan_out(spark: SparkSession, cells: DataFrame, target: str,
-                        ticket_id: str = "") -> DataFrame:
+def write_parquet_table(df: DataFrame, location: str) -> None:
+    df.write.mode("overwrite").parquet(location)
+
+
+def call_tables_fan_out(spark: SparkSession, cells: DataFrame, target: str, ticket_id: str = "",
+                        write: Callable[[DataFrame, str], None] = write_parquet_table) -> DataFrame:
     """Write both call tables (and their rejects) from one read of the cell table.
 
-    The pivoted records are persisted once and feed both writes; each write
-    replaces its table, so a failed job can simply be rerun. Returns one row per
-    written table with its row count and number of rejected records.
+    The pivoted records are persisted once and feed both writes. ``write(df,
+    name)`` stores one table; the default replaces Parquet tables under
+    ``target`` (pass e.g. a batched JDBC writer instead). Each write replaces its
+    table, so a failed job can simply be rerun; any write error fails the job.
+    Returns one row per table with rows written and records rejected, counted
+    from the persisted records rather than by re-reading the targets.
     """
     records = call_records_from_cells(cells).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -114,10 +129,13 @@ def call_tables_fan_out(spark: SparkSession, cells: DataFrame, target: str,
                    "call_translation": call_translation(records, ticket_id, from_records=True)}
         summary = []
         for name, (rows, rejects) in outputs.items():
-            rows.write.mode("overwrite").parquet(f"{target}/{name}")
-            rejects.write.mode("overwrite").parquet(f"{target}/{name}_rejects")
-            summary.append((name, spark.read.parquet(f"{target}/{name}").count(),
-                            spark.read.parquet(f"{target}/{name}_rejects").count()))
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
+            write(rows, f"{target}/{name}")
+            write(rejects, f"{target}/{name}_rejects")
+            summary.append((name, rows.count(), rejects.count()))
+            rows.unpersist()
+            rejects.unpersist()
     finally:
         records.unpersist()
     return spark.createDataFrame(summary, "table_name string, rows bigint, rejected bigint")

@@ -21,12 +21,23 @@ from cdrkit.plans.towers import TOWER_KEYS, tower_side
 from cdrkit.sinks.batches import committed_batches, write_batch
 
 GROUP = ["ticket_id", *TOWER_KEYS]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming aggregation state in RocksDB (off-heap, spills to local disk) unless the
+    session already chose a provider. It takes effect for new checkpoints only."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
 def start_station_frequency_stream(spark: SparkSession, inbox: str, schema: StructType,
                                    counts_path: str, checkpoint: str,
                                    available_now: bool = True,
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -26,6 +26,7 @@ def test_rejects_name_their_reason(spark, sf001):
 
 
 def test_dirty_values(spark):
+    # made-up records with deliberately malformed dates, times and numbers
     rows = [("k1", "1", "语音", "2024-1-2", " 8:05:09 ", "12", "13800000000", "", "0564", "1",
              "12345678901234567890", "", "1", "2"),
             ("k2", "1", "语音", "2024-02-30", "08:05:09", "1", "1", "1", "1", "1", "1", "1", "1", "1"),

@@ -35,6 +35,7 @@ def test_matches_sql(spark, data_root, job, sql, scale):
 
 def test_carrier_codes_for_every_prefix(spark):
     from cdrkit.functions.carriers import carrier_code, legacy_carrier_code
+    # numbers below are made up for the test (prefix followed by zeros)
     rows = [(f"{p}00000000",) for p in range(100, 200)]
     rows += [(None,), ("95533",), ("+86 13800000000",), ("1380000000\n",), ("",)]
     df = spark.createDataFrame(rows, "n string")
@@ -70,6 +71,7 @@ def test_salted_keys(spark, sf001):
 
 
 def test_compact_salted_key(spark):
+    # a made-up call record
     df = spark.createDataFrame([("f", 1, "139", "2024-01-01", "08:00:00")],
                                "source_file string, row_no int, user_number string, "
                                "call_date string, call_time string")
