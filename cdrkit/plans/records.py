@@ -106,6 +106,13 @@ def split_late_calls(calls: DataFrame, days: int = 30) -> tuple[DataFrame, DataF
     return calls.filter(late_flag), calls.filter(~late_flag)
 
 
+def write_quarantine(calls: DataFrame, quarantine_path: str, load_path: str, days: int = 30) -> None:
+    """Write late rows to the quarantine table and the other rows to the load table."""
+    late, keep = split_late_calls(calls, days)
+    late.write.mode("append").parquet(quarantine_path)
+    keep.write.mode("append").parquet(load_path)
+
+
 # --- formatting ------------------------------------------------------------------
 
 def call_epoch_seconds(calls: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # iterative jobs checkpoint every round; drop those files once unreferenced
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Feed records and CSV exports are GBK; Spark only accepts that charset with
     # the Java charset table enabled.
     "spark.sql.legacy.javaCharsets": "true",

@@ -70,3 +70,13 @@ def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append", batch_
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def append_parquet(df: DataFrame, path: str) -> None:
+    """Append rows to a Parquet table (ids derived from keys keep reruns recognisable)."""
+    df.write.mode("append").parquet(path)
+
+
+def write_new(df: DataFrame, path: str) -> None:
+    """Write to a location that must not exist yet (never over a table being read)."""
+    df.write.mode("errorifexists").parquet(path)

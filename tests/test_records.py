@@ -84,3 +84,11 @@ def test_late_split_partitions_rows(spark, sf001):
     late, keep = R.split_late_calls(calls)
     assert late.count() + keep.count() == calls.count()
     assert late.count() == R.quarantine_late_calls(calls).count()
+
+
+def test_quarantine_writes_both_sides(spark, sf0001, tmp_path):
+    calls = read_table(spark, sf0001, "call_records")
+    R.write_quarantine(calls, str(tmp_path / "late"), str(tmp_path / "load"))
+    late = spark.read.parquet(str(tmp_path / "late")).count()
+    load = spark.read.parquet(str(tmp_path / "load")).count()
+    assert late + load == calls.count() and late == R.quarantine_late_calls(calls).count()
