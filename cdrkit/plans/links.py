@@ -142,6 +142,17 @@ def handset_sharing(calls: DataFrame, min_subscribers: int = 2) -> DataFrame:
             .filter(F.col("subscribers") >= min_subscribers))
 
 
+def subscriber_identity_changes(calls: DataFrame) -> DataFrame:
+    """Per subscriber, each (IMSI, IMEI) pair used, with its first and last call day and calls.
+
+    Several pairs for one number point to a SIM or handset swap.
+    """
+    day = padded_date("call_date")
+    rows = calls.filter(F.col("user_number").isNotNull() & _present("imsi") & _present("imei") & day.isNotNull())
+    return (rows.groupBy("user_number", "imsi", "imei")
+            .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("calls")))
+
+
 # --- jobs over a folder of tables --------------------------------------------------
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +167,7 @@ def approx_distinct_numbers_per_cell_job(spark, folder): return approx_distinct_
 def approx_duration_quantiles_job(spark, folder): return approx_duration_quantiles(_calls(spark, folder))
 def heavy_hitter_numbers_job(spark, folder): return heavy_hitter_numbers(_calls(spark, folder))
 def handset_sharing_job(spark, folder): return handset_sharing(_calls(spark, folder))
+def subscriber_identity_changes_job(spark, folder): return subscriber_identity_changes(_calls(spark, folder))
 
 
 # --- the same results in SQL over views named after the tables -------------------
@@ -221,3 +233,12 @@ SELECT imei, count(DISTINCT user_number) AS subscribers, count(*) AS calls
 FROM call_records WHERE imei <> '' AND user_number IS NOT NULL
 GROUP BY imei HAVING count(DISTINCT user_number) >= 2
 """
+
+SUBSCRIBER_IDENTITY_CHANGES_SQL = """
+WITH r AS (SELECT user_number, imsi, imei, CAST(try_strptime(call_date, '%Y-%m-%d') AS DATE) AS d
+           FROM call_records
+           WHERE user_number IS NOT NULL AND imsi <> '' AND imei <> ''
+             AND regexp_full_match(call_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+SELECT user_number, imsi, imei, min(d) AS first_day, max(d) AS last_day, count(*) AS calls
+FROM r WHERE d IS NOT NULL GROUP BY user_number, imsi, imei
+"""

@@ -52,6 +52,29 @@ def route_source_files(calls: DataFrame) -> DataFrame:
     return files.select("source_file", kind.alias("kind"), target.alias("target"), "rows")
 
 
+def normalized_number(number: F.Column) -> F.Column:
+    """Canonical 11-digit mobile number: '+86'/'0086' prefix, spaces and hyphens removed; else null."""
+    stripped = F.regexp_replace(F.regexp_replace(number, "[ -]", ""), r"^(\+86|0086)", "")
+    return F.when(stripped.rlike(r"^1[0-9]{10}\z"), stripped)
+
+
+def number_kind(number: F.Column) -> F.Column:
+    """'mobile', 'service' (3 to 6 digits, such as 95533 or 10086), 'landline' (0 + 9 to 11 digits) or 'other'."""
+    return (F.when(normalized_number(number).isNotNull(), "mobile")
+            .when(number.rlike(r"^[1-9][0-9]{2,5}\z"), "service")
+            .when(number.rlike(r"^0[0-9]{9,11}\z"), "landline")
+            .otherwise("other"))
+
+
+def normalized_numbers(calls: DataFrame) -> DataFrame:
+    """Every distinct number text with its canonical mobile form, kind and carrier code."""
+    numbers = (calls.select(F.explode(F.array("user_number", "other_number")).alias("number"))
+               .filter(F.col("number").isNotNull()).distinct())
+    canon = normalized_number(F.col("number"))
+    return numbers.select("number", canon.alias("normalized"), number_kind(F.col("number")).alias("kind"),
+                          carrier_code(canon).alias("carrier_code"))
+
+
 # --- row selections ------------------------------------------------------------
 
 def exclude_event_type(calls: DataFrame, value: str = OUTGOING, limit: int | None = None) -> DataFrame:
@@ -235,6 +258,7 @@ def _calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_carriers_job(spark, folder): return number_carriers(_calls(spark, folder))
+def normalized_numbers_job(spark, folder): return normalized_numbers(_calls(spark, folder))
 def route_source_files_job(spark, folder): return route_source_files(_calls(spark, folder))
 def exclude_event_type_job(spark, folder): return exclude_event_type(_calls(spark, folder))
 def drop_blank_rows_job(spark, folder): return drop_blank_rows(_calls(spark, folder))
@@ -384,3 +408,16 @@ WITH d AS (SELECT DISTINCT {_NKEY} AS natural_key, * FROM call_records)
 SELECT natural_key, count(*) AS rows, count(DISTINCT source_file) AS files
 FROM d GROUP BY natural_key HAVING count(*) >= 2
 """
+
+NORMALIZED_NUMBERS_SQL = f"""
+WITH n AS (SELECT user_number AS number FROM call_records WHERE user_number IS NOT NULL
+           UNION SELECT other_number FROM call_records WHERE other_number IS NOT NULL),
+c AS (SELECT number, regexp_replace(regexp_replace(number, '[ -]', '', 'g'), '^(\\+86|0086)', '') AS s FROM n),
+m AS (SELECT number, CASE WHEN regexp_full_match(s, '1[0-9]{{10}}') THEN s END AS normalized FROM c)
+SELECT number, normalized,
+       CASE WHEN normalized IS NOT NULL THEN 'mobile'
+            WHEN regexp_full_match(number, '[1-9][0-9]{{2,5}}') THEN 'service'
+            WHEN regexp_full_match(number, '0[0-9]{{9,11}}') THEN 'landline' ELSE 'other' END AS kind,
+       {carrier_sql_case('normalized')} AS carrier_code
+FROM m
+"""

@@ -9,6 +9,7 @@ CASES = [
     (L.cell_trajectory_job, L.CELL_TRAJECTORY_SQL),
     (L.daily_number_activity_job, L.DAILY_NUMBER_ACTIVITY_SQL),
     (L.handset_sharing_job, L.HANDSET_SHARING_SQL),
+    (L.subscriber_identity_changes_job, L.SUBSCRIBER_IDENTITY_CHANGES_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (R.number_carriers_job, R.NUMBER_CARRIERS_SQL),
+    (R.normalized_numbers_job, R.NORMALIZED_NUMBERS_SQL),
     (R.route_source_files_job, R.ROUTE_SOURCE_FILES_SQL),
     (R.exclude_event_type_job, R.EXCLUDE_EVENT_TYPE_SQL),
     (R.drop_blank_rows_job, R.DROP_BLANK_ROWS_SQL),
