@@ -1,0 +1,20 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin a DataFrame that has fewer partitions than the cluster has cores.
+
+    A table stored as one small file is read by a single task, which then does
+    all the per-row work before the first shuffle. Large inputs already have
+    many partitions and are returned unchanged, so this never adds a shuffle at
+    scale.
+    """
+    spark = df.sparkSession
+    target = minimum or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, target // 2):
+        return df.repartition(target)
+    return df

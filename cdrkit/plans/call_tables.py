@@ -19,6 +19,7 @@ from cdrkit.functions.ids import stable_id, stable_id_sql
 from cdrkit.functions.parsing import call_timestamp, is_number_text, long_or_zero
 from cdrkit.operators.calls import without_data_sessions
 from cdrkit.operators.cells import cells_to_rows
+from cdrkit.operators.partitioning import spread_small_input
 from cdrkit.schema import CALL_COLUMNS
 from cdrkit.session import scratch_path
 from cdrkit.sources.tables import read_table
@@ -143,17 +144,20 @@ def call_tables_fan_out(spark: SparkSession, cells: DataFrame, target: str, tick
 
 # --- jobs over a folder of tables --------------------------------------------------
 
+def _cells(spark, folder):
+    return spread_small_input(read_table(spark, folder, "call_cells"))
+
+
 def call_details_job(spark, folder):
-    return call_details(read_table(spark, folder, "call_cells"))[0]
+    return call_details(_cells(spark, folder))[0]
 
 
 def call_translation_job(spark, folder):
-    return call_translation(read_table(spark, folder, "call_cells"))[0]
+    return call_translation(_cells(spark, folder))[0]
 
 
 def call_tables_fan_out_job(spark, folder):
-    return call_tables_fan_out(spark, read_table(spark, folder, "call_cells"),
-                               scratch_path(spark, "call-tables"))
+    return call_tables_fan_out(spark, _cells(spark, folder), scratch_path(spark, "call-tables"))
 
 
 # --- the same results in SQL over views named after the tables -------------------

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cdrkit.functions.keys import natural_key
 from cdrkit.functions.parsing import digits_only
+from cdrkit.operators.partitioning import spread_small_input
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
 from cdrkit.session import scratch_path
 from cdrkit.sources.tables import read_table
@@ -73,7 +74,7 @@ def write_cells_by_target(cells: DataFrame, path: str, mode: str = "overwrite")
 
 
 def ingest_call_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_call_files(read_table(spark, folder, "call_records"))
+    return ingest_call_files(spread_small_input(read_table(spark, folder, "call_records")))
 
 
 def ingest_call_files_written(spark: SparkSession, folder: str) -> DataFrame:
