@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cdrkit.operators import dataflow as D
