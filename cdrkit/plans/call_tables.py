@@ -110,6 +110,12 @@ def call_translation(cells_or_records: DataFrame, ticket_id: str = "",
 
 
 def write_parquet_table(df: DataFrame, location: str) -> None:
+    """Write a new Parquet table; fails if the location exists."""
+    df.write.mode("errorifexists").parquet(location)
+
+
+def replace_parquet_table(df: DataFrame, location: str) -> None:
+    """Write a Parquet table, replacing whatever is at the location."""
     df.write.mode("overwrite").parquet(location)
 
 
@@ -118,9 +124,10 @@ def call_tables_fan_out(spark: SparkSession, cells: DataFrame, target: str, tick
     """Write both call tables (and their rejects) from one read of the cell table.
 
     The pivoted records are persisted once and feed both writes. ``write(df,
-    name)`` stores one table; the default replaces Parquet tables under
-    ``target`` (pass e.g. a batched JDBC writer instead). Each write replaces its
-    table, so a failed job can simply be rerun; any write error fails the job.
+    name)`` stores one table; the default writes new Parquet tables under
+    ``target``. Pass :func:`replace_parquet_table` (or a batched JDBC writer in
+    overwrite mode) to replace earlier tables, so a failed job can simply be
+    rerun; any write error fails the job.
     Returns one row per table with rows written and records rejected, counted
     from the persisted records rather than by re-reading the targets.
     """

@@ -43,12 +43,15 @@ def write_upserted(spark: SparkSession, cells: DataFrame, updates: DataFrame, ta
     return spark.read.parquet(target)
 
 
-def write_cells_by_range(cells: DataFrame, target: str, splits=C.PRESET_SPLITS) -> None:
-    """Write cells partitioned by their key range, sorted by key inside each range."""
+def write_cells_by_range(cells: DataFrame, target: str, splits=C.PRESET_SPLITS, mode: str = "errorifexists") -> None:
+    """Write cells partitioned by their key range, sorted by key inside each range.
+
+    ``mode`` is a Spark save mode; pass ``"overwrite"`` to replace an existing table.
+    """
     from cdrkit.functions.keys import range_index
     ranged = cells.withColumn("range_id", range_index("row_key", list(splits)))
     (ranged.repartition("range_id").sortWithinPartitions("row_key")
-     .write.mode("overwrite").partitionBy("range_id").parquet(target))
+     .write.mode(mode).partitionBy("range_id").parquet(target))
 
 
 def assign_key_ranges_written(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,12 @@ def load_csv_folder(lines: DataFrame) -> DataFrame:
     return call_rows(lines)
 
 
-def write_csv_table(rows: DataFrame, path: str) -> None:
-    """Replace the relational call table with this load (one write for the whole folder)."""
-    rows.write.mode("overwrite").parquet(path)
+def write_csv_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the loaded call table in one write for the whole folder.
+
+    Pass ``mode="overwrite"`` to replace an earlier load of the table.
+    """
+    rows.write.mode(mode).parquet(path)
 
 
 def csv_rows_as_maps(lines: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def load_csv_folder_job(spark, folder):
 
 def load_csv_folder_written(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "csv-table")
-    write_csv_table(load_csv_folder_job(spark, folder), target)
+    write_csv_table(load_csv_folder_job(spark, folder), target, mode="overwrite")
     return spark.read.parquet(target)
 
 

@@ -41,7 +41,7 @@ def document_cells(documents: DataFrame, version: int = 0, family: str = "articl
                             F.lit(version).cast("bigint").alias("version"))
 
 
-def bulk_load_cells(cells: DataFrame, target: str, mode: str = "replace") -> None:
+def bulk_load_cells(cells: DataFrame, target: str, mode: str = "create") -> None:
     """Write cells range-partitioned and sorted by row key.
 
     ``mode='create'`` fails when the target exists; ``'replace'`` swaps the whole

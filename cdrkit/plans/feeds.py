@@ -38,12 +38,17 @@ def convert_feed(spark: SparkSession, lines: DataFrame, layouts: DataFrame) -> t
     return converted, rejects
 
 
-def write_converted(converted: DataFrame, rejects: DataFrame, target: str) -> None:
-    """Delimited text per source, date and table, replacing only the partitions written."""
+def write_converted(converted: DataFrame, rejects: DataFrame, target: str, replace: bool = False) -> None:
+    """Delimited text per source, date and table, plus the rejects.
+
+    With ``replace=True`` a rerun replaces only the (source, date, table)
+    partitions it writes (dynamic partition overwrite); otherwise it appends.
+    """
+    mode = "overwrite" if replace else "append"
     (converted.select("source", "feed_date", "table_name", "text").write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").mode(mode)
      .partitionBy("source", "feed_date", "table_name").text(f"{target}/text"))
-    (rejects.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    (rejects.write.option("partitionOverwriteMode", "dynamic").mode(mode)
      .partitionBy("source", "feed_date").parquet(f"{target}/rejects"))
 
 
@@ -128,7 +133,7 @@ def convert_feed_written(spark: SparkSession, folder: str) -> DataFrame:
     converted, rejects = convert_feed(spark, read_table(spark, folder, "feed_lines"),
                                       read_table(spark, folder, "feed_layouts"))
     target = scratch_path(spark, "feed-text")
-    write_converted(converted, rejects, target)
+    write_converted(converted, rejects, target, replace=True)
     return spark.read.text(f"{target}/text")
 
 

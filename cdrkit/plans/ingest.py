@@ -67,7 +67,7 @@ def ingest_call_files(calls: DataFrame) -> DataFrame:
     return resolve_cells(keyed_rows(calls))
 
 
-def write_cells_by_target(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_cells_by_target(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One write of all files' cells, partitioned by target, sorted by key within each target."""
     (cells.repartition("target").sortWithinPartitions("target", "row_key")
      .write.mode(mode).partitionBy("target").parquet(path))

@@ -1,7 +1,8 @@
 """Idempotent per-batch outputs for ``foreachBatch`` streams.
 
 Each micro-batch writes to ``<path>/batch_id=<n>`` with overwrite, so a replayed
-batch replaces its earlier attempt. A batch counts once its folder holds the
+batch replaces its own earlier attempt (that folder is only ever written by the
+same batch of the same stream). A batch counts once its folder holds the
 ``_SUCCESS`` marker that the Parquet committer writes last.
 """
 

@@ -34,19 +34,22 @@ def file_row_counts(spark: SparkSession, path: str, schema) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def write_delimited(df: DataFrame, path: str, separator: str = "\u0001") -> None:
-    """Fields joined by ``separator`` (nulls as empty, no trailing separator), replacing earlier output."""
+def write_delimited(df: DataFrame, path: str, separator: str = "\u0001", mode: str = "errorifexists") -> None:
+    """Fields joined by ``separator`` (nulls as empty, no trailing separator).
+
+    Pass ``mode="overwrite"`` to replace earlier output.
+    """
     line = F.concat_ws(separator, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_lines(df: DataFrame, path: str, separator: str = " ") -> None:
+def write_lines(df: DataFrame, path: str, separator: str = " ", mode: str = "errorifexists") -> None:
     """One text line per row, fields joined by ``separator``."""
     df.select(F.concat_ws(separator, *[F.col(c).cast("string") for c in df.columns]).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.mode(mode).text(path)
 
 
-def write_workbook_csvs(rows: DataFrame, path: str) -> None:
+def write_workbook_csvs(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One CSV per source workbook: the 18 header titles, then its rows in row order.
 
     Fields are quoted when they hold a comma, quote or line break; there is no
@@ -59,7 +62,7 @@ def write_workbook_csvs(rows: DataFrame, path: str) -> None:
     heads = rows.select("source_file").distinct().select(
         "source_file", F.lit(0).cast("long").alias("_ord"), F.lit(header).alias("value"))
     (heads.unionByName(body).repartition("source_file").sortWithinPartitions("source_file", "_ord")
-     .select("source_file", "value").write.mode("overwrite").partitionBy("source_file").text(path))
+     .select("source_file", "value").write.mode(mode).partitionBy("source_file").text(path))
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 5000,

@@ -88,3 +88,16 @@ def test_range_predicates_cover_everything():
     from cdrkit.sources.jdbc import id_range_predicates
     preds = id_range_predicates("id", 0, 200000, 20)
     assert len(preds) == 20 and preds[0].endswith("IS NULL") and preds[-1] == "id >= 190000"
+
+
+def test_delimited_writer(spark, tmp_path):
+    from cdrkit.sinks.files import write_delimited
+    df = spark.createDataFrame([("a", None, 3), ("", "b", None)], "x string, y string, z int")
+    out = str(tmp_path / "d")
+    write_delimited(df, out)
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ["\u0001b\u0001", "a\u0001\u00013"]
+    with pytest.raises(Exception):
+        write_delimited(df, out)
+    write_delimited(df.limit(1), out, mode="overwrite")
+    assert spark.read.text(out).count() == 1
