@@ -1,8 +1,8 @@
 """Tower statistics: which cells the calls used, how often, and where those towers are.
 
-The reference flow classifies the subscriber's carrier, aggregates calls per
-statement, cell and carrier, and only then joins the (much smaller) aggregate to
-the tower list, so the join input shrinks before any shuffle of the tower side.
+Each job classifies the subscriber's carrier, aggregates calls per statement,
+cell and carrier, and only then joins the (much smaller) aggregate to the tower
+list, so the join input shrinks before any shuffle of the tower side.
 """
 
 from __future__ import annotations
