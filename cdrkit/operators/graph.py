@@ -42,6 +42,12 @@ def _normalise(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """True when two (distinct) edge sets differ: one full outer join, stopped at the first mismatch."""
+    both = a.withColumn("_a", F.lit(1)).join(b.withColumn("_b", F.lit(1)), ["u", "v"], "full_outer")
+    return both.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, component) where component is the smallest vertex reachable from it.
 
@@ -51,12 +57,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     checkpoint_root(edges.sparkSession)
     current = _normalise(edges.filter(F.col("u") != F.col("v"))).checkpoint()
     for _ in range(max_rounds):
-        large = _normalise(_large_star(current)).checkpoint()
-        small = _normalise(_small_star(large)).checkpoint()
-        changed = (small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count())
-        current = small
-        if changed == 0:
+        small = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
+        if not _differ(small, current):
+            current = small
             break
+        current = small
     else:
         raise RuntimeError("connected components did not converge")
     # at convergence each edge joins a vertex to its component's smallest vertex
