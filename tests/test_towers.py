@@ -43,3 +43,21 @@ def test_inner_join_drops_unmatched(spark, sf001):
 def test_plan_has_no_python(spark, sf001):
     plan = T.station_frequency_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_other_number_inner_variant(spark, sf001):
+    calls = read_table(spark, sf001, "call_records")
+    towers = read_table(spark, sf001, "towers")
+    df = T.station_frequency(calls, towers, number_col="other_number", how="inner")
+    sql = (T.STATION_FREQUENCY_SQL.replace("user_number", "other_number")
+           .replace("FROM g LEFT JOIN towers", "FROM g JOIN towers"))
+    assert_same(df, duck(sf001), sql)
+
+
+def test_counts_are_not_multiplied_by_towers(spark, sf001):
+    from pyspark.sql import functions as F
+    calls = read_table(spark, sf001, "call_records")
+    df = T.station_frequency(calls, read_table(spark, sf001, "towers"))
+    per_group = df.groupBy("ticket_id", "station_code", "plot_code", "operator").agg(F.max("call_num").alias("n"))
+    voice = calls.filter("record_type_two IS NOT NULL AND record_type_two <> 'GPRS'").count()
+    assert per_group.agg(F.sum("n")).first()[0] == voice
