@@ -1,9 +1,9 @@
 """Idempotent per-batch outputs for ``foreachBatch`` streams.
 
-Each micro-batch writes to ``<path>/batch_id=<n>`` with overwrite, so a replayed
-batch replaces its own earlier attempt (that folder is only ever written by the
-same batch of the same stream). A batch counts once its folder holds the
-``_SUCCESS`` marker that the Parquet committer writes last.
+Each micro-batch writes its rows into the partition ``batch_id=<n>`` of one
+Parquet table with dynamic partition overwrite: Spark stages the files and moves
+the partition into place when the write commits, so readers never see a partial
+batch, and a replayed batch replaces only its own earlier attempt.
 """
 
 from __future__ import annotations
@@ -13,32 +13,11 @@ from pyspark.sql import functions as F
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def committed_batch_paths(spark: SparkSession, path: str) -> list[str]:
-    fs, root = _hadoop_fs(spark, path)
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                done.append(status.getPath().toString())
-    return sorted(done)
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def committed_batches(spark: SparkSession, path: str) -> DataFrame:
     """All committed batch outputs under ``path``, with their ``batch_id`` column."""
-    paths = committed_batch_paths(spark, path)
-    if not paths:
-        raise FileNotFoundError(f"no committed batches under {path}")
-    return (spark.read.option("basePath", path).parquet(*paths)
-            .withColumn("batch_id", F.col("batch_id").cast("bigint")))
+    return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
