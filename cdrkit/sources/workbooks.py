@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from cdrkit.operators.joins import broadcast_if_small
 
 CELL_TYPE = "struct<kind:string,text:string,number:double,is_date:boolean>"
-ROW_SCHEMA = (f"file_name string, sheet string, sheet_index int, row_idx int, "
+ROW_SCHEMA = (f"file_name string, file_time timestamp, sheet string, sheet_index int, row_idx int, "
               f"cells array<{CELL_TYPE}>, error string")
+_COLUMNS = ["file_name", "file_time", "sheet", "sheet_index", "row_idx", "cells", "error"]
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -142,27 +143,25 @@ def _decode_files(all_sheets: bool):
     def decode(batches):
         for batch in batches:
             out = []
-            for path, content in zip(batch["path"], batch["content"]):
+            for path, content, mtime in zip(batch["path"], batch["content"], batch["modificationTime"]):
                 name = path.rsplit("/", 1)[-1]
                 try:
-                    if name.lower().endswith(".xls"):
-                        out.extend(_xls_rows(name, bytes(content), all_sheets))
-                    else:
-                        out.extend(_xlsx_rows(name, bytes(content), all_sheets))
+                    rows = (_xls_rows if name.lower().endswith(".xls") else _xlsx_rows)(name, bytes(content), all_sheets)
+                    out.extend((r[0], mtime, *r[1:]) for r in rows)
                 except Exception as exc:  # a bad file becomes an error row, not a failed job
-                    out.append((name, None, None, None, [], f"{type(exc).__name__}: {exc}"))
+                    out.append((name, mtime, None, None, None, [], f"{type(exc).__name__}: {exc}"))
                 if len(out) >= 10_000:
-                    yield pd.DataFrame(out, columns=["file_name", "sheet", "sheet_index", "row_idx", "cells", "error"])
+                    yield pd.DataFrame(out, columns=_COLUMNS)
                     out = []
             if out:
-                yield pd.DataFrame(out, columns=["file_name", "sheet", "sheet_index", "row_idx", "cells", "error"])
+                yield pd.DataFrame(out, columns=_COLUMNS)
     return decode
 
 
 def workbook_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """The workbook files under ``path`` (``.xls``/``.xlsx``, any case), one row each."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-    files = reader.load(path).select("path", "content")
+    files = reader.load(path).select("path", "modificationTime", "content")
     return files.filter(F.lower("path").rlike(r"\.xlsx?\z"))
 
 
@@ -171,6 +170,11 @@ def workbook_rows(spark: SparkSession, path: str, all_sheets: bool = False) -> D
     files = workbook_files(spark, path)
     # one workbook per task: a file is decoded as a unit
     files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    return decode_workbooks(files, all_sheets)
+
+
+def decode_workbooks(files: DataFrame, all_sheets: bool = False) -> DataFrame:
+    """Decode a DataFrame of (path, modificationTime, content) files; works on streams too."""
     return files.mapInPandas(_decode_files(all_sheets), ROW_SCHEMA)
 
 
@@ -223,7 +227,7 @@ def rows_with_headers(rows: DataFrame) -> DataFrame:
     headers = rendered.filter(F.col("row_idx") == 0).select("file_name", "sheet", F.col("values").alias("_titles"))
     data = rendered.filter(F.col("row_idx") > 0).join(broadcast_if_small(headers), ["file_name", "sheet"])
     padded = F.transform(F.col("_titles"), lambda _, i: F.coalesce(F.try_element_at("values", (i + 1).cast("int")), F.lit("")))
-    return data.select("file_name", "sheet", F.col("row_idx").alias("row_no"),
+    return data.select("file_name", "file_time", "sheet", F.col("row_idx").alias("row_no"),
                        F.map_from_arrays(header_keys(F.col("_titles")), padded).alias("fields"),
                        padded.alias("values"), F.col("values").alias("raw_values"))
 
@@ -263,6 +267,18 @@ def workbook_errors(spark: SparkSession, path: str) -> DataFrame:
 
 def call_rows_by_position(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Data rows with the given column names assigned by position (header text ignored)."""
-    return rows.select(F.col("file_name").alias("source_file"), "sheet", "row_no",
+    return rows.select(F.col("file_name").alias("source_file"), "sheet", F.col("row_no").cast("int"),
+                       F.col("file_time").cast("timestamp_ntz").alias("file_time"),
                        *[F.coalesce(F.try_element_at("raw_values", F.lit(i + 1)), F.lit("")).alias(c)
                          for i, c in enumerate(columns)])
+
+
+def workbook_call_records(spark: SparkSession, path: str, all_sheets: bool = True) -> DataFrame:
+    """Call-record rows (source_file, sheet, row_no, file_time, 18 call columns) from a workbook folder.
+
+    Columns are assigned by position; ``file_time`` is the file's modification
+    time. This is the shape the ingest jobs take.
+    """
+    from cdrkit.schema import CALL_COLUMNS
+    rows = rows_with_headers(workbook_rows(spark, path, all_sheets=all_sheets))
+    return call_rows_by_position(rows, CALL_COLUMNS)

@@ -52,3 +52,53 @@ def test_render_every_cell_kind(spark, tmp_path):
     assert [(r.a, r.d) for r in calls] == [("2", "true"), ("", ""), ("dup", "")]
     headers = [(r.position, r.title) for r in W.workbook_headers(spark, str(tmp_path)).orderBy("position").collect()]
     assert headers == [(1, "num"), (2, "dup"), (3, "dup")]
+
+
+def _call_book(path, rows):
+    # a made-up call statement: header row plus the given 18-field rows
+    from cdrkit.schema import CALL_HEADER_TITLES
+
+    def row(r, values):
+        cells = "".join(f'<c r="{chr(65 + j)}{r}" t="inlineStr"><is><t>{v}</t></is></c>'
+                        for j, v in enumerate(values) if v is not None)
+        return f'<row r="{r}">{cells}</row>'
+    body = row(1, CALL_HEADER_TITLES) + "".join(row(i + 2, v) for i, v in enumerate(rows))
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                   '<sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+
+
+def _call(user, date, time, other):
+    return ["1", "语音", date, time, "60", "主叫", "voice", user, "0510", "4600", "8600", other,
+            "0511", "100", "3", "a", "b", "0510"]
+
+
+def test_workbook_inbox_loads_each_file_once(spark, tmp_path):
+    import os
+    import time
+
+    from cdrkit.plans.ingest import ingest_call_files
+    from cdrkit.streaming.inbox import inbox_cell_table, start_workbook_inbox
+    inbox, out, ckpt = tmp_path / "inbox", str(tmp_path / "rows"), str(tmp_path / "ckpt")
+    inbox.mkdir()
+    _call_book(inbox / "号码13800000001_1.xlsx", [_call("13800000001", "2024-01-01", "08:00:00", "13900000002")])
+    os.utime(inbox / "号码13800000001_1.xlsx", (time.time() - 100, time.time() - 100))
+    q = start_workbook_inbox(spark, str(inbox), out, ckpt)
+    q.awaitTermination()
+    first = inbox_cell_table(spark, out).count()
+    assert first == 18
+    # a later statement rewrites one call's other number and adds a call
+    _call_book(inbox / "号码13800000001_2.xlsx", [_call("13800000001", "2024-01-01", "08:00:00", "13900000003"),
+                                                   _call("13800000001", "2024-01-02", "09:00:00", "13900000004")])
+    q = start_workbook_inbox(spark, str(inbox), out, ckpt)
+    q.awaitTermination()
+    cells = {(r.row_key, r.qualifier): r.value for r in inbox_cell_table(spark, out).collect()}
+    assert len(cells) == 36
+    assert cells[("13800000001_2024-01-01_08:00:00", "other_number")] == "13900000003"
+    assert sorted(os.listdir(inbox)) == ["号码13800000001_1.xlsx", "号码13800000001_2.xlsx"]
+    batch = ingest_call_files(W.workbook_call_records(spark, str(inbox)))
+    assert {(r.row_key, r.qualifier): r.value for r in batch.collect()} == cells
