@@ -35,6 +35,13 @@ def inbox_cell_table(spark: SparkSession, rows_path: str) -> DataFrame:
     return resolve_cells(spark.read.parquet(rows_path))
 
 
+def compact_cell_table(spark: SparkSession, rows_path: str, target: str) -> DataFrame:
+    """Write the current cell table to a new location, partitioned by target, and return it."""
+    from cdrkit.plans.ingest import write_cells_by_target
+    write_cells_by_target(inbox_cell_table(spark, rows_path), target, "errorifexists")
+    return spark.read.parquet(target)
+
+
 def start_workbook_inbox(spark: SparkSession, inbox: str, rows_path: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
                          all_sheets: bool = True) -> StreamingQuery:
