@@ -86,3 +86,53 @@ def local_path(path: str) -> str:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+MB = 1 << 20
+
+
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * MB,
+                 broadcast_bytes: int = 64 * MB) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of input on ``total_cores`` cores.
+
+    * Scans split into ``partition_bytes`` pieces; the first shuffle starts with
+      about one partition per ``partition_bytes`` of input (at least two per
+      core) and AQE coalesces what turns out smaller.
+    * Skewed join partitions (a hot subscriber or cell) are split by AQE once they
+      exceed five times the median and twice the target size.
+    * Sides under ``broadcast_bytes`` (measured at run time) are broadcast.
+    * Streaming state lives in RocksDB, off the JVM heap.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_cluster_conf(spark: SparkSession, input_bytes: int, total_cores: int, **kwargs) -> dict[str, str]:
+    """Apply :func:`cluster_conf` to a running session; returns what was applied.
+
+    The shuffle partition count is always set (its default of 200 says nothing
+    about the input); other values only where the session has not set them.
+    """
+    applied = {}
+    for key, value in cluster_conf(input_bytes, total_cores, **kwargs).items():
+        if spark.conf.get(key, None) in (None, "") or key in ("spark.sql.shuffle.partitions",):
+            try:
+                spark.conf.set(key, value)
+                applied[key] = value
+            except Exception:  # static settings can only be given when the session starts
+                continue
+    return applied
