@@ -28,6 +28,24 @@ def current_cells(cells: DataFrame) -> DataFrame:
             .select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version")))
 
 
+PUT_FLAG = "put_won"
+
+
+def merge_puts(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert that keeps, per cell, whether the winner was a put (column ``put_won``).
+
+    ``cells`` may itself carry ``put_won`` (a snapshot written by this function),
+    so merging in steps gives exactly the result of merging everything at once.
+    """
+    base_flag = F.col(PUT_FLAG).cast("int") if PUT_FLAG in cells.columns else F.lit(0)
+    tagged = (cells.select(*CELL_COLUMNS, base_flag.alias("_put"))
+              .unionByName(updates.select(*CELL_COLUMNS, F.lit(1).alias("_put"))))
+    win = F.max(F.struct("version", "_put", "value")).alias("_w")
+    return (tagged.groupBy(*CELL_KEY).agg(win)
+            .select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version"),
+                    (F.col("_w._put") == 1).alias(PUT_FLAG)))
+
+
 def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge puts into a cell table; the latest write wins per cell.
 
@@ -35,11 +53,7 @@ def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     value. Stale or repeated puts change nothing, so applying the same updates
     twice gives the same table. The result must be written to a new location.
     """
-    tagged = (cells.select(*CELL_COLUMNS, F.lit(0).alias("_put"))
-              .unionByName(updates.select(*CELL_COLUMNS, F.lit(1).alias("_put"))))
-    win = F.max(F.struct("version", "_put", "value")).alias("_w")
-    return (tagged.groupBy(*CELL_KEY).agg(win)
-            .select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version")))
+    return merge_puts(cells, updates).drop(PUT_FLAG)
 
 
 def scan_key_range(cells: DataFrame, start: str | None = "139", stop: str | None = "140") -> DataFrame:

@@ -1,10 +1,11 @@
-"""Continuous ingest of arriving call workbook rows into the keyed cell tables.
+"""Continuous ingest of arriving call workbooks (or row files) into the keyed cell tables.
 
-New row files in the drop folder are picked up once each (the file source
-records processed files in the checkpoint); inputs are never deleted. Each
-micro-batch appends its keyed rows through Spark's exactly-once file sink,
-and the cell table is the per-cell winner over all stored rows, which is independent of
-how the files were split into batches.
+New files in the drop folder are picked up once each (the file source records
+processed files in the checkpoint); inputs are never moved or deleted. Each
+micro-batch appends its keyed rows through Spark's exactly-once file sink, and
+the cell table is the per-cell winner over all stored rows, which does not
+depend on how the files were split into batches. ``compact_cell_table`` writes
+that table to a new location for readers that want a snapshot.
 """
 
 from __future__ import annotations

@@ -107,3 +107,37 @@ def test_get_and_delete(spark, sf001):
 def test_range_partitioned_write(spark, sf001):
     df = S.assign_key_ranges_written(spark, sf001)
     assert df.count() == read_table(spark, sf001, "call_cells").select("row_key").distinct().count()
+
+
+def test_streamed_puts_with_compaction(spark, sf001, tmp_path):
+    from cdrkit.streaming import cell_upserts as U
+    stored = read_table(spark, sf001, "call_cells")
+    updates = read_table(spark, sf001, "cell_updates")
+    landing, puts, ckpt = str(tmp_path / "in"), str(tmp_path / "puts"), str(tmp_path / "ckpt")
+    halves = updates.randomSplit([0.5, 0.5], seed=5)
+    halves[0].write.parquet(landing + "/a")
+    q = U.start_cell_upserts(spark, landing + "/*", updates.schema, puts, ckpt)
+    q.awaitTermination()
+    snapshot, last = U.compact(spark, stored, puts, str(tmp_path / "snap"))
+    halves[1].write.parquet(landing + "/b")
+    halves[0].write.parquet(landing + "/c")   # a repeated delivery of the first half
+    q = U.start_cell_upserts(spark, landing + "/*", updates.schema, puts, ckpt)
+    q.awaitTermination()
+    got = U.current_table(spark, snapshot, puts, after_batch=last)
+    want = C.upsert_cells(stored, updates)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compaction_keeps_put_ties(spark, tmp_path):
+    from cdrkit.streaming import cell_upserts as U
+    schema = "row_key string, family string, qualifier string, value string, version bigint"
+    # one stored cell and two same-version puts with different values (made up for the test)
+    stored = spark.createDataFrame([("r1", "cf", "q", "a", 1)], schema)
+    landing, puts, ckpt = str(tmp_path / "in"), str(tmp_path / "puts"), str(tmp_path / "ckpt")
+    spark.createDataFrame([("r1", "cf", "q", "z", 2)], schema).write.parquet(landing + "/1")
+    U.start_cell_upserts(spark, landing + "/*", stored.schema, puts, ckpt).awaitTermination()
+    snapshot, last = U.compact(spark, stored, puts, str(tmp_path / "snap"))
+    spark.createDataFrame([("r1", "cf", "q", "m", 2)], schema).write.parquet(landing + "/2")
+    U.start_cell_upserts(spark, landing + "/*", stored.schema, puts, ckpt).awaitTermination()
+    got = [tuple(r) for r in U.current_table(spark, snapshot, puts, after_batch=last).collect()]
+    assert got == [("r1", "cf", "q", "z", 2)]
