@@ -24,13 +24,16 @@ class FeedCheckError(RuntimeError):
     """Raised by strict checks when a feed file fails."""
 
 
-def convert_feed(spark: SparkSession, lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def convert_feed(spark: SparkSession, lines: DataFrame, layouts: DataFrame,
+                 squeeze_spaces: bool = False) -> tuple[DataFrame, DataFrame]:
     """(converted records, rejects) of the registered tables' fixed-width records.
 
-    Converted text is the stripped fields joined by U+0001; rejects carry the
-    reason 'length' or 'encoding'. Records of unknown tables are in neither.
+    Converted text is the stripped fields joined by U+0001 (``squeeze_spaces``
+    applies the legacy rule instead: records with Chinese text lose every space);
+    rejects carry the reason 'length' or 'encoding'. Records of unknown tables are
+    in neither.
     """
-    sliced = slice_records(spark, lines, layouts)
+    sliced = slice_records(spark, lines, layouts, squeeze=squeeze_spaces)
     converted = (sliced.filter(F.col("status") == "ok")
                  .select(*FEED_KEY, F.array_join("fields", FIELD_SEPARATOR).alias("text")))
     rejects = (sliced.filter(F.col("status").isin("length", "encoding"))

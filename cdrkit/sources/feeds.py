@@ -44,11 +44,13 @@ def squeeze_spaces(fields: Column) -> Column:
 
 
 def slice_records(spark: SparkSession, lines: DataFrame, layouts: DataFrame,
-                  line_col: str = "line", charset: str = "GBK") -> DataFrame:
+                  line_col: str = "line", charset: str = "GBK", squeeze: bool = False) -> DataFrame:
     """Attach each record's layout and classify it.
 
     Adds ``fields`` (decoded, stripped), ``status`` ('ok', 'length' or 'encoding')
-    and ``known``. Records of unregistered tables get ``known = false``.
+    and ``known``. Records of unregistered tables get ``known = false``. With
+    ``squeeze=True`` a record holding any non-ASCII byte loses every space in
+    every field instead of being stripped (the legacy conversion rule).
     """
     from cdrkit.operators.joins import broadcast_if_small
     enable_gbk(spark)
@@ -60,8 +62,12 @@ def slice_records(spark: SparkSession, lines: DataFrame, layouts: DataFrame,
     fields = F.when(length_ok, raw)
     bad_encoding = F.exists(fields, lambda f: f.contains(REPLACEMENT))
     status = (F.when(~length_ok, "length").when(bad_encoding, "encoding").otherwise("ok"))
+    cleaned = strip_spaces(fields)
+    if squeeze:
+        wide = F.coalesce(F.hex(F.col(line_col)).rlike("^(..)*[89A-F]"), F.lit(False))
+        cleaned = F.when(wide, squeeze_spaces(fields)).otherwise(cleaned)
     return (joined.withColumn("known", F.coalesce("known", F.lit(False)))
-            .withColumn("fields", strip_spaces(fields))
+            .withColumn("fields", cleaned)
             .withColumn("status", F.when(F.col("known"), status)))
 
 

@@ -99,3 +99,15 @@ def test_read_fixed_width_file(spark, tmp_path):
     assert rows[1].status == "length"
     squeezed = read_fixed_width(spark, str(path), [8, 16], squeeze=True).first()
     assert (squeezed.f1, squeezed.f2) == ("中文A", "xy")
+
+
+def test_squeeze_rule(spark):
+    # two made-up records for a 8:16 layout, one with Chinese text
+    rows = [("b", "d", "T", 1, "中文 A".encode("gbk").ljust(8, b" ") + b"x y".ljust(16, b" ")),
+            ("b", "d", "T", 2, b"a b".ljust(8, b" ") + b"x y".ljust(16, b" "))]
+    lines = spark.createDataFrame(rows, "source string, feed_date string, table_name string, line_no bigint, line binary")
+    layouts = spark.createDataFrame([("T", "8:16")], "table_name string, widths string")
+    plain = {r.line_no: r.text for r in FD.convert_feed(spark, lines, layouts)[0].collect()}
+    squeezed = {r.line_no: r.text for r in FD.convert_feed(spark, lines, layouts, squeeze_spaces=True)[0].collect()}
+    assert plain == {1: "中文 A\u0001x y", 2: "a b\u0001x y"}
+    assert squeezed == {1: "中文A\u0001xy", 2: "a b\u0001x y"}
