@@ -24,6 +24,15 @@ def write_csv_table(rows: DataFrame, path: str, mode: str = "errorifexists") ->
     rows.write.mode(mode).parquet(path)
 
 
+def load_csv_files(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
+    """Every CSV export under ``path`` (one read of the whole folder) as the call table."""
+    from cdrkit.session import enable_gbk
+    from cdrkit.sources.csv_text import read_csv_lines
+    if charset.upper() not in ("UTF-8", "UTF8"):
+        enable_gbk(spark)
+    return load_csv_folder(read_csv_lines(spark, path, charset))
+
+
 def csv_rows_as_maps(lines: DataFrame) -> DataFrame:
     return rows_as_maps(lines)
 

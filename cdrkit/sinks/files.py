@@ -66,10 +66,17 @@ def write_workbook_csvs(rows: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 5000,
-               properties: dict | None = None) -> None:
-    """Write to a relational table in batches; any write error fails the job."""
+               max_connections: int | None = None, properties: dict | None = None) -> None:
+    """Write to a relational table in batches; any write error fails the job.
+
+    Each partition writes over its own connection in batches of ``batch_size``
+    rows; ``max_connections`` caps the concurrent connections (Spark coalesces
+    to that many partitions before writing).
+    """
     writer = df.write.mode(mode).format("jdbc").option("url", url).option("dbtable", table) \
         .option("batchsize", batch_size)
+    if max_connections:
+        writer = writer.option("numPartitions", max_connections)
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()

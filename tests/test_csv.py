@@ -40,3 +40,17 @@ def test_read_csv_files(spark, tmp_path):
     got = {(r.file_name, r.line_no): r.line for r in read_csv_lines(spark, str(tmp_path)).collect()}
     assert got[("a.csv", 4)] == "3,4" and ("a.csv", 5) not in got and got[("a.csv", 3)] == ""
     assert got[("b.csv", 2)] == "5,6"
+
+
+def test_load_csv_files_from_folder(spark, tmp_path):
+    # two made-up GBK exports with the standard header, one with a byte-order mark
+    from cdrkit.schema import CALL_HEADER_TITLES
+    header = ",".join(CALL_HEADER_TITLES)
+    row = "1,语音,2024-01-01,08:00:00,60,主叫,voice,13800000001,0510,460,860,13900000002,0511,100,3,a,b,0510"
+    (tmp_path / "a.csv").write_bytes(("﻿" + header + "\n" + row + "\n").encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes((header + "\r\n" + row + "\r\n\r\n" + header + "\r\n").encode("gbk"))
+    utf = CF.load_csv_files(spark, str(tmp_path / "a.csv"))
+    gbk = CF.load_csv_files(spark, str(tmp_path / "b.csv"), charset="GBK")
+    for df in (utf, gbk):
+        rows = df.collect()
+        assert len(rows) == 1 and rows[0].record_type_two == "语音" and rows[0].call_address == "0510"
