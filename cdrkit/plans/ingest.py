@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cdrkit.functions.keys import natural_key
 from cdrkit.functions.parsing import digits_only
+from cdrkit.operators.indexing import with_dense_index
 from cdrkit.operators.partitioning import spread_small_input
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
 from cdrkit.session import scratch_path
@@ -24,8 +25,12 @@ CELL_TABLE_KEY = ["target", "row_key", "family", "qualifier"]
 
 def epoch_millis_of(ts_col: str) -> F.Column:
     """Epoch milliseconds of a zone-less timestamp, read as UTC (independent of the session zone)."""
-    return F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
-                  f"CAST({ts_col} AS TIMESTAMP_NTZ))")
+    return epoch_millis_of_col(F.col(ts_col))
+
+
+def epoch_millis_of_col(ts: F.Column) -> F.Column:
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            ts.cast("timestamp_ntz"))
 
 
 def routed_rows(calls: DataFrame) -> DataFrame:
@@ -43,23 +48,64 @@ def keyed_rows(calls: DataFrame) -> DataFrame:
                        "file_time", "source_file", "row_no", *CALL_COLUMNS)
 
 
-def resolve_cells(keyed: DataFrame) -> DataFrame:
+MAX_BROADCAST_FILES = 1_000_000
+_ROW_OFFSET = 1 << 31
+
+
+def _cells_from_winners(per_key: DataFrame, version_of) -> DataFrame:
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("w"))
+                                for c in CALL_COLUMNS])).alias("_c")
+    return (per_key.select("target", "row_key", cells).filter(F.col("_c.w").isNotNull())
+            .select("target", "row_key", F.lit(CALL_FAMILY).alias("family"), F.col("_c.qualifier").alias("qualifier"),
+                    F.col("_c.w.value").alias("value"), version_of(F.col("_c.w")).alias("version")))
+
+
+def _resolve_wide(keyed: DataFrame) -> DataFrame:
+    """Winner per cell with the full rank (file_time, source_file, row_no) in every struct."""
+    rank = ["file_time", "source_file", "row_no"]
+    winners = [F.max(F.when(F.col(c).isNotNull(), F.struct(*rank, F.col(c).alias("value")))).alias(c)
+               for c in CALL_COLUMNS]
+    per_key = keyed.groupBy("target", "row_key").agg(*winners)
+    return _cells_from_winners(per_key, lambda w: epoch_millis_of_col(w["file_time"]))
+
+
+def _resolve_ranked(keyed: DataFrame, files: DataFrame) -> DataFrame:
+    """Winner per cell with the rank packed into one long: file position, then row number.
+
+    ``files`` holds each distinct (file_time, source_file) with its 0-based
+    position in that order and is small enough to broadcast (checked by the
+    caller), so attaching it costs no shuffle.
+    """
+    packed = (F.col("_file") * F.lit(1 << 32) + (F.col("row_no").cast("bigint") + F.lit(_ROW_OFFSET)))
+    ranked = keyed.join(F.broadcast(files), ["file_time", "source_file"]).withColumn("_rank", packed)
+    winners = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_rank").alias("rank"), F.col(c).alias("value"))))
+               .alias(c) for c in CALL_COLUMNS]
+    per_key = ranked.groupBy("target", "row_key").agg(*winners)
+    cells = _cells_from_winners(per_key, lambda w: F.shiftright(w["rank"], 32))
+    times = F.broadcast(files.select(F.col("_file").alias("version"),
+                                     epoch_millis_of_col(F.col("file_time")).alias("_millis")))
+    return cells.join(times, "version").select("target", "row_key", "family", "qualifier", "value",
+                                               F.col("_millis").alias("version"))
+
+
+def resolve_cells(keyed: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """One cell per (target, row_key, family, qualifier): the winning row's value.
 
     Rows are grouped once per (target, row_key) with one max-of-struct per call
     column, so each row crosses the shuffle once instead of once per field; the
     winners are unpivoted into cells afterwards. A max is order-free, so the same
     result comes from any split of the rows (per micro-batch, per file, or all).
+
+    When the number of distinct files is at most ``max_broadcast_files`` (one
+    counting job checks it), files are ranked once and each winner carries an
+    8-byte rank instead of (file_time, source_file, row_no), which shrinks the
+    shuffle; otherwise the full rank travels with every value.
     """
-    rank = ["file_time", "source_file", "row_no"]
-    winners = [F.max(F.when(F.col(c).isNotNull(), F.struct(*rank, F.col(c).alias("value")))).alias(c)
-               for c in CALL_COLUMNS]
-    per_key = keyed.groupBy("target", "row_key").agg(*winners)
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("w"))
-                                for c in CALL_COLUMNS])).alias("_c")
-    return (per_key.select("target", "row_key", cells).filter(F.col("_c.w").isNotNull())
-            .select("target", "row_key", F.lit(CALL_FAMILY).alias("family"), F.col("_c.qualifier").alias("qualifier"),
-                    F.col("_c.w.value").alias("value"), epoch_millis_of("_c.w.file_time").alias("version")))
+    files = keyed.select("file_time", "source_file").distinct()
+    if files.limit(max_broadcast_files + 1).count() > max_broadcast_files:
+        return _resolve_wide(keyed)
+    ranked_files = with_dense_index(files, ["file_time", "source_file"], "_file")
+    return _resolve_ranked(keyed, ranked_files)
 
 
 def ingest_call_files(calls: DataFrame) -> DataFrame:

@@ -25,11 +25,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "cdrkit", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None, local_memory: str = "12g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    In local mode every task runs inside the driver JVM, so its heap is the only
+    memory setting that matters; ``local_memory`` sizes it (Spark's default is
+    1 GB). It only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = local_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

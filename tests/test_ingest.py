@@ -16,3 +16,15 @@ def test_written_partitioned_by_target(spark, sf0001):
     cols = ["target", "row_key", "family", "qualifier", "value", "version"]
     assert written.select(*cols).exceptAll(direct.select(*cols)).count() == 0
     assert direct.select(*cols).exceptAll(written.select(*cols)).count() == 0
+
+
+def test_wide_and_ranked_paths_agree(spark, data_root):
+    from cdrkit.sources.tables import read_table
+    keyed = G.keyed_rows(read_table(spark, f"{data_root}/odd", "call_records"))
+    ranked = G.resolve_cells(keyed)
+    wide = G.resolve_cells(keyed, max_broadcast_files=0)
+    assert ranked.exceptAll(wide).count() == 0 and wide.exceptAll(ranked).count() == 0
+    keyed = G.keyed_rows(read_table(spark, f"{data_root}/sf0.1", "call_records"))
+    ranked = G.resolve_cells(keyed)
+    wide = G.resolve_cells(keyed, max_broadcast_files=0)
+    assert ranked.exceptAll(wide).count() == 0 and wide.exceptAll(ranked).count() == 0
