@@ -9,12 +9,11 @@ wins, then the greater file name, then the greater row number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrkit.functions.keys import natural_key
 from cdrkit.functions.parsing import digits_only
-from cdrkit.operators.indexing import with_dense_index
 from cdrkit.operators.partitioning import spread_small_input
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
 from cdrkit.session import scratch_path
@@ -104,7 +103,9 @@ def resolve_cells(keyed: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FIL
     files = keyed.select("file_time", "source_file").distinct()
     if files.limit(max_broadcast_files + 1).count() > max_broadcast_files:
         return _resolve_wide(keyed)
-    ranked_files = with_dense_index(files, ["file_time", "source_file"], "_file")
+    # the file list is bounded by the check above, so ranking it in one task is fine
+    order = Window.orderBy("file_time", "source_file")
+    ranked_files = files.select("file_time", "source_file", (F.row_number().over(order) - 1).alias("_file"))
     return _resolve_ranked(keyed, ranked_files)
 
 
