@@ -76,7 +76,9 @@ def _resolve_ranked(keyed: DataFrame, files: DataFrame) -> DataFrame:
     caller), so attaching it costs no shuffle.
     """
     packed = (F.col("_file") * F.lit(1 << 32) + (F.col("row_no").cast("bigint") + F.lit(_ROW_OFFSET)))
-    ranked = keyed.join(F.broadcast(files), ["file_time", "source_file"]).withColumn("_rank", packed)
+    side = files.select(F.col("file_time").alias("_ft"), F.col("source_file").alias("_sf"), "_file")
+    same_file = keyed["file_time"].eqNullSafe(side["_ft"]) & keyed["source_file"].eqNullSafe(side["_sf"])
+    ranked = keyed.join(F.broadcast(side), same_file).drop("_ft", "_sf").withColumn("_rank", packed)
     winners = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_rank").alias("rank"), F.col(c).alias("value"))))
                .alias(c) for c in CALL_COLUMNS]
     per_key = ranked.groupBy("target", "row_key").agg(*winners)

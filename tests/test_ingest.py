@@ -28,3 +28,16 @@ def test_wide_and_ranked_paths_agree(spark, data_root):
     ranked = G.resolve_cells(keyed)
     wide = G.resolve_cells(keyed, max_broadcast_files=0)
     assert ranked.exceptAll(wide).count() == 0 and wide.exceptAll(ranked).count() == 0
+
+
+def test_ranked_path_keeps_rows_without_file_time(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from cdrkit.sources.tables import read_table
+    # one copy of a real row with its arrival time removed (made up for the test)
+    calls = read_table(spark, sf0001, "call_records")
+    odd = calls.limit(1).withColumn("file_time", F.lit(None).cast("timestamp_ntz"))
+    keyed = G.keyed_rows(calls.unionByName(odd))
+    ranked = G.resolve_cells(keyed)
+    wide = G.resolve_cells(keyed, max_broadcast_files=0)
+    assert ranked.exceptAll(wide).count() == 0 and wide.exceptAll(ranked).count() == 0
