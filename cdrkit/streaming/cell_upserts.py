@@ -58,6 +58,6 @@ def compact(spark: SparkSession, base: DataFrame, puts_path: str, target: str,
     last = after_batch if last is None else last
     puts = (committed_batches(spark, puts_path)
             .filter((F.col("batch_id") > after_batch) & (F.col("batch_id") <= last)).select(*CELL_COLUMNS))
-    # the snapshot keeps each cell's put flag, so later same-version puts are judged as in one merge
+    # the snapshot keeps each cell's put flag, so later same-version puts compare as in one merge
     merge_puts(base, puts).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target), last
