@@ -13,8 +13,12 @@ def spread_small_input(df: DataFrame, minimum: int | None = None) -> DataFrame:
     many partitions and are returned unchanged, so this never adds a shuffle at
     scale.
     """
-    spark = df.sparkSession
-    target = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, target // 2):
+    from cdrkit.session import default_parallelism
+    target = minimum or default_parallelism(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view of the plan (Spark Connect): leave the input as it is
+        return df
+    if partitions < max(2, target // 2):
         return df.repartition(target)
     return df

@@ -169,7 +169,8 @@ def workbook_rows(spark: SparkSession, path: str, all_sheets: bool = False) -> D
     """Typed cells of every row of the first sheet (or all sheets) of every workbook."""
     files = workbook_files(spark, path)
     # one workbook per task: a file is decoded as a unit
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    from cdrkit.session import default_parallelism
+    files = files.repartition(max(1, default_parallelism(spark)), "path")
     return decode_workbooks(files, all_sheets)
 
 
