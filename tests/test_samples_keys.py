@@ -57,3 +57,15 @@ def test_exact_sample(spark, sf001):
     assert small.count() == 50
     without = SM.sample_calls_exact(calls, n=300, replace=False).count()
     assert without == 300
+
+
+def test_exact_sample_share_of_busiest_subscriber(spark, sf001):
+    calls = read_table(spark, sf001, "call_records")
+    n_rows = calls.count()
+    busiest = calls.groupBy("user_number").count().orderBy(F.desc("count")).first()
+    p = busiest["count"] / n_rows
+    drawn = SM.sample_calls_exact(calls, n=1000, replace=True, seed=3)
+    # draws name positions; map them back to the subscriber of that position
+    positions = calls.select(*SM.POSITION, "user_number").dropDuplicates(SM.POSITION)
+    hits = drawn.join(positions, SM.POSITION).filter(F.col("user_number") == busiest["user_number"]).count()
+    assert abs(hits / 1000 - p) <= 5 * math.sqrt(p * (1 - p) / 1000)
