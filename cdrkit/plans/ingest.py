@@ -16,7 +16,7 @@ from cdrkit.functions.keys import natural_key
 from cdrkit.functions.parsing import digits_only
 from cdrkit.operators.partitioning import spread_small_input
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
-from cdrkit.session import scratch_path
+from cdrkit.session import checkpoint_root, scratch_path
 from cdrkit.sources.tables import read_table
 
 CELL_TABLE_KEY = ["target", "row_key", "family", "qualifier"]
@@ -102,7 +102,10 @@ def resolve_cells(keyed: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FIL
     8-byte rank instead of (file_time, source_file, row_no), which shrinks the
     shuffle; otherwise the full rank travels with every value.
     """
-    files = keyed.select("file_time", "source_file").distinct()
+    # the distinct file list is written once (it is small next to the rows) so the size check
+    # and both joins below read it instead of scanning the rows again
+    checkpoint_root(keyed.sparkSession)
+    files = keyed.select("file_time", "source_file").distinct().checkpoint()
     if files.limit(max_broadcast_files + 1).count() > max_broadcast_files:
         return _resolve_wide(keyed)
     # the file list is bounded by the check above, so ranking it in one task is fine
