@@ -72,6 +72,31 @@ def cell_trajectory(calls: DataFrame) -> DataFrame:
                           F.size(path).cast("int").alias("stops"), F.col("calls").cast("bigint"))
 
 
+def cell_dwell_time(calls: DataFrame) -> DataFrame:
+    """Per subscriber, day and cell: calls there and seconds until the subscriber's next call.
+
+    Rows are those of :func:`cell_trajectory`, ordered by call time (ties by
+    cell). Each call's gap to the next call of the same subscriber-day is
+    credited to the call's cell (the day's last call gets 0), an estimate of the
+    time spent near that tower. Gaps are computed inside hour sub-partitions;
+    each hour's last call takes the next non-empty hour's first call time from a
+    per-day table of at most 24 rows, so no task sorts a whole subscriber-day.
+    """
+    rows = located_calls(calls).select(
+        "user_number", "call_day", "cell", F.substring("call_time", 1, 2).alias("_hour"),
+        F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                         padded_timestamp(F.col("call_day").cast("string"), "call_time")).alias("_t"))
+    within = Window.partitionBy("user_number", "call_day", "_hour").orderBy("_t", "cell")
+    hours = rows.groupBy("user_number", "call_day", "_hour").agg(F.min("_t").alias("_first"))
+    next_hour = (hours.withColumn("_next", F.lead("_first").over(
+        Window.partitionBy("user_number", "call_day").orderBy("_hour"))).drop("_first"))
+    gaps = (rows.withColumn("_lead", F.lead("_t").over(within))
+            .join(next_hour, ["user_number", "call_day", "_hour"])
+            .withColumn("_gap", F.coalesce("_lead", "_next", "_t") - F.col("_t")))
+    return (gaps.groupBy("user_number", "call_day", "cell")
+            .agg(F.count(F.lit(1)).alias("calls"), F.sum("_gap").cast("bigint").alias("dwell_seconds")))
+
+
 def daily_number_activity(calls: DataFrame) -> DataFrame:
     """Per subscriber and day: calls, outgoing calls, talk seconds, distinct contacts, first/last call."""
     day = padded_date("call_date")
@@ -168,6 +193,7 @@ def approx_duration_quantiles_job(spark, folder): return approx_duration_quantil
 def heavy_hitter_numbers_job(spark, folder): return heavy_hitter_numbers(_calls(spark, folder))
 def handset_sharing_job(spark, folder): return handset_sharing(_calls(spark, folder))
 def subscriber_identity_changes_job(spark, folder): return subscriber_identity_changes(_calls(spark, folder))
+def cell_dwell_time_job(spark, folder): return cell_dwell_time(_calls(spark, folder))
 
 
 # --- the same results in SQL over views named after the tables -------------------
@@ -242,3 +268,11 @@ WITH r AS (SELECT user_number, imsi, imei, CAST(try_strptime(call_date, '%Y-%m-%
 SELECT user_number, imsi, imei, min(d) AS first_day, max(d) AS last_day, count(*) AS calls
 FROM r WHERE d IS NOT NULL GROUP BY user_number, imsi, imei
 """
+
+CELL_DWELL_TIME_SQL = f"""
+WITH r AS ({_LOCATED}),
+t AS (SELECT *, epoch(strptime(CAST(call_day AS VARCHAR) || ' ' || call_time, '%Y-%m-%d %H:%M:%S')) AS ts FROM r),
+g AS (SELECT *, coalesce(lead(ts) OVER (PARTITION BY user_number, call_day ORDER BY ts, cell), ts) - ts AS gap FROM t)
+SELECT user_number, call_day, cell, count(*) AS calls, CAST(sum(gap) AS BIGINT) AS dwell_seconds
+FROM g GROUP BY user_number, call_day, cell
+"""

@@ -10,6 +10,7 @@ CASES = [
     (L.daily_number_activity_job, L.DAILY_NUMBER_ACTIVITY_SQL),
     (L.handset_sharing_job, L.HANDSET_SHARING_SQL),
     (L.subscriber_identity_changes_job, L.SUBSCRIBER_IDENTITY_CHANGES_SQL),
+    (L.cell_dwell_time_job, L.CELL_DWELL_TIME_SQL),
 ]
 
 
