@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cdrkit.plans import (call_tables, cell_store, csv_files, documents, events, feeds, ingest, links, records,
-                          rowkeys, samples, towers)
+from cdrkit.plans import (call_tables, cell_store, csv_files, documents, events, exports, feeds, ingest, links,
+                          records, rowkeys, samples, towers)
 
 MODULES = [towers, records, links, cell_store, call_tables, ingest, csv_files, feeds, documents, events,
-           rowkeys, samples]
+           exports, rowkeys, samples]
 
 
 def available_jobs() -> dict:
