@@ -14,15 +14,21 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrkit.operators.joins import broadcast_if_small
 
+# The decoder runs in Python workers; ship this module's code with it so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_TYPE = "struct<kind:string,text:string,number:double,is_date:boolean>"
 ROW_SCHEMA = (f"file_name string, file_time timestamp, sheet string, sheet_index int, row_idx int, "
               f"cells array<{CELL_TYPE}>, error string")
