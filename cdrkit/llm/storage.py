@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared scratch folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cdrkit.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to shared scratch space and read it back.
+
+    This cuts the lineage (a lost executor costs one re-read, not the work
+    before it) and gives the planner the table's true size, so it broadcasts a
+    side only when that side is small.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
