@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words remembered per Python worker, and the longest one worth remembering.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 40
+CACHED_WORDS, CACHED_LENGTH = 600_000, 40
 
 
 def read_pieces(model_file: str) -> tuple[list[str], list[float]]:
@@ -91,6 +91,20 @@ class DoubleArrayTrie:
         self.base, self.check, self.value = base, check, value
 
 
+class KnownWords(dict):
+    """Splits found so far. A new word is encoded when it is first asked for."""
+
+    def __init__(self, codec: PieceCodec):
+        super().__init__()
+        self.codec = codec
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        split = self.codec.best_split(word)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = split
+        return split
+
+
 class PieceCodec:
     """Encodes and decodes texts with one vocabulary. Every text decodes to itself."""
 
@@ -105,9 +119,9 @@ class PieceCodec:
         for byte, i in enumerate(self.byte_ids):
             self.surface[i] = bytes([byte])
         # where no piece runs on into a space or line break, each word can be encoded alone
-        breaks = "".join(c for c in " \n" if not any(c in p.lstrip(c) or (c != " " and c in p[1:]) for p in plain))
-        self.words = re.compile(r"\n| +[^ \n]*|[^ \n]+" if breaks == " \n" else r"(?s).+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        alone = not any(" " in p.lstrip(" ") or "\n" in p[1:] or "\n" in p[:-1] for p in plain)
+        self.words = re.compile(r"\n| +[^ \n]*|[^ \n]+" if alone else r"(?s).+")
+        self.known = KnownWords(self)
 
     def best_split(self, word: str) -> tuple[int, ...]:
         """Piece ids of the most likely split; of equally likely ones, the one with the longest last pieces."""
@@ -134,19 +148,11 @@ class PieceCodec:
             size = at
         return tuple(reversed(out))
 
-    def _look_up(self, word: str) -> tuple[int, ...]:
-        split = self.known.get(word)
-        if split is None:
-            split = self.best_split(word)
-            if len(word) <= CACHED_LENGTH:
-                self.known[word] = split
-        return split
-
     def encode(self, text: str) -> list[int]:
         """Piece ids of a text; the first word is encoded as if a space stood before it."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        return list(chain.from_iterable(map(self._look_up, self.words.findall(" " + text)))) if text else []
+        return list(chain.from_iterable(map(self.known.__getitem__, self.words.findall(" " + text)))) if text else []
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.surface.__getitem__, ids)).decode()[1:]
