@@ -30,16 +30,13 @@ MARKS = re.compile(r"[#*$%&|<>{}\[\]=_~^\\]")
 
 
 def line_features(line: str) -> tuple[float, ...]:
-    """Shares of marks, exclamation, capitals and digits, repetition, word length and line length."""
+    """Shares of marks, exclamation and words in capitals, repetition, word length and line length."""
     words = line.split()
     n, size = len(words) or 1, len(line) or 1
     marks = len(MARKS.findall(line))
     follow = sum(map(str.__eq__, words, words[1:]))
-    low = line.lower()
-    capitals = sum(map(str.__ne__, line, low)) if len(low) == size else sum(map(str.isupper, line))
-    return (min(marks / n, 3.0), min(line.count("!") / n, 3.0), capitals / size, follow / n, len(set(words)) / n,
-            min(size / n, LONG_WORD) / 10, min(size, 400) / 400, float(n < 4), float(line[-1:] in ".!?:\"'"),
-            min(sum(map(line.count, "0123456789")) / size, 1.0))
+    return (min(marks / n, 3.0), min(line.count("!") / n, 3.0), sum(map(str.isupper, words)) / n, follow / n, len(set(words)) / n,
+            min(size / n, LONG_WORD) / 10, min(size, 400) / 400, float(n < 4), float(line[-1:] in ".!?:\"'"))
 
 
 def featurize(texts: list[str], most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
