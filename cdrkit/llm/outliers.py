@@ -133,7 +133,7 @@ def robust_distances(rows: DataFrame, features: dict[str, float], coverage: floa
         measured = rows.join(fit, "peers").withColumn("_d", _squared_distance(names)).select(*rows.columns, "_d")
         share = coverage if step < steps else 0.5
         cut = measured.groupBy("peers").agg(F.percentile_approx("_d", share, 10000).alias("_cut"))
-        joined = measured.join(cut, "peers")
+        joined = measured.join(stored(cut, "distance-cuts"), "peers")
         if step < steps:
             fit = _centre_and_factor(joined.filter(F.col("_d") <= F.col("_cut")), features)
     normal_median = size * (1 - 2 / (9 * size)) ** 3
