@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The automaton is sent to every executor, so it has at most so many words and arcs. Words beyond
 #: the bound are looked up in the full count table with a join and lose nothing but their arcs.
-MAX_WORDS, MAX_ARCS = 500_000, 2_000_000
+MAX_WORDS, MAX_ARCS = 300_000, 1_000_000
 DISCOUNT = 0.75
 START = 0
 END = 1
@@ -138,11 +138,11 @@ def train_automaton(texts: DataFrame, max_words: int = MAX_WORDS, max_arcs: int
     size = texts.count()
     totals = {"texts": size, "total": sums["n"] + size, "distinct": sums["v"] + (size > 0)}
     least = least_count(counts, max_words)
-    frequent = counts.filter(F.col("n") >= least).orderBy("word").toPandas()
-    words = frequent["word"].tolist()
+    frequent = counts.filter(F.col("n") >= least).toArrow()
+    words = frequent["word"].to_pylist()
     pairs = count_pairs(texts, words)
-    arcs = pairs.filter(F.col("n") >= least_count(pairs, max_arcs)).toPandas()
-    model = Automaton(words, frequent["n"].to_numpy(), arcs["pair"].to_numpy(np.int64), arcs["n"].to_numpy(float), **totals)
+    arcs = pairs.filter(F.col("n") >= least_count(pairs, max_arcs)).toArrow()
+    model = Automaton(words, frequent["n"].to_numpy(), arcs["pair"].to_numpy(), arcs["n"].to_numpy(), **totals)
     return model, counts.filter(F.col("n") < least), totals
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from cdrkit.llm.storage import stored
 from cdrkit.sources.tables import read_table
@@ -42,7 +43,7 @@ def _half_keys() -> Column:
     return F.expr(f"array({half('_n')}, {half('_n - 1')})")
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def deletion_hashes(codes: pd.Series) -> pd.Series:
     """Hashes of a word sequence without its first, second, ... word; the last entry is that of the whole."""
 
