@@ -97,7 +97,7 @@ def to_ids(text: str, ids: dict[str, int]) -> tuple[np.ndarray, list[str]]:
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over ``texts`` (one column ``text``, lower-cased)."""
-    words = texts.select(F.explode(F.split("text", SPACE)).alias("word")).filter("word != ''")
+    words = texts.select(F.explode_outer(F.split("text", SPACE)).alias("word")).filter("word != ''")
     return stored(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
 
 

@@ -79,7 +79,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
               .withColumn("_lead", F.when(F.coalesce(leads, F.lit(False)), 1).otherwise(0))
               .withColumn("_system_tokens", F.coalesce(count_tokens(F.col("_system.text")), F.lit(0))))
     cuts = blocks.withColumn("_cuts", F.expr(_windows_of_block(budget, history)))
-    windows = cuts.select("*", F.posexplode("_cuts").alias("_k", "_cut"))
+    # the outer form keeps Spark from checking for empty lists early, with all of the packing repeated
+    windows = cuts.select("*", F.posexplode_outer("_cuts").alias("_k", "_cut"))
     needs_system = "_system IS NOT NULL AND (_cut.history > 0 OR _lead = 0)"
     chosen = f"""concat(
         if({needs_system}, array(named_struct('role', _system.role, 'text', _system.text, 'fresh', false)),
