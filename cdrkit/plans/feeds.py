@@ -52,7 +52,7 @@ def write_converted(converted: DataFrame, rejects: DataFrame, target: str, repla
      .option("partitionOverwriteMode", "dynamic").mode(mode)
      .partitionBy("source", "feed_date", "table_name").text(f"{target}/text"))
     (rejects.write.option("partitionOverwriteMode", "dynamic").mode(mode)
-     .partitionBy("source", "feed_date").parquet(f"{target}/rejects"))
+     .partitionBy("source", "feed_date", "table_name").parquet(f"{target}/rejects"))
 
 
 def feed_audit_summary(spark: SparkSession, lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from cdrkit.operators.calls import without_data_sessions
 from cdrkit.operators.graph import connected_components
 from cdrkit.operators.topk import top_k_per_group
 from cdrkit.schema import OUTGOING
+from cdrkit.plans.records import normalized_number
 from cdrkit.sources.tables import read_table
 
 
@@ -154,13 +155,20 @@ def heavy_hitter_numbers(calls: DataFrame, k: int = 20, tracked: int = 10000) ->
         F.col("_e.item").alias("other_number"), F.col("_e.count").cast("bigint").alias("calls"))
 
 
+def _subscriber() -> F.Column:
+    """The subscriber's canonical mobile number, or the text as it is where it has none."""
+    return F.coalesce(normalized_number(F.col("user_number")), F.col("user_number"))
+
+
 def handset_sharing(calls: DataFrame, min_subscribers: int = 2) -> DataFrame:
-    """Handsets (IMEI) used by several subscriber numbers: distinct numbers and calls per IMEI.
+    """Handsets (IMEI) used by several subscribers: distinct numbers and calls per IMEI.
+
+    Spellings of one mobile number, with or without its country code, count once.
 
     Distinct (imei, number) pairs are counted first, so a busy handset costs one
     row per number in the final shuffle.
     """
-    used = calls.filter(_present("imei") & F.col("user_number").isNotNull())
+    used = calls.filter(_present("imei") & F.col("user_number").isNotNull()).withColumn("user_number", _subscriber())
     pairs = used.groupBy("imei", "user_number").agg(F.count(F.lit(1)).alias("_n"))
     return (pairs.groupBy("imei").agg(F.count(F.lit(1)).alias("subscribers"),
                                       F.sum("_n").cast("bigint").alias("calls"))
@@ -174,7 +182,7 @@ def subscriber_identity_changes(calls: DataFrame) -> DataFrame:
     """
     day = padded_date("call_date")
     rows = calls.filter(F.col("user_number").isNotNull() & _present("imsi") & _present("imei") & day.isNotNull())
-    return (rows.groupBy("user_number", "imsi", "imei")
+    return (rows.withColumn("user_number", _subscriber()).groupBy("user_number", "imsi", "imei")
             .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("calls")))
 
 
@@ -254,17 +262,21 @@ c AS (SELECT n, min(r) AS component FROM reach GROUP BY n)
 SELECT n AS number, component, count(*) OVER (PARTITION BY component) AS size FROM c
 """
 
-HANDSET_SHARING_SQL = """
-SELECT imei, count(DISTINCT user_number) AS subscribers, count(*) AS calls
+_SUBSCRIBER = """coalesce(regexp_extract(regexp_replace(user_number, '[ -]', '', 'g'),
+    '^(\\+86|0086)?(1[0-9]{10})$', 2), '')"""
+_SUBSCRIBER = f"(CASE WHEN {_SUBSCRIBER} = '' THEN user_number ELSE {_SUBSCRIBER} END)"
+
+HANDSET_SHARING_SQL = f"""
+SELECT imei, count(DISTINCT {_SUBSCRIBER}) AS subscribers, count(*) AS calls
 FROM call_records WHERE imei <> '' AND user_number IS NOT NULL
-GROUP BY imei HAVING count(DISTINCT user_number) >= 2
+GROUP BY imei HAVING count(DISTINCT {_SUBSCRIBER}) >= 2
 """
 
-SUBSCRIBER_IDENTITY_CHANGES_SQL = """
-WITH r AS (SELECT user_number, imsi, imei, CAST(try_strptime(call_date, '%Y-%m-%d') AS DATE) AS d
+SUBSCRIBER_IDENTITY_CHANGES_SQL = f"""
+WITH r AS (SELECT {_SUBSCRIBER} AS user_number, imsi, imei, CAST(try_strptime(call_date, '%Y-%m-%d') AS DATE) AS d
            FROM call_records
            WHERE user_number IS NOT NULL AND imsi <> '' AND imei <> ''
-             AND regexp_full_match(call_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+             AND regexp_full_match(call_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
 SELECT user_number, imsi, imei, min(d) AS first_day, max(d) AS last_day, count(*) AS calls
 FROM r WHERE d IS NOT NULL GROUP BY user_number, imsi, imei
 """

@@ -24,18 +24,24 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "cdrkit", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "cdrkit", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None, local_memory: str = "12g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
+    ``master`` and ``shuffle_partitions`` are set only where given, so that a job keeps
+    what ``spark-submit`` or the running session says. Without either, Spark runs locally.
     In local mode every task runs inside the driver JVM, so its heap is the only
     memory setting that matters; ``local_memory`` sizes it (Spark's default is
     1 GB). It only takes effect when this call starts the JVM.
     """
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if master.startswith("local"):
+    if master is not None:
+        conf["spark.master"] = master
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    if master.startswith("local") if master else not submitted:
         conf["spark.driver.memory"] = local_memory
     conf.update(extra or {})
     for key, value in conf.items():

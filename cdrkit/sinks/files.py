@@ -58,7 +58,7 @@ def write_workbook_csvs(rows: DataFrame, path: str, mode: str = "errorifexists")
     """
     header = ",".join(CALL_HEADER_TITLES)
     body = rows.select("source_file", F.col("row_no").cast("long").alias("_ord"),
-                       F.to_csv(F.struct(*CALL_COLUMNS), KEEP_SPACES).alias("value"))
+                       F.to_csv(F.struct(*CALL_COLUMNS), {**KEEP_SPACES, "escape": '"'}).alias("value"))
     heads = rows.select("source_file").distinct().select(
         "source_file", F.lit(0).cast("long").alias("_ord"), F.lit(header).alias("value"))
     (heads.unionByName(body).repartition("source_file").sortWithinPartitions("source_file", "_ord")

@@ -76,14 +76,17 @@ def read_fixed_width(spark: SparkSession, path: str, widths: list[int], charset:
     """Read a fixed-width text file into string columns ``f1..fn`` plus ``status``.
 
     Lines are read as raw bytes (``read.text`` keeps them undecoded), cut by byte
-    widths in one generated ``select`` and decoded field by field.
+    widths in one generated ``select`` and decoded field by field. With ``squeeze``,
+    lines with Chinese text lose every space.
     """
     enable_gbk(spark)
     lines = spark.read.text(path)
     raw = F.col("value").cast("binary")
     offsets = [sum(widths[:i]) for i in range(len(widths))]
     fields = [F.decode(F.substring(raw, o + 1, w), charset) for o, w in zip(offsets, widths)]
-    clean = [F.regexp_replace(f, " ", "") if squeeze else F.btrim(f, F.lit(" ")) for f in fields]
+    trimmed = [F.btrim(f, F.lit(" ")) for f in fields]
+    wide = F.char_length(F.decode(raw, charset)) < F.octet_length(raw)
+    clean = [F.when(wide, F.regexp_replace(f, " ", "")).otherwise(t) if squeeze else t for f, t in zip(fields, trimmed)]
     length_ok = F.octet_length(raw) == sum(widths)
     bad = F.lit(False)
     for f in fields:

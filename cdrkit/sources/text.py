@@ -53,9 +53,9 @@ def file_catalog(spark: SparkSession, path: str, recursive: bool = False, keywor
 
 def read_feed(spark: SparkSession, root: str, date: str, table: str, layouts: DataFrame,
               charset: str = "GBK") -> DataFrame:
-    """A dated fixed-width feed file set (``root/date/table*``) cut by the table's registered layout."""
+    """A dated fixed-width feed file set (``root/date/table_date.dat``) cut by the table's registered layout."""
     from cdrkit.sources.feeds import read_fixed_width
     widths = (layouts.filter(F.col("table_name") == table).select("widths").limit(2).collect())
     if len(widths) != 1:
         raise KeyError(f"table {table!r} is not registered exactly once in the layout registry")
-    return read_fixed_width(spark, f"{root.rstrip('/')}/{date}/{table}*", [int(w) for w in widths[0][0].split(":")], charset)
+    return read_fixed_width(spark, f"{root.rstrip('/')}/{date}/{table}_{date}.dat", [int(w) for w in widths[0][0].split(":")], charset)
