@@ -115,34 +115,41 @@ def _compare(value: Column, op: str, constant: str) -> Column:
     raise ValueError(f"unsupported comparison {op!r}; use '=', '>' or '<'")
 
 
-def passing_keys(current: DataFrame, conditions: Sequence[Condition], drop_missing: bool) -> DataFrame:
-    """Row keys whose current cells satisfy every condition (one aggregate, one flag each).
+def _tested(cells: DataFrame, conditions: Sequence[Condition]) -> tuple[DataFrame, Column, Column]:
+    """Rows that have a named column, with (all conditions pass, some present column fails).
 
-    Strings compare by their UTF-8 bytes, as the store does ('9' > '88'). A row
-    without a condition's column passes it only when ``drop_missing`` is false.
+    Only cells of the named columns are read, and one aggregate per row key finds
+    their latest values. Strings compare by their UTF-8 bytes, as the store does
+    ('9' > '88').
     """
-    aggs = []
+    named, latest, passed, failed = F.lit(False), [], F.lit(True), F.lit(False)
     for i, (column, op, constant) in enumerate(conditions):
-        fam, qual = _split_column(column)
-        here = (F.col("family") == fam) & (F.col("qualifier") == qual)
-        aggs.append(F.max(F.when(here, F.lit(1))).alias(f"_has{i}"))
-        aggs.append(F.max(F.when(here & _compare(F.col("value"), op, constant), F.lit(1))).alias(f"_ok{i}"))
-    if not aggs:
-        return current.select("row_key").distinct()
-    flags = current.groupBy("row_key").agg(*aggs)
-    keep = F.lit(True)
-    for i in range(len(conditions)):
-        passed = F.col(f"_ok{i}").isNotNull()
-        if not drop_missing:
-            passed = passed | F.col(f"_has{i}").isNull()
-        keep = keep & passed
-    return flags.filter(keep).select("row_key")
+        family, qualifier = _split_column(column)
+        here = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+        named = named | here
+        latest.append(F.max(F.when(here, F.struct("version", "value"))).alias(f"_c{i}"))
+        ok = F.coalesce(_compare(F.col(f"_c{i}.value"), op, constant), F.lit(False))
+        passed, failed = passed & ok, failed | (F.col(f"_c{i}").isNotNull() & ~ok)
+    return cells.filter(named).groupBy("row_key").agg(*latest), passed, failed
+
+
+def passing_cells(cells: DataFrame, conditions: Sequence[Condition], drop_missing: bool) -> DataFrame:
+    """Stored cells, in all versions, of rows whose latest values satisfy every condition.
+
+    A row without a condition's column passes it only when ``drop_missing`` is false.
+    """
+    cells = cells.filter(F.col("row_key").isNotNull())
+    if not conditions:
+        return cells
+    tested, passed, failed = _tested(cells, conditions)
+    if drop_missing:
+        return cells.join(tested.filter(passed).select("row_key"), "row_key", "left_semi")
+    return cells.join(tested.filter(failed).select("row_key"), "row_key", "left_anti")
 
 
 def filter_all(cells: DataFrame, conditions: Sequence[Condition], drop_missing: bool = True) -> DataFrame:
     """All current cells of rows passing every byte-wise condition."""
-    current = current_cells(cells)
-    return current.join(passing_keys(current, conditions, drop_missing), "row_key", "left_semi")
+    return current_cells(passing_cells(cells, conditions, drop_missing))
 
 
 def filter_by_column(cells: DataFrame, column: str = "cf:call_duration", op: str = ">",
@@ -153,10 +160,16 @@ def filter_by_column(cells: DataFrame, column: str = "cf:call_duration", op: str
 
 def page_rows(cells: DataFrame, n: int = 10, conditions: Sequence[Condition] = (),
               drop_missing: bool = True) -> DataFrame:
-    """Current cells of the first ``n`` passing rows in key order, over the whole table."""
-    current = current_cells(cells)
-    first = passing_keys(current, conditions, drop_missing).orderBy("row_key").limit(n)
-    return current.join(first, "row_key", "left_semi")
+    """Current cells of the first ``n`` passing rows in key order, over the whole table.
+
+    The keys are found first, so versions are resolved for those rows only.
+    """
+    if conditions and drop_missing:
+        tested, passed, _ = _tested(cells.filter(F.col("row_key").isNotNull()), conditions)
+        keys = tested.filter(passed).select("row_key")
+    else:
+        keys = passing_cells(cells, conditions, drop_missing).select("row_key").distinct()
+    return current_cells(cells.join(keys.orderBy("row_key").limit(n), "row_key", "left_semi"))
 
 
 def first_matching_row(cells: DataFrame,
@@ -199,13 +212,13 @@ def rows_to_cells(rows: DataFrame, key: str | Column, columns: Sequence[str], fa
 def cells_to_rows(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per row_key with the latest value of each named qualifier (null when missing).
 
-    Family is ignored. The version winner and the pivot happen in one aggregate,
-    so records are built with a single shuffle of the cells.
+    Family is ignored. A row that has other qualifiers only gives a record of nulls.
+    The version winner and the pivot happen in one aggregate, so records are built
+    with a single shuffle of the cells.
     """
-    named = cells.filter(F.col("qualifier").isin(list(columns)))
     aggs = [F.max(F.when(F.col("qualifier") == c, F.struct("version", "value")))["value"].alias(c)
             for c in columns]
-    return named.groupBy("row_key").agg(*aggs)
+    return cells.groupBy("row_key").agg(*aggs)
 
 
 # --- key layout ---------------------------------------------------------------

@@ -13,17 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrkit.session import checkpoint_root
+from cdrkit.session import checkpoint_root, scratch_path
+from cdrkit.sinks.files import stored_table
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _stored(minima: DataFrame) -> DataFrame:
+    """Minima as a stored table: joined straight after their grouping, they would tie all edges of a hub to one task."""
+    return stored_table(minima, scratch_path(minima.sparkSession, "minima"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest vertex of u's closed neighbourhood."""
     sym = _both_ways(edges)
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = _stored(sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
     out = sym.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.distinct()
 
@@ -31,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    m = _stored(oriented.groupBy("u").agg(F.min("v").alias("m")))
     linked = oriented.join(m, "u")
     out = (linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
            .unionByName(linked.select("u", F.col("m").alias("v"))))

@@ -34,18 +34,3 @@ def with_dense_index(df: DataFrame, order_cols: list[str], name: str = "index",
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + local).cast("bigint"))
             .drop("_pid", "_mid", "_off"))
-
-
-def with_partition_positions(df: DataFrame, name: str = "index") -> DataFrame:
-    """Dense 0-based index in the DataFrame's current partition order (zipWithIndex)."""
-    checkpoint_root(df.sparkSession)
-    tagged = (df.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + local).cast("bigint"))
-            .drop("_pid", "_mid", "_off"))

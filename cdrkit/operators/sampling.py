@@ -2,8 +2,8 @@
 
 * Bernoulli: a row is kept when a hash of its own values and the seed falls
   under the fraction, so equal rows share their fate and reruns agree.
-* Exact n with replacement: rows get a dense index (per-partition counts and
-  offsets, no global sort); n seeded draws in [0, N) are joined to it.
+* Exact n with replacement: rows get a dense index in the order of their values,
+  whatever files or partitions they come from; n seeded draws in [0, N) are joined to it.
 * Exact n without replacement: the n rows with the smallest seeded hash of
   their index (a bounded top-n).
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrkit.operators.indexing import with_partition_positions
+from cdrkit.operators.indexing import with_dense_index
 from cdrkit.operators.joins import broadcast_if_small
 
 _UNIT = float(1 << 53)
@@ -31,7 +31,7 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame
 
 def sample_exact(df: DataFrame, n: int, replace: bool = True, seed: int = 7) -> DataFrame:
     """Exactly ``n`` rows (all rows when sampling without replacement and n >= N)."""
-    indexed = with_partition_positions(df, "_idx")
+    indexed = with_dense_index(df, df.columns, "_idx")
     if not replace:
         return indexed.orderBy(unit_hash(F.lit(seed), F.col("_idx")), "_idx").limit(n).drop("_idx")
     total = indexed.count()

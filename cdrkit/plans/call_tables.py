@@ -19,9 +19,9 @@ from cdrkit.functions.ids import stable_id, stable_id_sql
 from cdrkit.functions.parsing import call_timestamp, is_number_text, long_or_zero
 from cdrkit.operators.calls import without_data_sessions
 from cdrkit.operators.cells import cells_to_rows
-from cdrkit.operators.partitioning import spread_small_input
 from cdrkit.schema import CALL_COLUMNS
 from cdrkit.session import scratch_path
+from cdrkit.sinks.files import stored_table
 from cdrkit.sources.tables import read_table
 
 NUMERIC_FIELDS = ["call_duration", "user_number", "user_affiliation", "imei", "imsi",
@@ -137,13 +137,9 @@ def call_tables_fan_out(spark: SparkSession, cells: DataFrame, target: str, tick
                    "call_translation": call_translation(records, ticket_id, from_records=True)}
         summary = []
         for name, (rows, rejects) in outputs.items():
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
             write(rows, f"{target}/{name}")
             write(rejects, f"{target}/{name}_rejects")
             summary.append((name, rows.count(), rejects.count()))
-            rows.unpersist()
-            rejects.unpersist()
     finally:
         records.unpersist()
     return spark.createDataFrame(summary, "table_name string, rows bigint, rejected bigint")
@@ -152,15 +148,23 @@ def call_tables_fan_out(spark: SparkSession, cells: DataFrame, target: str, tick
 # --- jobs over a folder of tables --------------------------------------------------
 
 def _cells(spark, folder):
-    return spread_small_input(read_table(spark, folder, "call_cells"))
+    return read_table(spark, folder, "call_cells")
 
 
-def call_details_job(spark, folder):
-    return call_details(_cells(spark, folder))[0]
+def _written(spark: SparkSession, folder: str, build: Callable, name: str) -> DataFrame:
+    """Write one call table and its rejects from one pass over the cells; return the stored table."""
+    target = scratch_path(spark, name)
+    records = call_records_from_cells(_cells(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejects = build(records, from_records=True)
+        write_parquet_table(rejects, f"{target}/rejects")
+        return stored_table(rows, f"{target}/rows")
+    finally:
+        records.unpersist()
 
 
-def call_translation_job(spark, folder):
-    return call_translation(_cells(spark, folder))[0]
+def call_details_job(spark, folder): return _written(spark, folder, call_details, "call-details")
+def call_translation_job(spark, folder): return _written(spark, folder, call_translation, "call-translation")
 
 
 def call_tables_fan_out_job(spark, folder):
@@ -171,7 +175,6 @@ def call_tables_fan_out_job(spark, folder):
 
 _RECORDS = """
 WITH cur AS (SELECT row_key, qualifier, value FROM call_cells
-             WHERE qualifier IN (""" + ", ".join(f"'{c}'" for c in CALL_COLUMNS) + """)
              QUALIFY row_number() OVER (PARTITION BY row_key, qualifier
                                         ORDER BY version DESC, value DESC) = 1),
 rec AS (SELECT row_key, """ + ", ".join(

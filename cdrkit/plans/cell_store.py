@@ -15,7 +15,8 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_cells_job(spark, folder):
-    return C.upsert_cells(_cells(spark, folder), read_table(spark, folder, "cell_updates"))
+    return write_upserted(spark, _cells(spark, folder), read_table(spark, folder, "cell_updates"),
+                          scratch_path(spark, "upserted-cells"))
 
 
 def scan_key_range_job(spark, folder): return C.scan_key_range(_cells(spark, folder))
@@ -34,7 +35,6 @@ def count_cell_rows_job(spark, folder): return C.count_cell_rows(_cells(spark, f
 def cell_values_joined_job(spark, folder): return C.cell_values_joined(_cells(spark, folder))
 def split_points_job(spark, folder): return C.split_points(_cells(spark, folder))
 def approx_split_points_job(spark, folder): return C.approx_split_points(_cells(spark, folder))
-def assign_key_ranges_job(spark, folder): return C.assign_key_ranges(_cells(spark, folder))
 
 
 def write_upserted(spark: SparkSession, cells: DataFrame, updates: DataFrame, target: str) -> DataFrame:
@@ -43,18 +43,22 @@ def write_upserted(spark: SparkSession, cells: DataFrame, updates: DataFrame, ta
     return spark.read.parquet(target)
 
 
-def write_cells_by_range(cells: DataFrame, target: str, splits=C.PRESET_SPLITS, mode: str = "errorifexists") -> None:
-    """Write cells partitioned by their key range, sorted by key inside each range.
+def write_cells_by_range(cells: DataFrame, target: str, splits=C.PRESET_SPLITS, mode: str = "errorifexists",
+                         partitions: int | None = None) -> None:
+    """Write cells partitioned by their key range, sorted by key inside each file.
 
+    Tasks get equal shares of the keys in order, so a range that holds most keys is
+    written by several tasks. Spark chooses their number unless ``partitions`` does.
     ``mode`` is a Spark save mode; pass ``"overwrite"`` to replace an existing table.
     """
     from cdrkit.functions.keys import range_index
     ranged = cells.withColumn("range_id", range_index("row_key", list(splits)))
-    (ranged.repartition("range_id").sortWithinPartitions("row_key")
+    spread = ranged.repartitionByRange(partitions, "row_key") if partitions else ranged.repartitionByRange("row_key")
+    (spread.sortWithinPartitions("range_id", "row_key")
      .write.mode(mode).partitionBy("range_id").parquet(target))
 
 
-def assign_key_ranges_written(spark: SparkSession, folder: str) -> DataFrame:
+def assign_key_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
     """Range ids of the distinct keys, after writing the cells partitioned by range."""
     target = scratch_path(spark, "cells-by-range")
     write_cells_by_range(_cells(spark, folder), target)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cdrkit.schema import CALL_COLUMNS, CALL_HEADER_TITLES
 from cdrkit.session import scratch_path
+from cdrkit.sinks.files import stored_table
 from cdrkit.sources.csv_text import call_rows, rows_as_maps
 from cdrkit.sources.tables import read_table
 
@@ -16,14 +17,6 @@ def load_csv_folder(lines: DataFrame) -> DataFrame:
     return call_rows(lines)
 
 
-def write_csv_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the loaded call table in one write for the whole folder.
-
-    Pass ``mode="overwrite"`` to replace an earlier load of the table.
-    """
-    rows.write.mode(mode).parquet(path)
-
-
 def load_csv_files(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
     """Every CSV export under ``path`` (one read of the whole folder) as the call table."""
     from cdrkit.session import enable_gbk
@@ -46,14 +39,10 @@ def union_call_sources(calls: DataFrame, csv_rows: DataFrame) -> DataFrame:
     return book.unionByName(csv)
 
 
-def load_csv_folder_job(spark, folder):
-    return load_csv_folder(read_table(spark, folder, "csv_lines"))
-
-
-def load_csv_folder_written(spark: SparkSession, folder: str) -> DataFrame:
-    target = scratch_path(spark, "csv-table")
-    write_csv_table(load_csv_folder_job(spark, folder), target, mode="overwrite")
-    return spark.read.parquet(target)
+def load_csv_folder_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all files' rows to the call table in one load and return that table."""
+    rows = load_csv_folder(read_table(spark, folder, "csv_lines"))
+    return stored_table(rows, scratch_path(spark, "csv-table"), "overwrite")
 
 
 def csv_rows_as_maps_job(spark, folder):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cdrkit.schema import CALL_COLUMNS
 from cdrkit.session import scratch_path
 from cdrkit.sinks.files import file_row_counts, write_bounded_files, write_workbook_csvs
-from cdrkit.sources.jdbc import read_by_ranges
 from cdrkit.sources.tables import read_table
 
 
@@ -40,8 +39,8 @@ def workbooks_to_csv_job(spark, folder):
 
 
 def read_towers_partitioned_job(spark, folder):
-    """Towers read as 20 id ranges over bounds 0..200000 (bounds set the stride only)."""
-    return read_by_ranges(read_table(spark, folder, "towers"), "id", 0, 200_000, 20)
+    """Towers from one scan, dealt into 20 id ranges."""
+    return read_table(spark, folder, "towers").repartitionByRange(20, "id")
 
 
 WORKBOOKS_TO_CSV_SQL = "SELECT source_file, row_no, " + ", ".join(

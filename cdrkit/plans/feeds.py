@@ -24,6 +24,13 @@ class FeedCheckError(RuntimeError):
     """Raised by strict checks when a feed file fails."""
 
 
+def _require_none(bad: DataFrame, problem: str) -> None:
+    """Fail if ``bad`` has rows, giving their number and the first of them."""
+    total = bad.count()
+    if total:
+        raise FeedCheckError(f"{problem} for {total} files, among them {[tuple(r) for r in bad.limit(20).collect()]}")
+
+
 def convert_feed(spark: SparkSession, lines: DataFrame, layouts: DataFrame,
                  squeeze_spaces: bool = False) -> tuple[DataFrame, DataFrame]:
     """(converted records, rejects) of the registered tables' fixed-width records.
@@ -41,11 +48,11 @@ def convert_feed(spark: SparkSession, lines: DataFrame, layouts: DataFrame,
     return converted, rejects
 
 
-def write_converted(converted: DataFrame, rejects: DataFrame, target: str, replace: bool = False) -> None:
+def write_converted(converted: DataFrame, rejects: DataFrame, target: str, replace: bool = True) -> None:
     """Delimited text per source, date and table, plus the rejects.
 
-    With ``replace=True`` a rerun replaces only the (source, date, table)
-    partitions it writes (dynamic partition overwrite); otherwise it appends.
+    A rerun replaces only the (source, date, table) partitions it writes (dynamic
+    partition overwrite); with ``replace=False`` it appends.
     """
     mode = "overwrite" if replace else "append"
     (converted.select("source", "feed_date", "table_name", "text").write
@@ -83,9 +90,7 @@ def check_feed_manifests(files: DataFrame, strict: bool = False) -> DataFrame:
               .otherwise("ok"))
     result = joined.select("source", "feed_date", "file_name", status.alias("status"))
     if strict:
-        bad = result.filter(F.col("status") != "ok").limit(20).collect()
-        if bad:
-            raise FeedCheckError(f"manifest check failed: {[tuple(r) for r in bad]}")
+        _require_none(result.filter(F.col("status") != "ok"), "manifest check failed")
     return result
 
 
@@ -105,9 +110,7 @@ def check_known_tables(files: DataFrame, layouts: DataFrame, strict: bool = Fals
               .select("source", "feed_date", "file_name", "table_name",
                       F.coalesce("known", F.lit(False)).alias("known")))
     if strict:
-        bad = result.filter(~F.col("known")).limit(20).collect()
-        if bad:
-            raise FeedCheckError(f"unknown tables: {[tuple(r) for r in bad]}")
+        _require_none(result.filter(~F.col("known")), "unknown tables")
     return result
 
 
@@ -126,18 +129,12 @@ def file_catalog(files: DataFrame, keyword: str = "", suffixes: Sequence[str] =
 
 # --- jobs over a folder of tables --------------------------------------------------
 
-def convert_feed_job(spark, folder):
-    return convert_feed(spark, read_table(spark, folder, "feed_lines"),
-                        read_table(spark, folder, "feed_layouts"))[0]
-
-
-def convert_feed_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert and write per source, date and table; returns the written text rows."""
+def convert_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the converted text and the rejects, and return the converted records with their line numbers."""
     converted, rejects = convert_feed(spark, read_table(spark, folder, "feed_lines"),
                                       read_table(spark, folder, "feed_layouts"))
-    target = scratch_path(spark, "feed-text")
-    write_converted(converted, rejects, target, replace=True)
-    return spark.read.text(f"{target}/text")
+    write_converted(converted, rejects, scratch_path(spark, "feed-text"))
+    return converted
 
 
 def feed_audit_summary_job(spark, folder):

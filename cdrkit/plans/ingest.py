@@ -9,14 +9,15 @@ wins, then the greater file name, then the greater row number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrkit.functions.keys import natural_key
 from cdrkit.functions.parsing import digits_only
-from cdrkit.operators.partitioning import spread_small_input
+from cdrkit.operators.indexing import with_dense_index
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
-from cdrkit.session import checkpoint_root, scratch_path
+from cdrkit.session import scratch_path
+from cdrkit.sinks.files import stored_table
 from cdrkit.sources.tables import read_table
 
 CELL_TABLE_KEY = ["target", "row_key", "family", "qualifier"]
@@ -24,12 +25,8 @@ CELL_TABLE_KEY = ["target", "row_key", "family", "qualifier"]
 
 def epoch_millis_of(ts_col: str) -> F.Column:
     """Epoch milliseconds of a zone-less timestamp, read as UTC (independent of the session zone)."""
-    return epoch_millis_of_col(F.col(ts_col))
-
-
-def epoch_millis_of_col(ts: F.Column) -> F.Column:
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                            ts.cast("timestamp_ntz"))
+                            F.col(ts_col).cast("timestamp_ntz"))
 
 
 def routed_rows(calls: DataFrame) -> DataFrame:
@@ -47,71 +44,37 @@ def keyed_rows(calls: DataFrame) -> DataFrame:
                        "file_time", "source_file", "row_no", *CALL_COLUMNS)
 
 
-MAX_BROADCAST_FILES = 1_000_000
 _ROW_OFFSET = 1 << 31
 
 
-def _cells_from_winners(per_key: DataFrame, version_of) -> DataFrame:
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("w"))
-                                for c in CALL_COLUMNS])).alias("_c")
-    return (per_key.select("target", "row_key", cells).filter(F.col("_c.w").isNotNull())
-            .select("target", "row_key", F.lit(CALL_FAMILY).alias("family"), F.col("_c.qualifier").alias("qualifier"),
-                    F.col("_c.w.value").alias("value"), version_of(F.col("_c.w")).alias("version")))
+def ranked_files(keyed: DataFrame) -> DataFrame:
+    """Each distinct (file_time, source_file) with its position ``_file`` in that order, as a stored table."""
+    files = with_dense_index(keyed.select("file_time", "source_file").distinct(), ["file_time", "source_file"], "_file")
+    return stored_table(files, scratch_path(keyed.sparkSession, "files"))
 
 
-def _resolve_wide(keyed: DataFrame) -> DataFrame:
-    """Winner per cell with the full rank (file_time, source_file, row_no) in every struct."""
-    rank = ["file_time", "source_file", "row_no"]
-    winners = [F.max(F.when(F.col(c).isNotNull(), F.struct(*rank, F.col(c).alias("value")))).alias(c)
-               for c in CALL_COLUMNS]
-    per_key = keyed.groupBy("target", "row_key").agg(*winners)
-    return _cells_from_winners(per_key, lambda w: epoch_millis_of_col(w["file_time"]))
-
-
-def _resolve_ranked(keyed: DataFrame, files: DataFrame) -> DataFrame:
-    """Winner per cell with the rank packed into one long: file position, then row number.
+def resolve_cells(keyed: DataFrame) -> DataFrame:
+    """One cell per (target, row_key, family, qualifier): the winning row's value.
 
-    ``files`` holds each distinct (file_time, source_file) with its 0-based
-    position in that order and is small enough to broadcast (checked by the
-    caller), so attaching it costs no shuffle.
+    Files are ranked once, so that a winner carries one number, made of its file's
+    position and its row number, instead of a time and a name. Rows are grouped
+    once per (target, row_key) with one maximum per call column, so each row
+    crosses the shuffle once; the winners are unpivoted into cells afterwards. A
+    maximum is order-free, so the same result comes from any split of the rows.
     """
-    packed = (F.col("_file") * F.lit(1 << 32) + (F.col("row_no").cast("bigint") + F.lit(_ROW_OFFSET)))
-    side = files.select(F.col("file_time").alias("_ft"), F.col("source_file").alias("_sf"), "_file")
+    side = ranked_files(keyed).select(F.col("file_time").alias("_ft"), F.col("source_file").alias("_sf"), "_file")
     same_file = keyed["file_time"].eqNullSafe(side["_ft"]) & keyed["source_file"].eqNullSafe(side["_sf"])
-    ranked = keyed.join(F.broadcast(side), same_file).drop("_ft", "_sf").withColumn("_rank", packed)
-    winners = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_rank").alias("rank"), F.col(c).alias("value"))))
-               .alias(c) for c in CALL_COLUMNS]
+    rank = F.col("_file") * F.lit(1 << 32) + F.col("row_no").cast("bigint") + F.lit(_ROW_OFFSET)
+    ranked = keyed.join(side, same_file).select("target", "row_key", rank.alias("rank"),
+                                                epoch_millis_of("file_time").alias("version"), *CALL_COLUMNS)
+    winners = [F.max(F.when(F.col(c).isNotNull(), F.struct("rank", "version", F.col(c).alias("value")))).alias(c)
+               for c in CALL_COLUMNS]
     per_key = ranked.groupBy("target", "row_key").agg(*winners)
-    cells = _cells_from_winners(per_key, lambda w: F.shiftright(w["rank"], 32))
-    times = F.broadcast(files.select(F.col("_file").alias("version"),
-                                     epoch_millis_of_col(F.col("file_time")).alias("_millis")))
-    return cells.join(times, "version").select("target", "row_key", "family", "qualifier", "value",
-                                               F.col("_millis").alias("version"))
-
-
-def resolve_cells(keyed: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """One cell per (target, row_key, family, qualifier): the winning row's value.
-
-    Rows are grouped once per (target, row_key) with one max-of-struct per call
-    column, so each row crosses the shuffle once instead of once per field; the
-    winners are unpivoted into cells afterwards. A max is order-free, so the same
-    result comes from any split of the rows (per micro-batch, per file, or all).
-
-    When the number of distinct files is at most ``max_broadcast_files`` (one
-    counting job checks it), files are ranked once and each winner carries an
-    8-byte rank instead of (file_time, source_file, row_no), which shrinks the
-    shuffle; otherwise the full rank travels with every value.
-    """
-    # the distinct file list is written once (it is small next to the rows) so the size check
-    # and both joins below read it instead of scanning the rows again
-    checkpoint_root(keyed.sparkSession)
-    files = keyed.select("file_time", "source_file").distinct().checkpoint()
-    if files.limit(max_broadcast_files + 1).count() > max_broadcast_files:
-        return _resolve_wide(keyed)
-    # the file list is bounded by the check above, so ranking it in one task is fine
-    order = Window.orderBy("file_time", "source_file")
-    ranked_files = files.select("file_time", "source_file", (F.row_number().over(order) - 1).alias("_file"))
-    return _resolve_ranked(keyed, ranked_files)
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("w"))
+                                for c in CALL_COLUMNS])).alias("_c")
+    return (per_key.select("target", "row_key", cells).filter(F.col("_c.w").isNotNull())
+            .select("target", "row_key", F.lit(CALL_FAMILY).alias("family"), F.col("_c.qualifier").alias("qualifier"),
+                    F.col("_c.w.value").alias("value"), F.col("_c.w.version").alias("version")))
 
 
 def ingest_call_files(calls: DataFrame) -> DataFrame:
@@ -120,20 +83,19 @@ def ingest_call_files(calls: DataFrame) -> DataFrame:
 
 
 def write_cells_by_target(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One write of all files' cells, partitioned by target, sorted by key within each target."""
-    (cells.repartition("target").sortWithinPartitions("target", "row_key")
+    """One write of all files' cells, partitioned by target, sorted by key within each file.
+
+    Tasks get equal shares of the cells in key order, so a large target is written by several tasks.
+    """
+    (cells.repartitionByRange("target", "row_key").sortWithinPartitions("target", "row_key")
      .write.mode(mode).partitionBy("target").parquet(path))
 
 
 def ingest_call_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_call_files(spread_small_input(read_table(spark, folder, "call_records")))
-
-
-def ingest_call_files_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest and write partitioned by target; returns the written table."""
-    path = scratch_path(spark, "cells-by-target")
-    write_cells_by_target(ingest_call_files_job(spark, folder), path, "errorifexists")
-    return spark.read.parquet(path)
+    """Ingest all files, write the cells partitioned by target, and return the stored table."""
+    cells, path = ingest_call_files(read_table(spark, folder, "call_records")), scratch_path(spark, "cells-by-target")
+    write_cells_by_target(cells, path)
+    return spark.read.schema(cells.schema).parquet(path).select(cells.columns)
 
 
 INGEST_CALL_FILES_SQL = """

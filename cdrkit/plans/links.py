@@ -18,6 +18,8 @@ from cdrkit.operators.graph import connected_components
 from cdrkit.operators.topk import top_k_per_group
 from cdrkit.schema import OUTGOING
 from cdrkit.plans.records import normalized_number
+from cdrkit.session import scratch_path
+from cdrkit.sinks.files import stored_table
 from cdrkit.sources.tables import read_table
 
 
@@ -121,15 +123,20 @@ def contact_components(calls: DataFrame) -> DataFrame:
     edges = (calls.filter(eleven("user_number") & eleven("other_number")
                           & (F.col("user_number") != F.col("other_number")))
              .select(F.col("user_number").alias("u"), F.col("other_number").alias("v")))
-    labels = connected_components(vertices, edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labels = stored_table(connected_components(vertices, edges), scratch_path(calls.sparkSession, "labels"))
+    # stored, so that the join below can split the rows of one giant component
+    sizes = stored_table(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")),
+                         scratch_path(calls.sparkSession, "component-sizes"))
     return labels.join(sizes, "component").select(F.col("vertex").alias("number"), "component", "size")
 
 
-def approx_distinct_numbers_per_cell(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HLL estimate of distinct subscribers per (lai, ci)."""
+def approx_distinct_numbers_per_cell(calls: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """HLL estimate of distinct subscribers per (lai, ci), within about 1 %.
+
+    Sketches start sparse, so a cell with few subscribers costs few bytes.
+    """
     return (calls.filter(_present("lai") & _present("ci"))
-            .groupBy("lai", "ci").agg(F.approx_count_distinct("user_number", rsd).alias("subscribers")))
+            .groupBy("lai", "ci").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_number", log2_registers)).alias("subscribers")))
 
 
 QUANTILES = [0.5, 0.9, 0.99]

@@ -17,6 +17,7 @@ from cdrkit.functions.parsing import (digits_only, duration_or_null, epoch_milli
 from cdrkit.operators.grouping import cogroup_lists, sorted_value_lists
 from cdrkit.schema import (BILL_COLUMNS, BILL_FILE_MARK, CALL_COLUMNS, CALL_FILE_MARK,
                            OUTGOING)
+from cdrkit.session import scratch_path
 from cdrkit.sources.tables import read_table
 
 RECORD_COLUMNS = ["source_file", "sheet", "row_no", "file_time"] + CALL_COLUMNS
@@ -27,8 +28,12 @@ def _present(col: str):
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:
-    """64-bit hash of every column: tells apart rows that share a file position."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    """64-bit hash of every column: tells apart rows that share a file position.
+
+    The hash skips nulls, so where they stand is hashed too.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return F.xxhash64(nulls, *[F.col(c) for c in df.columns])
 
 
 # --- classification ----------------------------------------------------------
@@ -202,6 +207,20 @@ def numbers_per_cell(calls: DataFrame) -> DataFrame:
     return sorted_value_lists(cells, ["lai", "ci"], "user_number", "numbers")
 
 
+def cell_number_counts(calls: DataFrame) -> DataFrame:
+    """Calls per (lai, ci) and subscriber number: one row per number, however busy the cell."""
+    return (calls.filter(_present("lai") & _present("ci") & F.col("user_number").isNotNull())
+            .groupBy("lai", "ci", F.col("user_number").alias("number")).agg(F.count(F.lit(1)).alias("calls")))
+
+
+def partner_counts(calls: DataFrame) -> DataFrame:
+    """Calls a number made to and got from each partner: one row per pair, however busy the number."""
+    made = calls.select(F.col("user_number").alias("number"), F.col("other_number").alias("partner"), F.lit(1).alias("_out"))
+    got = calls.select(F.col("other_number").alias("number"), F.col("user_number").alias("partner"), F.lit(0).alias("_out"))
+    return (made.unionByName(got).filter(_present("number") & _present("partner")).groupBy("number", "partner")
+            .agg(F.sum("_out").alias("called"), F.sum(1 - F.col("_out")).alias("called_by")))
+
+
 def cogroup_numbers(calls: DataFrame) -> DataFrame:
     """For each number: the numbers it called and the numbers that called it, side by side."""
     out = (calls.filter(_present("user_number"))
@@ -264,7 +283,14 @@ def exclude_event_type_job(spark, folder): return exclude_event_type(_calls(spar
 def drop_blank_rows_job(spark, folder): return drop_blank_rows(_calls(spark, folder))
 def recode_call_values_job(spark, folder): return recode_call_values(_calls(spark, folder))
 def rename_bill_columns_job(spark, folder): return rename_bill_columns(_calls(spark, folder))
-def quarantine_late_calls_job(spark, folder): return quarantine_late_calls(_calls(spark, folder))
+def quarantine_late_calls_job(spark, folder):
+    """Late rows, as stored in the quarantine table; the other rows go to the table to load."""
+    quarantine = scratch_path(spark, "late-calls")
+    calls = _calls(spark, folder)
+    write_quarantine(calls, quarantine, scratch_path(spark, "calls-to-load"))
+    return quarantine_late_calls(spark.read.schema(calls.schema).parquet(quarantine))
+
+
 def call_epoch_seconds_job(spark, folder): return call_epoch_seconds(_calls(spark, folder))
 def format_call_lines_job(spark, folder): return format_call_lines(_calls(spark, folder))
 def salted_keys_job(spark, folder): return salted_keys(_calls(spark, folder))
@@ -273,6 +299,8 @@ def average_call_duration_job(spark, folder): return average_call_duration(_call
 def total_duration_by_number_job(spark, folder): return total_duration_by_number(_calls(spark, folder))
 def calls_by_number_job(spark, folder): return calls_by_number(_calls(spark, folder))
 def numbers_per_cell_job(spark, folder): return numbers_per_cell(_calls(spark, folder))
+def cell_number_counts_job(spark, folder): return cell_number_counts(_calls(spark, folder))
+def partner_counts_job(spark, folder): return partner_counts(_calls(spark, folder))
 def cogroup_numbers_job(spark, folder): return cogroup_numbers(_calls(spark, folder))
 def common_contacts_job(spark, folder): return common_contacts(_calls(spark, folder))
 def dedupe_call_records_job(spark, folder): return dedupe_call_records(_calls(spark, folder))
@@ -421,3 +449,15 @@ SELECT number, normalized,
        {carrier_sql_case('normalized')} AS carrier_code
 FROM m
 """
+
+CELL_NUMBER_COUNTS_SQL = """
+SELECT lai, ci, user_number AS number, count(*) AS calls FROM call_records
+WHERE lai <> '' AND ci <> '' AND user_number IS NOT NULL GROUP BY ALL
+"""
+
+PARTNER_COUNTS_SQL = """
+SELECT number, partner, CAST(sum(o) AS BIGINT) AS called, CAST(sum(1 - o) AS BIGINT) AS called_by
+FROM (SELECT user_number AS number, other_number AS partner, 1 AS o FROM call_records
+      UNION ALL SELECT other_number, user_number, 0 FROM call_records)
+WHERE number <> '' AND partner <> '' GROUP BY ALL
+"""

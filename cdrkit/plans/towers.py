@@ -15,6 +15,8 @@ from cdrkit.functions.ids import stable_id, stable_id_sql
 from cdrkit.functions.parsing import code_or_null
 from cdrkit.operators.calls import cell_and_carrier, without_data_sessions
 from cdrkit.operators.indexing import with_dense_index
+from cdrkit.session import scratch_path
+from cdrkit.sinks.files import stored_table
 from cdrkit.sources.tables import read_table
 
 TOWER_KEYS = ["station_code", "plot_code", "operator"]
@@ -114,13 +116,15 @@ def attach_towers_by_position(rows: DataFrame, towers: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables -------------------------------------------
 
 def station_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
-    return station_frequency(read_table(spark, folder, "call_records"),
-                             read_table(spark, folder, "towers"))
+    """Append the calls per cell to the tower-frequency table and return that table."""
+    rows = station_frequency(read_table(spark, folder, "call_records"), read_table(spark, folder, "towers"))
+    return stored_table(rows, scratch_path(spark, "station-frequency"), "append")
 
 
 def base_stations_job(spark: SparkSession, folder: str) -> DataFrame:
-    return base_stations(read_table(spark, folder, "call_records"),
-                         read_table(spark, folder, "towers"))
+    """Append the towers seen to their table and return that table."""
+    rows = base_stations(read_table(spark, folder, "call_records"), read_table(spark, folder, "towers"))
+    return stored_table(rows, scratch_path(spark, "base-stations"), "append")
 
 
 def towers_any_carrier_job(spark: SparkSession, folder: str) -> DataFrame:

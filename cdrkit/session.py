@@ -63,14 +63,6 @@ def enable_gbk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Cores available to the session (the shuffle partition count where that is unknown)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 

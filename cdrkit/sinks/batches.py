@@ -18,6 +18,10 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def committed_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed batch outputs under ``path``, with their ``batch_id`` column."""
-    return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+def committed_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """All committed batch outputs under ``path``, with their ``batch_id`` column.
+
+    ``columns`` names and types the stored columns, so that a table to which no
+    batch has written a row reads as empty.
+    """
+    return spark.read.schema(f"{columns}, batch_id bigint").parquet(path)

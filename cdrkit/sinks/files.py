@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,8 @@ def write_delimited(df: DataFrame, path: str, separator: str = "\u0001", mode: s
 
 
 def write_lines(df: DataFrame, path: str, separator: str = " ", mode: str = "errorifexists") -> None:
-    """One text line per row, fields joined by ``separator``."""
-    df.select(F.concat_ws(separator, *[F.col(c).cast("string") for c in df.columns]).alias("value")) \
-        .write.mode(mode).text(path)
+    """One text line per row, fields joined by ``separator`` (a null keeps its place as an empty field)."""
+    write_delimited(df, path, separator, mode)
 
 
 def write_workbook_csvs(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -82,11 +83,10 @@ def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append", batch_
     writer.save()
 
 
-def append_parquet(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table (ids derived from keys keep reruns recognisable)."""
-    df.write.mode("append").parquet(path)
-
+def stored_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a Parquet table and return the table as read back.
 
-def write_new(df: DataFrame, path: str) -> None:
-    """Write to a location that must not exist yet (never over a table being read)."""
-    df.write.mode("errorifexists").parquet(path)
+    Later steps then start from the stored rows, and the planner knows their true size.
+    """
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

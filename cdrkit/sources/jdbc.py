@@ -8,8 +8,6 @@ The same predicates drive a JDBC read or a filtered read of any other table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,9 +43,3 @@ def read_jdbc_partitioned(spark: SparkSession, url: str, table: str, column: str
     """One JDBC query per id range, read in parallel."""
     return spark.read.jdbc(url, table, predicates=id_range_predicates(column, lower, upper, n),
                            properties=properties or {})
-
-
-def read_by_ranges(table: DataFrame, column: str, lower: int, upper: int, n: int) -> DataFrame:
-    """The same range split over a table Spark reads itself (each range a pushed-down filter)."""
-    parts = [table.filter(p) for p in id_range_predicates(column, lower, upper, n)]
-    return reduce(DataFrame.unionByName, parts)

@@ -51,6 +51,18 @@ def file_catalog(spark: SparkSession, path: str, recursive: bool = False, keywor
             .withColumn("file_name", F.element_at(F.split("path", "/"), -1)).orderBy("file_name", "path"))
 
 
+def read_feed_folder(spark: SparkSession, path: str, source: str = "") -> DataFrame:
+    """Records of every data file ``<table>_<date>.dat`` under ``path``, undecoded, as conversion jobs take them.
+
+    ``line_no`` rises within a file and tells its records apart; it leaves gaps.
+    """
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_([^_]*)\.dat$", 1)
+    date = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_([^_]*)\.dat$", 2)
+    lines = spark.read.option("pathGlobFilter", "*_*.dat").option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.lit(source).alias("source"), date.alias("feed_date"), name.alias("table_name"),
+                        F.monotonically_increasing_id().alias("line_no"), F.col("value").cast("binary").alias("line"))
+
+
 def read_feed(spark: SparkSession, root: str, date: str, table: str, layouts: DataFrame,
               charset: str = "GBK") -> DataFrame:
     """A dated fixed-width feed file set (``root/date/table_date.dat``) cut by the table's registered layout."""

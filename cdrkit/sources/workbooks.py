@@ -16,6 +16,7 @@ import io
 import re
 import sys
 import zipfile
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -23,16 +24,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrkit.operators.joins import broadcast_if_small
-
 # The decoder runs in Python workers; ship this module's code with it so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_TYPE = "struct<kind:string,text:string,number:double,is_date:boolean>"
 ROW_SCHEMA = (f"file_name string, file_time timestamp, sheet string, sheet_index int, row_idx int, "
-              f"cells array<{CELL_TYPE}>, error string")
-_COLUMNS = ["file_name", "file_time", "sheet", "sheet_index", "row_idx", "cells", "error"]
+              f"cells array<{CELL_TYPE}>, error string, titles array<{CELL_TYPE}>")
+_COLUMNS = ["file_name", "file_time", "sheet", "sheet_index", "row_idx", "cells", "error", "titles"]
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -145,17 +144,20 @@ def _xls_rows(name: str, data: bytes, all_sheets: bool):
             yield (name, sh.name, index, r, cells, None)
 
 
-def _decode_files(all_sheets: bool):
+def _decode_files(all_sheets: bool, most_rows: int | None):
     def decode(batches):
         for batch in batches:
             out = []
             for path, content, mtime in zip(batch["path"], batch["content"], batch["modificationTime"]):
                 name = path.rsplit("/", 1)[-1]
                 try:
-                    rows = (_xls_rows if name.lower().endswith(".xls") else _xlsx_rows)(name, bytes(content), all_sheets)
-                    out.extend((r[0], mtime, *r[1:]) for r in rows)
+                    read = _xls_rows if name.lower().endswith(".xls") else _xlsx_rows
+                    # a file that breaks off half-way gives no rows, only its error
+                    rows = list(islice(read(name, bytes(content), all_sheets), most_rows))
+                    titles = {index: cells for _, _, index, row, cells, _ in rows if row == 0}
+                    out.extend((r[0], mtime, *r[1:], titles.get(r[2])) for r in rows)
                 except Exception as exc:  # a bad file becomes an error row, not a failed job
-                    out.append((name, mtime, None, None, None, [], f"{type(exc).__name__}: {exc}"))
+                    out.append((name, mtime, None, None, None, [], f"{type(exc).__name__}: {exc}", None))
                 if len(out) >= 10_000:
                     yield pd.DataFrame(out, columns=_COLUMNS)
                     out = []
@@ -171,18 +173,23 @@ def workbook_files(spark: SparkSession, path: str, recursive: bool = True) -> Da
     return files.filter(F.lower("path").rlike(r"\.xlsx?\z"))
 
 
-def workbook_rows(spark: SparkSession, path: str, all_sheets: bool = False) -> DataFrame:
-    """Typed cells of every row of the first sheet (or all sheets) of every workbook."""
-    files = workbook_files(spark, path)
-    # one workbook per task: a file is decoded as a unit
-    from cdrkit.session import default_parallelism
-    files = files.repartition(max(1, default_parallelism(spark)), "path")
-    return decode_workbooks(files, all_sheets)
+def workbook_rows(spark: SparkSession, source: str | DataFrame, all_sheets: bool = False,
+                  most_rows: int | None = None) -> DataFrame:
+    """Typed cells of every row of the first sheet (or all sheets) of every workbook.
+
+    ``source`` is a folder, or a DataFrame of file contents as :func:`workbook_files`
+    returns it. Each file is decoded as a unit by the task that reads it.
+    """
+    return decode_workbooks(workbook_files(spark, source) if isinstance(source, str) else source, all_sheets, most_rows)
 
 
-def decode_workbooks(files: DataFrame, all_sheets: bool = False) -> DataFrame:
-    """Decode a DataFrame of (path, modificationTime, content) files; works on streams too."""
-    return files.mapInPandas(_decode_files(all_sheets), ROW_SCHEMA)
+def decode_workbooks(files: DataFrame, all_sheets: bool = False, most_rows: int | None = None) -> DataFrame:
+    """Decode a DataFrame of (path, modificationTime, content) files; works on streams too.
+
+    Each row comes with its sheet's header row in ``titles``. ``most_rows`` stops
+    reading a workbook after so many rows.
+    """
+    return files.mapInPandas(_decode_files(all_sheets, most_rows), ROW_SCHEMA)
 
 
 def serial_to_date(serial: Column) -> Column:
@@ -230,9 +237,8 @@ def header_keys(titles: Column) -> Column:
 
 def rows_with_headers(rows: DataFrame) -> DataFrame:
     """Data rows (row 1 on) of each sheet with a map from its row-0 titles to the rendered values."""
-    rendered = rendered_rows(rows.filter(F.col("error").isNull()))
-    headers = rendered.filter(F.col("row_idx") == 0).select("file_name", "sheet", F.col("values").alias("_titles"))
-    data = rendered.filter(F.col("row_idx") > 0).join(broadcast_if_small(headers), ["file_name", "sheet"])
+    rendered = rendered_rows(rows.filter(F.col("error").isNull() & (F.col("row_idx") > 0)))
+    data = rendered.withColumn("_titles", F.transform("titles", render_cell))
     padded = F.transform(F.col("_titles"), lambda _, i: F.coalesce(F.try_element_at("values", (i + 1).cast("int")), F.lit("")))
     return data.select("file_name", "file_time", "sheet", F.col("row_idx").alias("row_no"),
                        F.map_from_arrays(header_keys(F.col("_titles")), padded).alias("fields"),
@@ -242,34 +248,34 @@ def rows_with_headers(rows: DataFrame) -> DataFrame:
 WORKBOOK_ROW_COLUMNS = ["file_name", "sheet", "row_no", "fields"]
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+def read_workbooks(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """First sheet of every workbook: one row per data row, fields keyed by the header row."""
-    return rows_with_headers(workbook_rows(spark, path, all_sheets=False)).select(*WORKBOOK_ROW_COLUMNS)
+    return rows_with_headers(workbook_rows(spark, source, all_sheets=False)).select(*WORKBOOK_ROW_COLUMNS)
 
 
-def read_workbook_sheets(spark: SparkSession, path: str) -> DataFrame:
+def read_workbook_sheets(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """All sheets, tagged by name; header-only sheets and blank rows are skipped."""
-    rows = rows_with_headers(workbook_rows(spark, path, all_sheets=True))
+    rows = rows_with_headers(workbook_rows(spark, source, all_sheets=True))
     return rows.filter(~is_blank_row(F.col("values"))).select(*WORKBOOK_ROW_COLUMNS)
 
 
-def read_call_workbooks(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_call_workbooks(spark: SparkSession, source: str | DataFrame, columns: list[str] | None = None) -> DataFrame:
     """First-sheet data rows with the 18 call columns (or ``columns``) assigned by position."""
     from cdrkit.schema import CALL_COLUMNS
-    rows = rows_with_headers(workbook_rows(spark, path, all_sheets=False))
+    rows = rows_with_headers(workbook_rows(spark, source, all_sheets=False))
     return call_rows_by_position(rows, columns or CALL_COLUMNS)
 
 
-def workbook_headers(spark: SparkSession, path: str) -> DataFrame:
+def workbook_headers(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Header titles (row 0 of the first sheet) of every workbook, by position."""
-    rows = rendered_rows(workbook_rows(spark, path).filter(F.col("row_idx") == 0))
+    rows = rendered_rows(workbook_rows(spark, source, most_rows=1).filter(F.col("row_idx") == 0))
     return rows.select("file_name", F.posexplode("values").alias("position", "title")) \
         .select("file_name", (F.col("position") + 1).cast("int").alias("position"), "title")
 
 
-def workbook_errors(spark: SparkSession, path: str) -> DataFrame:
+def workbook_errors(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Files that could not be decoded, with the reason."""
-    return workbook_rows(spark, path).filter(F.col("error").isNotNull()).select("file_name", "error")
+    return workbook_rows(spark, source).filter(F.col("error").isNotNull()).select("file_name", "error")
 
 
 def call_rows_by_position(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -280,12 +286,12 @@ def call_rows_by_position(rows: DataFrame, columns: list[str]) -> DataFrame:
                          for i, c in enumerate(columns)])
 
 
-def workbook_call_records(spark: SparkSession, path: str, all_sheets: bool = True) -> DataFrame:
+def workbook_call_records(spark: SparkSession, source: str | DataFrame, all_sheets: bool = True) -> DataFrame:
     """Call-record rows (source_file, sheet, row_no, file_time, 18 call columns) from a workbook folder.
 
     Columns are assigned by position; ``file_time`` is the file's modification
     time. This is the shape the ingest jobs take.
     """
     from cdrkit.schema import CALL_COLUMNS
-    rows = rows_with_headers(workbook_rows(spark, path, all_sheets=all_sheets))
+    rows = rows_with_headers(workbook_rows(spark, source, all_sheets=all_sheets))
     return call_rows_by_position(rows, CALL_COLUMNS)

@@ -23,6 +23,8 @@ from cdrkit.operators.cells import CELL_KEY, merge_puts, upsert_cells
 from cdrkit.schema import CELL_COLUMNS
 from cdrkit.sinks.batches import committed_batches, write_batch
 
+PUT_COLUMNS = "row_key string, family string, qualifier string, value string, version bigint"
+
 
 def start_cell_upserts(spark: SparkSession, updates_dir: str, schema: StructType, puts_path: str,
                        checkpoint: str, available_now: bool = True,
@@ -47,16 +49,16 @@ def start_cell_upserts(spark: SparkSession, updates_dir: str, schema: StructType
 def current_table(spark: SparkSession, base: DataFrame, puts_path: str, after_batch: int = -1) -> DataFrame:
     """``base`` (the stored table or a snapshot from :func:`compact`) with every committed put
     of batches after ``after_batch`` applied."""
-    puts = committed_batches(spark, puts_path).filter(F.col("batch_id") > after_batch).select(*CELL_COLUMNS)
+    puts = committed_batches(spark, puts_path, PUT_COLUMNS).filter(F.col("batch_id") > after_batch).select(*CELL_COLUMNS)
     return upsert_cells(base, puts)
 
 
 def compact(spark: SparkSession, base: DataFrame, puts_path: str, target: str,
             after_batch: int = -1) -> tuple[DataFrame, int]:
     """Write the merged table to ``target`` (a new location); returns it and the last batch it holds."""
-    last = committed_batches(spark, puts_path).agg(F.max("batch_id")).first()[0]
+    last = committed_batches(spark, puts_path, PUT_COLUMNS).agg(F.max("batch_id")).first()[0]
     last = after_batch if last is None else last
-    puts = (committed_batches(spark, puts_path)
+    puts = (committed_batches(spark, puts_path, PUT_COLUMNS)
             .filter((F.col("batch_id") > after_batch) & (F.col("batch_id") <= last)).select(*CELL_COLUMNS))
     # the snapshot keeps each cell's put flag, so later same-version puts compare as in one merge
     merge_puts(base, puts).write.mode("errorifexists").parquet(target)

@@ -17,6 +17,8 @@ from cdrkit.plans.feeds import FEED_KEY, convert_feed
 from cdrkit.session import enable_gbk
 from cdrkit.sinks.batches import committed_batches, write_batch
 
+KEY_COLUMNS = "source string, feed_date string, table_name string, line_no bigint"
+
 
 def start_feed_conversion(spark: SparkSession, landing: str, schema: StructType, layouts: DataFrame,
                           target: str, checkpoint: str, available_now: bool = True,
@@ -38,8 +40,8 @@ def start_feed_conversion(spark: SparkSession, landing: str, schema: StructType,
 
 
 def converted_records(spark: SparkSession, target: str) -> DataFrame:
-    return committed_batches(spark, f"{target}/converted").select(*FEED_KEY, "text")
+    return committed_batches(spark, f"{target}/converted", f"{KEY_COLUMNS}, text string").select(*FEED_KEY, "text")
 
 
 def rejected_records(spark: SparkSession, target: str) -> DataFrame:
-    return committed_batches(spark, f"{target}/rejects").select(*FEED_KEY, "reason")
+    return committed_batches(spark, f"{target}/rejects", f"{KEY_COLUMNS}, reason string").select(*FEED_KEY, "reason")

@@ -23,6 +23,8 @@ from cdrkit.sinks.batches import committed_batches, write_batch
 GROUP = ["ticket_id", *TOWER_KEYS]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+COUNT_COLUMNS = "ticket_id string, station_code bigint, plot_code bigint, operator int, call_num bigint"
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming aggregation state in RocksDB (off-heap, spills to local disk) unless the
@@ -56,7 +58,7 @@ def start_station_frequency_stream(spark: SparkSession, inbox: str, schema: Stru
 
 def station_frequency_view(spark: SparkSession, counts_path: str, towers: DataFrame) -> DataFrame:
     """Latest count of every group, with the matching towers (left join)."""
-    updates = committed_batches(spark, counts_path)
+    updates = committed_batches(spark, counts_path, COUNT_COLUMNS)
     latest = F.max_by(F.col("call_num"), F.col("batch_id")).alias("call_num")
     counts = updates.groupBy(*GROUP).agg(latest)
     joined = counts.join(tower_side(towers), TOWER_KEYS, "left")

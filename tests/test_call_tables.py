@@ -47,3 +47,10 @@ def test_dirty_values(spark):
     assert str(r.call_date) == "2024-01-02 08:05:09" and r.call_time == 12
     assert r.user_affiliation == 0 and r.imei == 564 and r.other_number == 0
     assert sorted(x.row_key for x in rejects.collect()) == ["k2", "k3", "k5"]
+
+
+def test_record_without_call_fields_is_rejected(spark):
+    # a made-up record that holds a remark and nothing else
+    cells = spark.createDataFrame([("k", "cf", "remark", "x", 1)], "row_key string, family string, qualifier string, value string, version long")
+    rows, rejects = T.call_translation(cells)
+    assert rows.count() == 0 and [r.reason for r in rejects.collect()] == ["bad_time"]

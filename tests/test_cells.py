@@ -105,7 +105,7 @@ def test_get_and_delete(spark, sf001):
 
 
 def test_range_partitioned_write(spark, sf001):
-    df = S.assign_key_ranges_written(spark, sf001)
+    df = S.assign_key_ranges_job(spark, sf001)
     assert df.count() == read_table(spark, sf001, "call_cells").select("row_key").distinct().count()
 
 
@@ -141,3 +141,23 @@ def test_compaction_keeps_put_ties(spark, tmp_path):
     U.start_cell_upserts(spark, landing + "/*", stored.schema, puts, ckpt).awaitTermination()
     got = [tuple(r) for r in U.current_table(spark, snapshot, puts, after_batch=last).collect()]
     assert got == [("r1", "cf", "q", "z", 2)]
+
+
+def test_range_writer_spreads_one_busy_range(spark, tmp_path):
+    # every made-up key starts with 1, so all cells fall into one range
+    cells = spark.range(1000).selectExpr("concat('1', id) AS row_key", "'cf' AS family", "'ci' AS qualifier", "'v' AS value", "1L AS version")
+    S.write_cells_by_range(cells, str(tmp_path / "cells"), partitions=4)
+    stored = spark.read.parquet(str(tmp_path / "cells"))
+    assert stored.count() == 1000 and stored.select("_metadata.file_path").distinct().count() == 4
+
+
+def test_filters_with_missing_and_null_values(spark):
+    # made-up cells: a passes, b fails by its latest version, c lacks the column, d holds a null in it
+    rows = [("a", "x", "2", 1), ("b", "x", "2", 1), ("b", "x", "0", 2), ("c", "y", "2", 1), ("d", "x", None, 1)]
+    cells = spark.createDataFrame(rows, "row_key string, qualifier string, value string, version long").selectExpr(
+        "row_key", "'cf' AS family", "qualifier", "value", "version")
+    keys = lambda df: sorted({r.row_key for r in df.collect()})
+    assert keys(C.filter_by_column(cells, "cf:x", ">", "1")) == ["a", "c"]
+    assert keys(C.filter_by_column(cells, "cf:x", ">", "1", drop_missing=True)) == ["a"]
+    assert keys(C.page_rows(cells, 1, [("cf:x", "=", "2")])) == ["a"]
+    assert keys(C.page_rows(cells, 9, [("cf:x", "=", "2")], drop_missing=False)) == ["a", "c"]

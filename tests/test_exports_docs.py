@@ -101,3 +101,18 @@ def test_delimited_writer(spark, tmp_path):
         write_delimited(df, out)
     write_delimited(df.limit(1), out, mode="overwrite")
     assert spark.read.text(out).count() == 1
+
+
+def test_text_after_an_object_is_not_json(spark):
+    # made-up records; only the first two are one whole object
+    texts = ['{"a":1}', ' {"b":{"c":[1]}} ', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}}',
+             '{"a":1}] }', "[1]", "", None]
+    events = spark.createDataFrame(list(enumerate(texts)), "event_id long, props string")
+    got = {r.event_id: r.corrupt for r in EV.event_props_json(events).collect()}
+    assert [i for i in range(len(texts)) if not got[i]] == [0, 1]
+
+
+def test_line_writer_keeps_the_place_of_nulls(spark, tmp_path):
+    from cdrkit.sinks.files import write_lines
+    write_lines(spark.createDataFrame([("a", None, "c")], "x string, y string, z string"), str(tmp_path / "out"), ",")
+    assert spark.read.text(str(tmp_path / "out")).first().value == "a,,c"

@@ -73,9 +73,13 @@ def test_conversion_plan_has_no_shuffle(spark, sf001):
     assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
 
 
-def test_written_text(spark, sf0001):
-    df = FD.convert_feed_written(spark, sf0001)
-    assert df.count() == FD.convert_feed_job(spark, sf0001).count()
+def test_written_text(spark, sf0001, tmp_path):
+    from cdrkit.sources.tables import read_table
+    converted, rejects = FD.convert_feed(spark, read_table(spark, sf0001, "feed_lines"), read_table(spark, sf0001, "feed_layouts"))
+    for _ in range(2):  # a rerun replaces what it wrote before
+        FD.write_converted(converted, rejects, str(tmp_path / "feed"))
+    assert spark.read.text(str(tmp_path / "feed/text")).count() == converted.count()
+    assert spark.read.parquet(str(tmp_path / "feed/rejects")).count() == rejects.count()
 
 
 def test_strict_checks_raise(spark, sf001):

@@ -10,34 +10,14 @@ def test_ingest_matches_sql(spark, data_root, scale):
     assert_same(G.ingest_call_files_job(spark, folder), duck(folder), G.INGEST_CALL_FILES_SQL)
 
 
-def test_written_partitioned_by_target(spark, sf0001):
-    written = G.ingest_call_files_written(spark, sf0001)
-    direct = G.ingest_call_files_job(spark, sf0001)
-    cols = ["target", "row_key", "family", "qualifier", "value", "version"]
-    assert written.select(*cols).exceptAll(direct.select(*cols)).count() == 0
-    assert direct.select(*cols).exceptAll(written.select(*cols)).count() == 0
-
-
-def test_wide_and_ranked_paths_agree(spark, data_root):
-    from cdrkit.sources.tables import read_table
-    keyed = G.keyed_rows(read_table(spark, f"{data_root}/odd", "call_records"))
-    ranked = G.resolve_cells(keyed)
-    wide = G.resolve_cells(keyed, max_broadcast_files=0)
-    assert ranked.exceptAll(wide).count() == 0 and wide.exceptAll(ranked).count() == 0
-    keyed = G.keyed_rows(read_table(spark, f"{data_root}/sf0.1", "call_records"))
-    ranked = G.resolve_cells(keyed)
-    wide = G.resolve_cells(keyed, max_broadcast_files=0)
-    assert ranked.exceptAll(wide).count() == 0 and wide.exceptAll(ranked).count() == 0
-
-
-def test_ranked_path_keeps_rows_without_file_time(spark, sf0001):
-    from pyspark.sql import functions as F
-
-    from cdrkit.sources.tables import read_table
-    # one copy of a real row with its arrival time removed (made up for the test)
-    calls = read_table(spark, sf0001, "call_records")
-    odd = calls.limit(1).withColumn("file_time", F.lit(None).cast("timestamp_ntz"))
-    keyed = G.keyed_rows(calls.unionByName(odd))
-    ranked = G.resolve_cells(keyed)
-    wide = G.resolve_cells(keyed, max_broadcast_files=0)
-    assert ranked.exceptAll(wide).count() == 0 and wide.exceptAll(ranked).count() == 0
+def test_later_file_wins_and_missing_time_loses(spark):
+    # made-up rows: one call written by three files, one of them without an arrival time
+    from cdrkit.schema import CALL_COLUMNS
+    rows = [("号码1_b.xlsx", "2024-01-02 00:00:00", 1, "late"), ("号码1_c.xlsx", "2024-01-01 00:00:00", 9, "early"),
+            ("号码1_d.xlsx", None, 9, "undated")]
+    calls = spark.createDataFrame(rows, "source_file string, t string, row_no int, ci string").selectExpr(
+        "source_file", "CAST(t AS timestamp_ntz) AS file_time", "row_no", "ci",
+        *[f"CAST(NULL AS string) AS {c}" for c in CALL_COLUMNS if c != "ci"])
+    cells = G.ingest_call_files(calls).collect()
+    assert [(c.target, c.row_key, c.qualifier, c.value, c.version) for c in cells] == [
+        ("1", "null_null_null", "ci", "late", 1704153600000)]

@@ -21,6 +21,8 @@ CASES = [
     (R.calls_by_number_job, R.CALLS_BY_NUMBER_SQL),
     (R.numbers_per_cell_job, R.NUMBERS_PER_CELL_SQL),
     (R.cogroup_numbers_job, R.COGROUP_NUMBERS_SQL),
+    (R.cell_number_counts_job, R.CELL_NUMBER_COUNTS_SQL),
+    (R.partner_counts_job, R.PARTNER_COUNTS_SQL),
     (R.common_contacts_job, R.COMMON_CONTACTS_SQL),
     (R.dedupe_call_records_job, R.DEDUPE_CALL_RECORDS_SQL),
     (R.natural_key_collisions_job, R.NATURAL_KEY_COLLISIONS_SQL),
@@ -93,3 +95,8 @@ def test_quarantine_writes_both_sides(spark, sf0001, tmp_path):
     late = spark.read.parquet(str(tmp_path / "late")).count()
     load = spark.read.parquet(str(tmp_path / "load")).count()
     assert late + load == calls.count() and late == R.quarantine_late_calls(calls).count()
+
+
+def test_fingerprint_tells_where_a_null_stands(spark):
+    rows = spark.createDataFrame([("7", None), (None, "7")], "lai string, ci string")
+    assert rows.select(R.row_fingerprint(rows)).distinct().count() == 2

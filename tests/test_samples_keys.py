@@ -69,3 +69,9 @@ def test_exact_sample_share_of_busiest_subscriber(spark, sf001):
     positions = calls.select(*SM.POSITION, "user_number").dropDuplicates(SM.POSITION)
     hits = drawn.join(positions, SM.POSITION).filter(F.col("user_number") == busiest["user_number"]).count()
     assert abs(hits / 1000 - p) <= 5 * math.sqrt(p * (1 - p) / 1000)
+
+
+def test_exact_sample_ignores_file_splits(spark, sf001):
+    calls = read_table(spark, sf001, "call_records")
+    one, other = SM.sample_calls_exact(calls, seed=5), SM.sample_calls_exact(calls.repartition(7), seed=5)
+    assert one.exceptAll(other).count() == 0 and one.count() == other.count() == 1000

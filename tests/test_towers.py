@@ -41,7 +41,7 @@ def test_inner_join_drops_unmatched(spark, sf001):
 
 
 def test_plan_has_no_python(spark, sf001):
-    plan = T.station_frequency_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = T.station_frequency(read_table(spark, sf001, "call_records"), read_table(spark, sf001, "towers"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

@@ -102,3 +102,10 @@ def test_workbook_inbox_loads_each_file_once(spark, tmp_path):
     assert sorted(os.listdir(inbox)) == ["号码13800000001_1.xlsx", "号码13800000001_2.xlsx"]
     batch = ingest_call_files(W.workbook_call_records(spark, str(inbox)))
     assert {(r.row_key, r.qualifier): r.value for r in batch.collect()} == cells
+
+
+def test_truncated_sheet_gives_only_an_error(spark, tmp_path):
+    # a made-up workbook whose sheet breaks off after its second row
+    _write_book(tmp_path / "cut.xlsx", '<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>2</v></c></row><row', ["x"])
+    rows = W.workbook_rows(spark, str(tmp_path)).collect()
+    assert len(rows) == 1 and rows[0].error
