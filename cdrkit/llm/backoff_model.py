@@ -30,6 +30,7 @@ DISCOUNT = 0.75
 START = 0
 END = 1
 SPACE = r"[\x20\x09-\x0D]+"
+BREAKS = str.maketrans("\t\n\v\f\r", " " * 5)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -90,8 +91,15 @@ class Automaton:
         return float(np.where(self.arcs[found] == keys, self.arc_scores[found], failed).sum()), float(at_root.sum())
 
 
+def split_words(text: str) -> list[str]:
+    """Words between space, tab, line and page breaks; other Unicode spaces belong to words."""
+    if text.isascii() and not any(map(text.__contains__, "\x1c\x1d\x1e\x1f")):
+        return text.split()
+    return [w for w in text.translate(BREAKS).split(" ") if w]
+
+
 def to_ids(text: str, ids: dict[str, int]) -> tuple[np.ndarray, list[str]]:
-    words = [w for w in text.replace("\n", " ").replace("\t", " ").replace("\r", " ").replace("\v", " ").replace("\f", " ").split(" ") if w]
+    words = split_words(text)
     return np.array([*map(ids.get, words, [-1] * len(words)), END], np.int64), words
 
 

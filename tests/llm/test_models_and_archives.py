@@ -125,3 +125,12 @@ def test_marginals_match_enumeration():
             for k, y in enumerate(labels):
                 weight[y, k] += math.exp(score)
         assert good[lines] == pytest.approx(weight[1] / weight.sum(axis=0))
+
+
+def test_words_end_at_ascii_breaks_only():
+    import re
+
+    from cdrkit.llm.backoff_model import SPACE, split_words
+    # made-up texts with spaces that do and do not end a word
+    for text in ["", " a\tb\n\nc\x0bd\x0ce\rf ", "a\x1cb c", "a\u00a0b c\u2003d\te", "é a"]:
+        assert split_words(text) == [w for w in re.split(SPACE, text) if w]
