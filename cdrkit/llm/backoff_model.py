@@ -57,22 +57,41 @@ def least_count(counts: DataFrame, most: int) -> int:
 
 
 class Automaton:
-    """States, arcs and failure costs as sorted arrays; word ids from 2 up, start 0 and end 1."""
+    """States, arcs and failure costs as arrays, arcs dealt into hash buckets; word ids from 2 up, start 0 and end 1."""
 
     def __init__(self, words: list[str], counts: np.ndarray, arcs: np.ndarray, arc_counts: np.ndarray,
                  texts: int, total: int, distinct: int):
         self.words = words
         seen = np.r_[texts, texts, counts].astype(float)
         self.root = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
-        order = np.argsort(arcs)
-        self.arcs = arcs[order]
-        source, target = self.arcs >> 32, self.arcs & 0xFFFFFFFF
+        self.bits = max(len(arcs), 1).bit_length() + 1
+        order = np.argsort(self.bucket(arcs))
+        arcs = arcs[order]
+        self.starts = np.searchsorted(self.bucket(arcs), np.arange((1 << self.bits) + 1)).astype(np.int32)
+        self.arcs = np.r_[arcs, -2]  # the last entry stands for no arc
+        source, target = arcs >> 32, arcs & 0xFFFFFFFF
         share = (arc_counts[order] - DISCOUNT) / seen[source]
-        self.arc_scores = np.log10(share)
+        self.arc_scores = np.r_[np.log10(share), 0.0]
         left = 1 - np.bincount(source, share, len(seen))
         unseen = 1 - np.bincount(source, 10 ** self.root[target], len(seen))
         self.failure = np.log10(np.maximum(left, 1e-9) / np.maximum(unseen, 1e-9))
 
+    def bucket(self, keys: np.ndarray) -> np.ndarray:
+        """Hash bucket of each arc: the upper bits of its product with a large odd number."""
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(position, whether it is there) of each arc; nearly all are settled by the first entry of their bucket."""
+        bucket = self.bucket(keys)
+        at, end = self.starts[bucket], self.starts[bucket + 1]
+        found = self.arcs[at] == keys
+        left = np.flatnonzero(~found & (at + 1 < end))
+        while len(left):
+            at[left] += 1
+            found[left] = self.arcs[at[left]] == keys[left]
+            left = left[~found[left] & (at[left] + 1 < end[left])]
+        return at, found
+
     def walk(self, ids: np.ndarray) -> tuple[float, float]:
         """(score, root score) of a text given as word ids ending in END; -1 stands for a word without a state.
 
@@ -84,11 +103,9 @@ class Automaton:
         known = ids >= 0
         at_root = np.where(known, self.root[ids], 0.0)
         failed = np.where(state >= 0, self.failure[state], 0.0) + at_root
-        if not len(self.arcs):
-            return float(failed.sum()), float(at_root.sum())
         keys = np.where(known & (state >= 0), (state << 32) | ids, -1)
-        found = np.minimum(np.searchsorted(self.arcs, keys), len(self.arcs) - 1)
-        return float(np.where(self.arcs[found] == keys, self.arc_scores[found], failed).sum()), float(at_root.sum())
+        at, found = self.find(keys)
+        return float(np.where(found, self.arc_scores[at], failed).sum()), float(at_root.sum())
 
 
 def split_words(text: str) -> list[str]:
