@@ -1,9 +1,13 @@
 """A smoothed n-gram language model as a weighted automaton with failure arcs.
 
-Its states are the start of a text and single words. An arc leads from a word to a
-word that often follows it and carries the log probability of that pair. Where a
+Its states are the start of a text and all words seen. An arc leads from a word to
+each word that has followed it and carries the log probability of that pair. Where a
 state has no arc for the next word, its failure arc leads to the root, at a cost,
-and the root reads any word by its frequency. Scoring walks through a text once.
+and the root reads any word by its frequency.
+
+States and arcs are rows of one stored table, so the model grows with its corpus.
+Words and pairs are known by 64-bit hashes. Scoring adds up the weights that a text
+meets: the most frequent ones are held in memory, all others are joined.
 """
 
 from __future__ import annotations
@@ -11,9 +15,10 @@ from __future__ import annotations
 import string
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +28,14 @@ from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: The automaton is sent to every executor, so it has at most so many words and arcs. Words beyond
-#: the bound are looked up in the full count table with a join and lose nothing but their arcs.
-MAX_WORDS, MAX_ARCS = 300_000, 1_000_000
+#: So many weights at most are held in memory to save joining them; scores do not depend on it.
+HELD = 1_000_000
 DISCOUNT = 0.75
-START = 0
-END = 1
+#: Codes of the places before the first and after the last word of a text.
+START, END = 0x3C79AC492BA7B653, 0x1C69B3F74AC4AE35
 SPACE = r"[\x20\x09-\x0D]+"
-BREAKS = str.maketrans("\t\n\v\f\r", " " * 5)
+#: Word pairs are counted in memory for about so many words at a time.
+COUNTED_AT_ONCE = 2_000_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -40,6 +45,24 @@ def lower_ascii(text: Column) -> Column:
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
+def word_codes(text: Column) -> Column:
+    """Hashes of the words between space, tab, line and page breaks, from START to END."""
+    words = F.array_remove(F.split(text, SPACE), "")
+    mark = lambda code: F.array(F.lit(code).cast("long"))
+    return F.concat(mark(START), F.transform(words, lambda word: F.xxhash64(word)), mark(END))
+
+
+def pair_codes(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each pair of a state and the word read next, see :func:`pair_code`."""
+    bits = states.view(np.uint64)
+    return ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64) ^ words
+
+
+def pair_code() -> Column:
+    """The same hash for the columns ``state`` and ``word``: the state's hash turned by one bit, and the word's."""
+    return F.shiftleft("state", 1).bitwiseOR(F.shiftrightunsigned("state", 63)).bitwiseXOR(F.col("word"))
+
+
 def least_count(counts: DataFrame, most: int) -> int:
     """The smallest count c such that at most ``most`` rows have a count of c or more.
 
@@ -56,162 +79,124 @@ def least_count(counts: DataFrame, most: int) -> int:
     return least
 
 
-class Automaton:
-    """States, arcs and failure costs as arrays, arcs dealt into hash buckets; word ids from 2 up, start 0 and end 1."""
-
-    def __init__(self, words: list[str], counts: np.ndarray, arcs: np.ndarray, arc_counts: np.ndarray,
-                 texts: int, total: int, distinct: int):
-        self.words = words
-        seen = np.r_[texts, texts, counts].astype(float)
-        self.root = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
-        self.bits = max(len(arcs), 1).bit_length() + 1
-        order = np.argsort(self.bucket(arcs))
-        arcs = arcs[order]
-        self.starts = np.searchsorted(self.bucket(arcs), np.arange((1 << self.bits) + 1)).astype(np.int32)
-        self.arcs = np.r_[arcs, -2]  # the last entry stands for no arc
-        source, target = arcs >> 32, arcs & 0xFFFFFFFF
-        share = (arc_counts[order] - DISCOUNT) / seen[source]
-        self.arc_scores = np.r_[np.log10(share), 0.0]
-        left = 1 - np.bincount(source, share, len(seen))
-        unseen = 1 - np.bincount(source, 10 ** self.root[target], len(seen))
-        self.failure = np.log10(np.maximum(left, 1e-9) / np.maximum(unseen, 1e-9))
-
-    def bucket(self, keys: np.ndarray) -> np.ndarray:
-        """Hash bucket of each arc: the upper bits of its product with a large odd number."""
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(position, whether it is there) of each arc; nearly all are settled by the first entry of their bucket."""
-        bucket = self.bucket(keys)
-        at, end = self.starts[bucket], self.starts[bucket + 1]
-        found = self.arcs[at] == keys
-        left = np.flatnonzero(~found & (at + 1 < end))
-        while len(left):
-            at[left] += 1
-            found[left] = self.arcs[at[left]] == keys[left]
-            left = left[~found[left] & (at[left] + 1 < end[left])]
-        return at, found
-
-    def walk(self, ids: np.ndarray) -> tuple[float, float]:
-        """(score, root score) of a text given as word ids ending in END; -1 stands for a word without a state.
-
-        Reading a word leads to that word's state, or to the root if it has none, so
-        all steps of the walk can be looked up together. The root's own score of
-        words without a state is left out of both sums.
-        """
-        state = np.r_[START, ids[:-1]]
-        known = ids >= 0
-        at_root = np.where(known, self.root[ids], 0.0)
-        failed = np.where(state >= 0, self.failure[state], 0.0) + at_root
-        keys = np.where(known & (state >= 0), (state << 32) | ids, -1)
-        at, found = self.find(keys)
-        return float(np.where(found, self.arc_scores[at], failed).sum()), float(at_root.sum())
-
-
-def split_words(text: str) -> list[str]:
-    """Words between space, tab, line and page breaks; other Unicode spaces belong to words."""
-    if text.isascii() and not any(map(text.__contains__, "\x1c\x1d\x1e\x1f")):
-        return text.split()
-    return [w for w in text.translate(BREAKS).split(" ") if w]
-
-
-def to_ids(text: str, ids: dict[str, int]) -> tuple[np.ndarray, list[str]]:
-    words = split_words(text)
-    return np.array([*map(ids.get, words, [-1] * len(words)), END], np.int64), words
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over ``texts`` (one column ``text``, lower-cased)."""
-    words = texts.select(F.explode_outer(F.split("text", SPACE)).alias("word")).filter("word != ''")
-    return stored(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-
-
-def count_pairs(texts: DataFrame, words: list[str]) -> DataFrame:
-    """(pair, n): how often a word with a state, or the start, comes right before another or the end."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = {word: i for i, word in enumerate(shared.value, 2)}
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for text in batch["text"]:
-                read, _ = to_ids(text, ids)
-                state = np.r_[START, read[:-1]]
-                held.append(((state << 32) | read)[(state >= 0) & (read >= 0)])
-                if len(held) >= 5000:
-                    yield pairs(held)
-                    held = []
-        if held:
-            yield pairs(held)
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(state, word, n): how often each word, or the end, comes right after another, or the start."""
 
-    def pairs(held: list[np.ndarray]) -> pd.DataFrame:
-        pair, n = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"pair": pair, "n": n})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch.column(0).flatten().to_numpy(zero_copy_only=False))
+            size += len(held[-1])
+            if size >= COUNTED_AT_ONCE:
+                yield pairs(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield pairs(np.concatenate(held))
+
+    def pairs(codes: np.ndarray) -> pa.RecordBatch:
+        inside = codes[1:] != START
+        states, words = codes[:-1][inside], codes[1:][inside]
+        _, first, n = np.unique(pair_codes(states, words), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (states[first], words[first], n)],
+                                          names=["state", "word", "n"])
+
+    counted = texts.select(word_codes(F.col("text")).alias("codes")).mapInArrow(count, "state long, word long, n long")
+    return stored(counted.groupBy("state", "word").agg(F.sum("n").alias("n")), "pair-counts")
+
+
+class Automaton(NamedTuple):
+    """``weights`` has (code, n, known, base, score) for every word and every pair.
+
+    The scores of a text are sums over its words and pairs. A word has its root score
+    and, in ``score``, its failure cost besides; a pair's ``score`` replaces both where
+    the pair is known. ``unseen`` is the root score of a word that has no row.
+    """
 
-    counted = texts.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return stored(counted.filter("n > 1"), "pair-counts")
+    weights: DataFrame
+    unseen: float
+    total: int
+    least_held: int
 
 
-def train_automaton(texts: DataFrame, max_words: int = MAX_WORDS, max_arcs: int = MAX_ARCS) -> tuple[Automaton, DataFrame, dict]:
-    """Learn from all of ``texts``: the automaton, the full count table and its totals.
+def train_automaton(texts: DataFrame, held: int = HELD) -> Automaton:
+    """Learn all words and all word pairs of ``texts`` (one column ``text``, lower-cased).
 
-    The most frequent words get states and the most frequent pairs get arcs, up to
-    the two bounds. Every word of the corpus stays in the count table.
+    About ``held`` of the most frequent weights are later kept in memory.
     """
-    counts = count_words(texts)
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    size = texts.count()
-    totals = {"texts": size, "total": sums["n"] + size, "distinct": sums["v"] + (size > 0)}
-    least = least_count(counts, max_words)
-    frequent = counts.filter(F.col("n") >= least).toArrow()
-    words = frequent["word"].to_pylist()
-    pairs = count_pairs(texts, words)
-    arcs = pairs.filter(F.col("n") >= least_count(pairs, max_arcs)).toArrow()
-    model = Automaton(words, frequent["n"].to_numpy(), arcs["pair"].to_numpy(), arcs["n"].to_numpy(), **totals)
-    return model, counts.filter(F.col("n") < least), totals
-
-
-def score_documents(docs: DataFrame, model: Automaton, rare: DataFrame, totals: dict) -> DataFrame:
+    pairs = count_pairs(texts)
+    counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+    mass = sums["total"] + 0.5 * (sums["distinct"] + 1)
+    chance = (F.col("seen") + 0.5) / F.lit(mass)
+    read = stored(pairs.join(counts.withColumnRenamed("n", "seen"), "word")
+                  .select(pair_code().alias("code"), "state", "n", chance.alias("chance")), "pair-chances")
+    states = read.groupBy("state").agg(F.sum("n").alias("left_n"), F.count("*").alias("arcs"), F.sum("chance").alias("met"))
+    # what the arcs leave over goes to the words without an arc, by their frequency
+    failure = F.log10(DISCOUNT * F.col("arcs") / F.col("left_n") / F.greatest(1 - F.col("met"), F.lit(0.5 / mass)))
+    states = stored(states.select("state", "left_n", failure.alias("failure")), "states")
+    share = F.log10((F.col("n") - DISCOUNT) / F.col("left_n"))
+    arcs = read.join(states, "state").select(
+        "code", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"),
+        (share - F.col("failure") - F.log10("chance")).alias("score"))
+    root = F.coalesce(F.log10((F.col("n") + 0.5) / F.lit(mass)), F.lit(0.0))
+    words = counts.join(states.withColumnRenamed("state", "word"), "word", "full").select(
+        F.col("word").alias("code"), F.coalesce("n", "left_n").alias("n"), F.col("n").isNotNull().cast("int").alias("known"),
+        root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("score"))
+    weights = stored(arcs.unionByName(words), "weights")
+    return Automaton(weights, float(np.log10(0.5 / mass)), sums["total"], least_count(weights, held))
+
+
+def score_documents(docs: DataFrame, model: Automaton) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every whole text, null texts being empty.
 
     ``base_score`` is the log10 probability by word frequency alone, ``score`` that of
-    the automaton. Words without a state are looked up in ``rare``; rows that share a
-    ``doc_id`` are scored one by one.
+    the automaton. Rows that share a ``doc_id`` are scored one by one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = ["code", "known", "base", "score"]
+    frequent = model.weights.filter(F.col("n") >= model.least_held).select(names).toArrow().sort_by("code")
+    shared = docs.sparkSession.sparkContext.broadcast([frequent[name].to_numpy() for name in names])
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = shared.value
-        ids = {word: i for i, word in enumerate(automaton.words, 2)}
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, *values = shared.value
         for batch in batches:
-            out = []
-            for row, text in zip(batch["row"], batch["text"]):
-                read, words = to_ids(text, ids)
-                score, root = automaton.walk(read)
-                out.append((len(read), int((read >= 0).sum()), root, score, [words[i] for i in np.flatnonzero(read < 0)]))
-            scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score", "others"])
-            yield pd.concat([batch[["row", "doc_id"]].reset_index(drop=True), scored], axis=1)
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", lower_ascii(F.col("text")).alias("text"))
-    walked = stored(rows.mapInPandas(walk, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, "
-                                           "score double, others array<string>"), "walked")
-    logs = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(totals["total"] + 0.5 * (totals["distinct"] + 1)))
-    others = (walked.select("row", F.explode("others").alias("word")).join(rare, "word", "left")
-              .groupBy("row").agg(F.sum(logs).alias("_score"), F.count("n").alias("_known")))
-    extra = F.coalesce("_score", F.lit(0.0))
-    # without any training text no token is known
-    known = F.when(F.lit(totals["texts"] > 0), F.col("n_known") + F.coalesce("_known", F.lit(0))).otherwise(F.lit(0))
-    return walked.drop("others").join(others, "row", "left").select(
-        "doc_id", "n_tokens", known.cast("long").alias("n_known"), (F.col("base_score") + extra).alias("base_score"),
-        (F.col("score") + extra).alias("score"))
+            lists = batch.column("codes")
+            codes = lists.flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            inside = codes[1:] != START
+            # a text meets the weights of its words, its start included, and of its pairs
+            wanted = np.concatenate([codes, pair_codes(codes[:-1][inside], codes[1:][inside])])
+            row = np.concatenate([row, row[1:][inside]])
+            distinct, back = np.unique(wanted, return_inverse=True)
+            at = np.minimum(np.searchsorted(held, distinct), max(len(held) - 1, 0))
+            found = held[at] == distinct if len(held) else np.zeros(len(distinct), bool)
+            here = found[back]
+            sums = [np.bincount(row[here], value[at[back[here]]], len(lists)) for value in values]
+            others = np.flatnonzero(~here)
+            others = others[np.argsort(row[others], kind="stable")]
+            ends = np.r_[0, np.cumsum(np.bincount(row[others], minlength=len(lists)))].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), pa.array(np.bincount(row[:len(codes)], minlength=len(lists)) - 1),
+                 *[pa.array(x.astype(kind)) for x, kind in zip(sums, (np.int64, float, float))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(wanted[others]))], names=columns)
+
+    schema = (f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, base double, "
+              "score double, others array<long>")
+    columns = [column.split()[0] for column in schema.split(", ")]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_codes(lower_ascii(F.col("text"))).alias("codes"))
+    walked = stored(rows.mapInArrow(walk, schema), "walked")
+    others = (walked.select("row", F.explode("others").alias("code")).join(model.weights, "code").groupBy("row")
+              .agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score")))
+    joined = walked.drop("others").join(others, "row", "left")
+    both = lambda name: F.col(name) + F.coalesce(f"_{name}", F.lit(0))
+    unseen = (F.col("n_tokens") - both("known")) * F.lit(model.unseen)
+    return joined.select("doc_id", "n_tokens", both("known").alias("n_known"), (both("base") + unseen).alias("base_score"),
+                         (both("score") + unseen).alias("score"))
 
 
 def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, by a model of four fifths of them chosen by checksum of the id."""
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1, F.lit(False))
-    model, rare, totals = train_automaton(docs.filter(~held_out).select(lower_ascii(F.col("text")).alias("text")))
-    scored = score_documents(docs, model, rare, totals)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                         F.lit(totals["total"]).cast("long").alias("train_tokens"), "base_score", "score")
+    model = train_automaton(docs.filter(~held_out).select(lower_ascii(F.col("text")).alias("text")))
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                               F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

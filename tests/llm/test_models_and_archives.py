@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cdrkit.llm import backoff_model, line_quality, pieces, warc
 
@@ -71,8 +72,8 @@ def test_encode_documents(spark, codec):
     assert codec.decode(rows[1].pieces) == "hello world" and all(r.restored for r in rows.values()) and rows[2].pieces == []
 
 
-@pytest.mark.parametrize("max_words", [5, 1000])
-def test_model_counts_and_probabilities(spark, max_words):
+@pytest.mark.parametrize("held", [0, 5, 1000])
+def test_model_counts_and_probabilities(spark, held):
     rng = random.Random(4)
     follow = {w: rng.sample("abcdefghijkl", 3) for w in "abcdefghijkl"}
 
@@ -82,23 +83,36 @@ def test_model_counts_and_probabilities(spark, max_words):
             words.append(rng.choice(follow[words[-1]]))
         return " ".join(words)
 
-    train, test = [text() for _ in range(80)] + [None, ""], [text().upper() for _ in range(20)] + ["a  new\tword", None]
+    train, test = [text() for _ in range(80)] + [None, "", "a once b"], [text().upper() for _ in range(20)] + ["a  new\tword", None, "a once b"]
     low = lambda rows: spark.createDataFrame(list(enumerate(rows)), DOCS)
-    model, rare, totals = backoff_model.train_automaton(low(train).select(backoff_model.lower_ascii("text").alias("text")), max_words)
-    seen = collections.Counter(w for t in train for w in [*(t or "").split(), None])
+    model = backoff_model.train_automaton(low(train).select(backoff_model.lower_ascii("text").alias("text")), held)
+    split = lambda t: ["<start>", *(t or "").lower().split(), None]
+    seen = collections.Counter(w for t in train for w in split(t)[1:])
+    pairs = collections.Counter(pair for t in train for pair in zip(split(t), split(t)[1:]))
+    left = collections.Counter(state for state, _ in pairs.elements())
     total = sum(seen.values())
-    rows = {r.doc_id: r for r in backoff_model.score_documents(low(test), model, rare, totals).collect()}
+    root = lambda w: (seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))
+
+    def chance(state, word):
+        if pairs[state, word]:
+            return (pairs[state, word] - 0.75) / left[state]
+        after = [w for s, w in pairs if s == state and pairs[s, w]]
+        return root(word) * (0.75 * len(after) / left[state] / (1 - sum(map(root, after))) if after else 1)
+
+    assert all(sum(chance(state, w) for w in [*seen, "unseen"]) == pytest.approx(1) for state in left)
+    rows = {r.doc_id: r for r in backoff_model.score_documents(low(test), model).collect()}
     for i, t in enumerate(test):
-        words = [*(t or "").lower().split(), None]
-        base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in words)
-        assert (rows[i].n_tokens, rows[i].n_known) == (len(words), sum(seen[w] > 0 for w in words))
-        assert rows[i].base_score == pytest.approx(base)
-    if max_words == 1000:  # all words have states: the pairs are learned, and probabilities after a word sum to one
-        assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values()) * 0.7
-        size = len(model.root)
-        for state in range(2, size):
-            after = [10 ** (model.walk(np.array([state, w]))[0] - model.walk(np.array([state]))[0]) for w in range(1, size)]
-            assert sum(after) == pytest.approx(1, abs=0.01)
+        words = split(t)
+        assert (rows[i].n_tokens, rows[i].n_known) == (len(words) - 1, sum(seen[w] > 0 for w in words[1:]))
+        assert rows[i].base_score == pytest.approx(sum(math.log10(root(w)) for w in words[1:]))
+        # every pair counts, however rare it is and however few weights are held in memory
+        assert rows[i].score == pytest.approx(sum(math.log10(chance(*pair)) for pair in zip(words, words[1:])))
+
+
+def test_scoring_without_training_text(spark):
+    docs = spark.createDataFrame([(1, "a b"), (None, None)], DOCS)
+    model = backoff_model.train_automaton(docs.select("text").limit(0))
+    assert [(r.n_tokens, r.n_known, r.score) for r in backoff_model.score_documents(docs, model).orderBy("doc_id").collect()] == [(1, 0, 0), (3, 0, 0)]
 
 
 def test_line_quality_on_held_out_documents(spark):
@@ -127,10 +141,9 @@ def test_marginals_match_enumeration():
         assert good[lines] == pytest.approx(weight[1] / weight.sum(axis=0))
 
 
-def test_words_end_at_ascii_breaks_only():
-    import re
-
-    from cdrkit.llm.backoff_model import SPACE, split_words
+def test_words_end_at_ascii_breaks_only(spark):
     # made-up texts with spaces that do and do not end a word
-    for text in ["", " a\tb\n\nc\x0bd\x0ce\rf ", "a\x1cb c", "a\u00a0b c\u2003d\te", "é a"]:
-        assert split_words(text) == [w for w in re.split(SPACE, text) if w]
+    texts = ["", " a\tb\n\nc\x0bd\x0ce\rf ", "a\x1cb c", "a\u00a0b c\u2003d\te", "é a"]
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS).select("text", F.size(backoff_model.word_codes(F.col("text"))).alias("n"))
+    for row in rows.collect():
+        assert row.n == len([w for w in re.split(r"[\x20\x09-\x0D]+", row.text) if w]) + 2
