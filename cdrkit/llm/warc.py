@@ -1,8 +1,8 @@
 """Web archives in the WARC format: writing with deduplication, and reading that survives damage.
 
-Each record is a gzip member of its own. The reader checks every record. After a
-bad one it searches for the next member, or in plain archives the next version
-line, goes on from there, and reports the bytes in between as a gap.
+Each record is a gzip member of its own. The reader checks every record, packed or
+plain. After a bad one it goes on from the next valid gzip member or the next
+version line with a valid record, and reports the bytes in between as a gap.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from cdrkit.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VERSION = b"WARC/1."
+VERSION_LINE = re.compile(rb"(?<=\n)WARC/1\.")
 MEMBER = b"\x1f\x8b\x08"
 #: An empty gzip member; like every member under 16 MB it ends in a zero byte.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
@@ -91,33 +92,33 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
      .write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_archive).text(path))
 
 
+def read_record(data: bytes, at: int) -> tuple[int, str | None, dict, bytes]:
+    """(end, problem, fields, block) of the plain record at ``at``; with a problem, only that counts."""
+    end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
+    if end < 0:
+        return at, "no record header", {}, b""
+    lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
+    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    size = fields.get("content-length", "")
+    stop = end + 4 + int(size) if size.isdecimal() else -1
+    if stop < 0 or data[stop:stop + 4] != b"\r\n\r\n":
+        return at, "wrong length", {}, b""
+    block, claimed = data[end + 4:stop], fields.get("warc-block-digest", "")
+    if claimed.startswith("sha1:") and claimed[5:] != digest(block):
+        return at, "wrong digest", {}, b""
+    return stop + 4, None, fields, block
+
+
 def parse_records(data: bytes) -> Iterator[tuple[int, int, str | None, dict, bytes]]:
-    """(offset, length, problem, fields, block) for each record or gap in plain archive bytes."""
+    """(offset, length, problem, fields, block) for each record or gap in the content of a gzip member."""
     at = 0
     while at < len(data):
-        problem, fields, block, end = None, {}, b"", data.find(b"\r\n\r\n", at)
-        if not data.startswith(VERSION, at) or end < 0:
-            problem = "no record header"
-        else:
-            lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-            fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-            size = fields.get("content-length", "")
-            stop = end + 4 + int(size) if size.isdecimal() else -1
-            if stop < 0 or data[stop:stop + 4] != b"\r\n\r\n":
-                problem = "wrong length"
-            else:
-                block = data[end + 4:stop]
-                claimed = fields.get("warc-block-digest", "")
-                if claimed.startswith("sha1:") and claimed[5:] != digest(block):
-                    problem = "wrong digest"
+        stop, problem, fields, block = read_record(data, at)
         if problem:
-            following = re.compile(rb"(?<=\n)WARC/1\.").search(data, at + 1)
+            following = VERSION_LINE.search(data, at + 1)
             stop = following.start() if following else len(data)
-            yield at, stop - at, problem, {}, b""
-            at = stop
-        else:
-            yield at, stop + 4 - at, None, fields, block
-            at = stop + 4
+        yield at, stop - at, problem, fields, block
+        at = stop
 
 
 def unpack_member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int] | None:
@@ -133,25 +134,43 @@ def unpack_member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict, bytes]]:
-    """Records and gaps of an archive, gzipped or plain; offsets count the stored bytes."""
-    if not data.startswith(MEMBER[:2]) and MEMBER not in data:
-        yield from parse_records(data)
-        return
-    at = lost = 0
+    """Records and gaps of an archive, gzipped or plain; offsets count the stored bytes.
+
+    A plain archive may hold gzipped payloads, so the form is judged record by record.
+    """
+    at = lost = member = line = 0
+    why = None
     while at < len(data):
-        found = unpack_member(data, at) if data.startswith(MEMBER, at) else None
-        if found is None:
-            at = data.find(MEMBER, at + 1)
-            at = len(data) if at < 0 else at
+        found, end = [], at
+        if data.startswith(MEMBER, at):
+            content, end = unpack_member(data, at) or (None, at)
+            if content and VERSION in content:
+                found = ((at, end - at, *record) for _, _, *record in parse_records(content))
+            elif content == b"" and at == lost:  # fills up the member before
+                at = lost = end
+                continue
+            problem = "damaged member"
+        else:
+            stop, problem, fields, block = read_record(data, at)
+            if not problem:
+                found, end = [(at, stop - at, None, fields, block)], stop
+        if found:
+            if at > lost:
+                yield lost, at - lost, why, {}, b""
+            yield from found
+            at = lost = end
+            why = None
             continue
-        if at > lost:
-            yield lost, at - lost, "damaged member", {}, b""
-        content, end = found
-        for _, _, problem, fields, block in parse_records(content):
-            yield at, end - at, problem, fields, block
-        at = lost = end
+        why = why or problem
+        at = max(end, at + 1)
+        if member < at:
+            member = data.find(MEMBER, at) % (len(data) + 1)
+        if line < at:
+            following = VERSION_LINE.search(data, at)
+            line = following.start() if following else len(data)
+        at = min(member, line)
     if at > lost:
-        yield lost, at - lost, "damaged member", {}, b""
+        yield lost, at - lost, why, {}, b""
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:

@@ -45,6 +45,19 @@ def test_reader_recovers_after_damage(packed):
     assert [at for at, _, problem, *_ in found if problem][0] == len(stored[0])
 
 
+def test_plain_archive_with_gzipped_payloads():
+    # made-up pages stored as they were sent, compressed; the second record is damaged on purpose
+    pages = [gzip.compress(b"page %d " % i * 40) for i in range(4)]
+    records = [warc.build_record(f"urn:page:{i}", None, page, None, "2024-01-01T00:00:00Z") for i, page in enumerate(pages)]
+    assert [(at, f["warc-record-id"], block.endswith(pages[i])) for i, (at, _, _, f, block) in enumerate(warc.salvage(b"".join(records)))] == [
+        (sum(map(len, records[:i])), f"<urn:page:{i}>", True) for i in range(4)]
+    damaged = records[1].replace(b"HTTP/1.1 200", b"HTTP/1.1 2x0")
+    found = list(warc.salvage(records[0] + damaged + records[2] + gzip.compress(records[3])))
+    assert [(problem, f.get("warc-record-id")) for _, _, problem, f, _ in found] == [
+        (None, "<urn:page:0>"), ("wrong digest", None), (None, "<urn:page:2>"), (None, "<urn:page:3>")]
+    assert found[1][:2] == (len(records[0]), len(damaged))
+
+
 @pytest.fixture(scope="module")
 def codec():
     return pieces.PieceCodec(*pieces.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)))
