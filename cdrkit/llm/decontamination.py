@@ -3,7 +3,8 @@
 The index stores where the words of the benchmark stand in the training
 documents. A benchmark window can only occur where its two rarest words stand at
 the right distance, so only the posting lists of those words are intersected.
-Each place found is then compared word by word.
+Each place found is then compared word by word. For reordered windows the two
+words may meet anywhere in a short stretch of text.
 """
 
 from __future__ import annotations
@@ -75,6 +76,32 @@ def candidate_places(passages: DataFrame, postings: DataFrame, window: int = WIN
             .select("doc_id", "passage", "start"))
 
 
+def near_places(passages: DataFrame, postings: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
+    """(doc_id, passage, start, windows): where the words of some ``windows`` of a passage may stand in any order.
+
+    Positions are put into overlapping buckets, so that every stretch of ``window`` and
+    twice ``slack`` words lies within one. Where the two rarest words of a window
+    share a bucket, it may hold the whole window.
+    """
+    step = window + 2 * slack
+    seen = postings.groupBy("term").agg(F.count("*").alias("n"))
+    at = passages.select("passage", F.posexplode("words").alias("at", "term")).join(seen, "term", "left")
+    lists = at.groupBy("passage").agg(F.sort_array(F.collect_list(
+        F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("terms"))
+    windows = F.expr(f"""transform(sequence(1, greatest(size(terms) - {window - 1}, 1)), s ->
+        array_sort(array_distinct(transform(slice(terms, s, {window}), t -> struct(t.n, t.term)))))""")
+    chosen = lists.select("passage", F.explode(windows).alias("w")).filter(F.col("w")[0]["n"] > 0)
+    chosen = chosen.select("passage", F.slice("w.term", 1, 2).alias("rare"), F.col("w.term").alias("window"))
+    chosen = chosen.groupBy("passage", "rare").agg(F.collect_set("window").alias("windows"))
+    chosen = stored(chosen.withColumn("pair", F.xxhash64("passage", "rare")), "rare-pairs")
+    sides = chosen.select("pair", F.size("rare").alias("needed"), F.posexplode("rare").alias("side", "term"))
+    bucket = F.floor(F.col("pos") / step)
+    spots = postings.join(sides.select("term").distinct(), "term", "left_semi").select("term", "doc_id", F.explode(F.array(bucket, bucket + 1)).alias("bucket")).distinct()
+    met = spots.join(sides, "term").groupBy("doc_id", "pair", "bucket").agg(F.count("*").alias("n"), F.max("needed").alias("needed"))
+    start = ((F.col("bucket") - 1) * step).cast("int").alias("start")
+    return met.filter("n = needed").join(chosen, "pair").select("doc_id", "passage", start, "windows")
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Add to each document the benchmark text that it holds.
 
@@ -83,14 +110,18 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
       consecutive benchmark words (or of a whole shorter item)
     * ``item_ids``: items with such an occurrence, sorted as text
     * ``near_item_ids``: items of which some window has all its words, in any
-      order, within ``slack`` words of where they would stand
+      order, in a stretch that exceeds the window by ``slack`` words on each side
 
     Repeated rows and null ids are answered row by row.
     """
     passages = stored(benchmark_passages(items), "benchmark-passages")
-    places = candidate_places(passages, index_postings(docs, passages), window)
-    by_doc = stored(places.join(passages, "passage").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "words", "item_ids")).alias("_places")), "candidate-places")
+    postings = index_postings(docs, passages)
+    places = candidate_places(passages, postings, window).join(passages, "passage").select(
+        "doc_id", F.struct("start", "words", "item_ids").alias("exact"))
+    near = near_places(passages, postings, window, slack).join(passages, "passage").select("doc_id", F.struct(
+        "start", "windows", F.least(F.lit(window), F.size("words")).alias("length"), "item_ids").alias("near"))
+    by_doc = stored(places.unionByName(near, allowMissingColumns=True).groupBy("doc_id").agg(
+        F.collect_list("exact").alias("_places"), F.collect_list("near").alias("_near")), "candidate-places")
     # only documents with a candidate place are compared; the others are counted where they are read
     by_doc = by_doc.withColumnRenamed("doc_id", "_doc")
     suspects = stored(by_doc.select("_doc"), "candidate-documents")
@@ -104,18 +135,22 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
         'length', least({window}, size(p.words)), 'words', p.words,
         'same', array_join(transform(p.words, (w, i) -> if(get(_tokens, p.start + i) <=> w, '1', '0')), '')))"""
     runs = f"""transform(_compared, p -> named_struct('item_ids', p.item_ids, 'start', p.start, 'length', p.length,
-        'at', filter(sequence(0, size(p.words) - p.length), s -> substring(p.same, s + 1, p.length) = repeat('1', p.length)),
-        'near', exists(sequence(0, size(p.words) - p.length), s -> size(array_except(slice(p.words, s + 1, p.length),
-            slice(_tokens, greatest(p.start + s - {slack}, 0) + 1, greatest(p.length + 2 * {slack}, 0)))) = 0)))"""
+        'at', filter(sequence(0, size(p.words) - p.length), s -> substring(p.same, s + 1, p.length) = repeat('1', p.length))))"""
+    step = window + 2 * slack
+    # most windows lack a word in the whole bucket; only the others are looked for stretch by stretch
+    close = f"""filter(_near, p -> exists(p.windows, w ->
+        size(array_except(w, slice(_tokens, greatest(p.start, 0) + 1, {2 * step}))) = 0 AND
+        exists(sequence(greatest(p.start, 0), greatest(p.start, 0) + {2 * step} - p.length - {2 * slack}), s ->
+            size(array_except(w, slice(_tokens, s + 1, p.length + {2 * slack}))) = 0)))"""
     empty = "cast(array() AS array<{}>)"
     hits = f"""coalesce(array_distinct(flatten(transform(_runs, p -> flatten(transform(p.at,
         s -> sequence(p.start + s, p.start + s + p.length - 1)))))), {empty.format('int')})"""
-    ids = "coalesce(array_sort(array_distinct(flatten(transform(filter(_runs, p -> {}), p -> p.item_ids)))), " \
+    ids = "coalesce(array_sort(array_distinct(flatten(transform({}, p -> p.item_ids)))), " \
         + empty.format("string") + ")"
     found = (found.withColumn("_compared", F.expr(exact)).withColumn("_runs", F.expr(runs))
-            .withColumn("hits", F.expr(hits)).withColumn("item_ids", F.expr(ids.format("size(p.at) > 0")))
-            .withColumn("near_item_ids", F.expr(ids.format("p.near")))
-            .drop("_tokens", "_doc", "_places", "_compared", "_runs"))
+            .withColumn("hits", F.expr(hits)).withColumn("item_ids", F.expr(ids.format("filter(_runs, p -> size(p.at) > 0)")))
+            .withColumn("near_item_ids", F.expr(ids.format(close)))
+            .drop("_tokens", "_doc", "_places", "_near", "_compared", "_runs"))
     return clean.unionByName(found)
 
 

@@ -39,24 +39,28 @@ def test_decontamination_matches_brute_force(spark):
     rows = decontamination.find_passages(make_docs(spark, texts).withColumn("item", F.lit(1)), bench).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        words, hits, ids = plain(texts[row.doc_id]), set(), set()
+        words, hits, ids, near = plain(texts[row.doc_id]), set(), set(), set()
         for number, item in enumerate(items):
             parts = plain(item)
             size = min(10, len(parts))
             for s in range(len(parts) - size + 1 if parts else 0):
+                if any(set(parts[s:s + size]) <= set(words[at:at + size + 10]) for at in range(len(words))):
+                    near.add(str(number))
                 for at in range(len(words) - size + 1):
                     if words[at:at + size] == parts[s:s + size]:
                         hits |= set(range(at, at + size))
                         ids.add(str(number))
         assert (row.n_words, set(row.hits), row.item_ids) == (len(words), hits, sorted(ids)), texts[row.doc_id]
+        assert row.near_item_ids == sorted(near), texts[row.doc_id]
 
 
 def test_decontamination_reports_reordered_windows_as_near(spark):
     item = [f"t{i}" for i in range(10)]
-    mixed = item[:4] + [item[5], item[4]] + item[6:]
+    mixed = [item[:4] + [item[5], item[4]] + item[6:], [item[1], item[0]] + item[2:], item[::-1],
+             ["x"] * 33 + item[5:] + ["y"] * 10 + item[:5], item[5:] + ["y"] * 11 + item[:5]]
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
-    row = decontamination.find_passages(make_docs(spark, [" ".join(mixed)]), bench).first()
-    assert row.hits == [] and row.near_item_ids == ["1"]
+    rows = decontamination.find_passages(make_docs(spark, [" ".join(words) for words in mixed]), bench).orderBy("doc_id").collect()
+    assert [(row.hits, row.near_item_ids) for row in rows] == [([], ["1"])] * 4 + [([], [])]
 
 
 # ---- chat formatting
