@@ -8,13 +8,14 @@ exactly one window: the loss mask leaves repeated ones out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 BUDGET = 1024
 HISTORY = 256
-#: Turns are packed in blocks of so many turn numbers, so that no row holds an endless conversation.
+#: Turns are packed in blocks of so many, so that no row holds an endless conversation. Each block also
+#: gets the last turns before it, as history of its first window.
 BLOCK = 256
 
 
@@ -37,19 +38,38 @@ def _windows_of_block(budget: int, history: int) -> str:
     """SQL for the windows of one block: ``first`` fresh turn and where its repeated ``history`` begins.
 
     ``_ends[i]`` is the number of tokens up to and including turn i, so the length
-    of any span is a difference of two entries.
+    of any span is a difference of two entries. The first ``_carried`` turns belong to
+    earlier blocks and only serve as history.
     """
     head = "if(_lead = 1, _ends[0], _system_tokens)"
     span = "(_ends[i] - if(acc.since = 0, 0, _ends[acc.since - 1]))"
     room = f"least({history}, {budget} - {head} - (_ends[i] - _ends[i - 1]))"
-    back = f"least(i, greatest(_lead, size(filter(_ends, e -> e < _ends[i - 1] - ({room})))+ 1))"
-    return f"""aggregate(sequence(0, size(_turns) - 1),
-        named_struct('since', 0, 'cuts', array(named_struct('first', 0, 'history', 0))),
-        (acc, i) -> if(i <= _lead OR {span} + if(acc.since = 0 AND _lead = 1, 0, {head}) <= {budget}, acc,
+    back = f"""if(_ends[i - 1] <= {room}, _lead,
+        least(i, greatest(_lead, size(filter(_ends, e -> e < _ends[i - 1] - ({room}))) + 1)))"""
+    start = f"if(_carried = 0, 0, transform(array(_carried), i -> {back})[0])"
+    return f"""aggregate(sequence(_carried, size(_turns) - 1),
+        transform(array({start}), s -> named_struct('since', s, 'cuts', array(named_struct('first', _carried, 'history', s))))[0],
+        (acc, i) -> if(i <= greatest(_lead, _carried) OR {span} + if(acc.since = 0 AND _lead = 1, 0, {head}) <= {budget}, acc,
             named_struct('since', {back}, 'cuts', array_append(acc.cuts, named_struct('first', i, 'history', {back})))),
         acc -> acc.cuts)"""
 
 
+def number_turns(rows: DataFrame) -> DataFrame:
+    """Add ``at``, the place of each turn in its conversation from 0 on.
+
+    Turns are counted by ranges of turn numbers first, so that a long conversation is
+    sorted in many pieces.
+    """
+    rows = rows.withColumn("_range", F.floor(F.col("turn") / BLOCK))
+    before = Window.partitionBy("_conv").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(F.col("conv_id").alias("_conv"), F.col("_range").alias("_of")).agg(F.count("*").alias("_n"))
+    sizes = sizes.select("_conv", "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("conv_id", "_range").orderBy("turn", "role", "text"))
+    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_range") == F.col("_of"))
+    return (rows.withColumn("_inside", inside).join(sizes, same)
+            .withColumn("at", F.col("_before") + F.col("_inside") - 1).drop("_range", "_inside", "_conv", "_of", "_before"))
+
+
 def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """One row per training window of each conversation.
 
@@ -69,11 +89,18 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     first = rows.groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text")).alias("_first"))
     system = first.filter(F.col("_first.role") == "system").select(
         F.col("conv_id").alias("_conv"), F.struct("_first.role", "_first.text").alias("_system"))
-    blocks = rows.groupBy("conv_id", F.floor(F.col("turn") / BLOCK).alias("_block")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("_turns"))
+    # every turn has three tokens or more, so no more turns than these fit into the history
+    reach = history // 3 + 1
+    block = F.floor(F.col("at") / BLOCK)
+    reached = F.sequence(block, F.floor((F.col("at") + reach) / BLOCK))
+    blocks = number_turns(rows).withColumn("_block", F.explode(reached)).groupBy("conv_id", "_block").agg(
+        F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("_turns"))
+    blocks = blocks.withColumn("_carried", F.size(F.filter("_turns", lambda t: t.at < F.col("_block") * BLOCK)))
+    # a block of history alone has no turns of its own
+    blocks = blocks.filter(F.col("_carried") < F.size("_turns"))
     blocks = blocks.join(system, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").drop("_conv")
     size = F.transform("_turns", lambda t: count_tokens(t.text))
-    leads = (F.col("_turns")[0]["role"] == "system") & (F.col("_turns")[0]["text"] == F.col("_system.text"))
+    leads = (F.col("_turns")[0]["role"] == "system") & (F.col("_turns")[0]["at"] == 0)
     blocks = (blocks.withColumn("_sizes", size)
               .withColumn("_ends", F.expr("transform(_sizes, (n, i) -> aggregate(slice(_sizes, 1, i + 1), 0, (a, b) -> a + b))"))
               .withColumn("_lead", F.when(F.coalesce(leads, F.lit(False)), 1).otherwise(0))
