@@ -20,23 +20,35 @@ from cdrkit.llm.storage import stored
 from cdrkit.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` with a unique ``_row``, since ids may be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    kept = stored(judge_documents(docs).filter("kept").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    judged = judge_documents(rows.withColumn("doc_id", F.col("_row")))
+    kept = stored(judged.filter("kept").select(F.col("doc_id").alias("_row")), "kept-documents")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and drop documents of which nothing is left."""
-    cleaned = dedup_lines(docs).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
+    rows = numbered(docs).withColumn("doc_id", F.struct("doc_id", "_row")).drop("_row")
+    cleaned = dedup_lines(rows).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
     changed = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", changed).select(docs.columns)
+    return cleaned.withColumn("n_chars", changed).withColumn("doc_id", F.col("doc_id.doc_id")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, the one with the smallest id."""
-    classes = stored(similar_documents(docs).filter("doc_id = class_id").select("doc_id").distinct(), "distinct-documents")
-    return docs.join(classes, "doc_id", "left_semi")
+    """Keep one row of each class of near copies, the one with the smallest id; missing ids come last."""
+    rows = numbered(docs)
+    classes = similar_documents(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(order).alias("first"))
+    first = stored(first.select("first._row"), "distinct-documents")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
