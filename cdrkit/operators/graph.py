@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdrkit.session import checkpoint_root, scratch_path
-from cdrkit.sinks.files import stored_table
+from cdrkit.session import checkpoint_root
+from cdrkit.sinks.scratch import stored, temporary_tables
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _stored(minima: DataFrame) -> DataFrame:
     """Minima as a stored table: joined straight after their grouping, they would tie all edges of a hub to one task."""
-    return stored_table(minima, scratch_path(minima.sparkSession, "minima"))
+    return stored(minima, "minima")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     checkpoint_root(edges.sparkSession)
     current = _normalise(edges.filter(F.col("u") != F.col("v"))).checkpoint()
     for _ in range(max_rounds):
-        small = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
+        with temporary_tables(edges.sparkSession):
+            small = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
         if not _differ(small, current):
             current = small
             break
