@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrkit.llm.storage import stored
+from cdrkit.sinks.scratch import stored
 from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

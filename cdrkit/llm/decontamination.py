@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrkit.llm.storage import stored
+from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -102,7 +102,8 @@ def near_places(passages: DataFrame, postings: DataFrame, window: int = WINDOW,
     return met.filter("n = needed").join(chosen, "pair").select("doc_id", "passage", start, "windows")
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK,
+                  reordered: bool = True) -> DataFrame:
     """Add to each document the benchmark text that it holds.
 
     * ``n_words``: words of the text, 0 for null
@@ -110,48 +111,59 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
       consecutive benchmark words (or of a whole shorter item)
     * ``item_ids``: items with such an occurrence, sorted as text
     * ``near_item_ids``: items of which some window has all its words, in any
-      order, in a stretch that exceeds the window by ``slack`` words on each side
+      order, in a stretch that exceeds the window by ``slack`` words on each side;
+      null without ``reordered``, which saves the search for them
 
     Repeated rows and null ids are answered row by row.
     """
-    passages = stored(benchmark_passages(items), "benchmark-passages")
-    postings = index_postings(docs, passages)
-    places = candidate_places(passages, postings, window).join(passages, "passage").select(
-        "doc_id", F.struct("start", "words", "item_ids").alias("exact"))
-    near = near_places(passages, postings, window, slack).join(passages, "passage").select("doc_id", F.struct(
-        "start", "windows", F.least(F.lit(window), F.size("words")).alias("length"), "item_ids").alias("near"))
-    by_doc = stored(places.unionByName(near, allowMissingColumns=True).groupBy("doc_id").agg(
-        F.collect_list("exact").alias("_places"), F.collect_list("near").alias("_near")), "candidate-places")
-    # only documents with a candidate place are compared; the others are counted where they are read
-    by_doc = by_doc.withColumnRenamed("doc_id", "_doc")
-    suspects = stored(by_doc.select("_doc"), "candidate-documents")
+    with temporary_tables(docs.sparkSession):
+        passages = stored(benchmark_passages(items), "benchmark-passages")
+        postings = index_postings(docs, passages)
+        places = candidate_places(passages, postings, window).join(passages, "passage").select(
+            "doc_id", F.struct("start", "words", "item_ids").alias("exact"))
+        near = F.lit(None).cast("struct<start:int,windows:array<array<string>>,length:int,item_ids:array<string>>")
+        if reordered:
+            close = near_places(passages, postings, window, slack).join(passages, "passage").select("doc_id", F.struct(
+                "start", "windows", F.least(F.lit(window), F.size("words")).alias("length"), "item_ids").alias("near"))
+            places = places.unionByName(close, allowMissingColumns=True)
+        else:
+            places = places.withColumn("near", near)
+        by_doc = places.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("exact").alias("_places"),
+                                                                   F.collect_list("near").alias("_near"))
+        by_doc = stored(by_doc, "candidate-places", keep=True)
+        # only documents with a candidate place are compared; the others are counted where they are read
+        suspects = stored(by_doc.select("_doc"), "candidate-documents", keep=True)
     same_doc = F.col("doc_id").eqNullSafe(F.col("_doc"))
     clean = docs.join(suspects, same_doc, "left_anti").withColumn("n_words", F.size(plain_words(F.col("text"))).cast("long"))
     for name, kind in (("hits", "int"), ("item_ids", "string"), ("near_item_ids", "string")):
         clean = clean.withColumn(name, F.array().cast(f"array<{kind}>"))
     found = docs.join(suspects, same_doc, "left_semi").join(by_doc, same_doc)
     found = found.withColumn("_tokens", plain_words(F.col("text"))).withColumn("n_words", F.size("_tokens").cast("long"))
-    exact = f"""transform(_places, p -> named_struct('item_ids', p.item_ids, 'start', p.start,
+    # the words stand in an array of their own, which keeps Spark from splitting the text again for every word compared
+    within = lambda body: F.expr(f"transform(array(_tokens), tokens -> {body})[0]")
+    compared = within(f"""transform(_places, p -> named_struct('item_ids', p.item_ids, 'start', p.start,
         'length', least({window}, size(p.words)), 'words', p.words,
-        'same', array_join(transform(p.words, (w, i) -> if(get(_tokens, p.start + i) <=> w, '1', '0')), '')))"""
-    runs = f"""transform(_compared, p -> named_struct('item_ids', p.item_ids, 'start', p.start, 'length', p.length,
+        'same', array_join(transform(p.words, (w, i) -> if(get(tokens, p.start + i) <=> w, '1', '0')), '')))""")
+    runs = """transform(_compared, p -> named_struct('item_ids', p.item_ids, 'start', p.start, 'length', p.length,
         'at', filter(sequence(0, size(p.words) - p.length), s -> substring(p.same, s + 1, p.length) = repeat('1', p.length))))"""
     step = window + 2 * slack
     # most windows lack a word in the whole bucket; only the others are looked for stretch by stretch
-    close = f"""filter(_near, p -> exists(p.windows, w ->
-        size(array_except(w, slice(_tokens, greatest(p.start, 0) + 1, {2 * step}))) = 0 AND
+    close = within(f"""filter(_near, p -> exists(p.windows, w ->
+        size(array_except(w, slice(tokens, greatest(p.start, 0) + 1, {2 * step}))) = 0 AND
         exists(sequence(greatest(p.start, 0), greatest(p.start, 0) + {2 * step} - p.length - {2 * slack}), s ->
-            size(array_except(w, slice(_tokens, s + 1, p.length + {2 * slack}))) = 0)))"""
+            size(array_except(w, slice(tokens, s + 1, p.length + {2 * slack}))) = 0)))""")
     empty = "cast(array() AS array<{}>)"
-    hits = f"""coalesce(array_distinct(flatten(transform(_runs, p -> flatten(transform(p.at,
-        s -> sequence(p.start + s, p.start + s + p.length - 1)))))), {empty.format('int')})"""
-    ids = "coalesce(array_sort(array_distinct(flatten(transform({}, p -> p.item_ids)))), " \
-        + empty.format("string") + ")"
-    found = (found.withColumn("_compared", F.expr(exact)).withColumn("_runs", F.expr(runs))
-            .withColumn("hits", F.expr(hits)).withColumn("item_ids", F.expr(ids.format("filter(_runs, p -> size(p.at) > 0)")))
-            .withColumn("near_item_ids", F.expr(ids.format(close)))
-            .drop("_tokens", "_doc", "_places", "_near", "_compared", "_runs"))
-    return clean.unionByName(found)
+    # runs are wrapped for the same reason
+    hits = F.expr(f"""coalesce(array_distinct(flatten(transform(flatten(array(_runs)), p -> flatten(transform(p.at,
+        s -> sequence(p.start + s, p.start + s + p.length - 1)))))), {empty.format('int')})""")
+    ids = lambda column: F.expr(f"coalesce(array_sort(array_distinct(flatten(transform({column}, p -> p.item_ids)))), "
+                                + empty.format("string") + ")")
+    found = (found.withColumn("_compared", compared).withColumn("_runs", F.expr(runs)).withColumn("_close", close)
+             .withColumn("hits", hits).withColumn("item_ids", ids("filter(_runs, p -> size(p.at) > 0)"))
+             .withColumn("near_item_ids", ids("_close"))
+             .drop("_tokens", "_doc", "_places", "_near", "_compared", "_runs", "_close"))
+    every = clean.unionByName(found)
+    return every if reordered else every.withColumn("near_item_ids", F.lit(None).cast("array<string>"))
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:

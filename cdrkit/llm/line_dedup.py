@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from cdrkit.llm.storage import stored
+from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -115,9 +115,11 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     share a ``doc_id`` count as copies of one document. Added columns: ``n_lines``
     with a word before, and ``n_removed``.
     """
-    firsts = stored(earliest_lines(docs, min_words), "earliest-lines")
-    kept = firsts.select("line").join(near_repeats(docs, firsts), "line", "left_anti")
-    kept = kept.groupBy("line.doc_id").agg(F.collect_list("line.line_no").alias("_kept")).withColumnRenamed("doc_id", "_doc")
+    with temporary_tables(docs.sparkSession):
+        firsts = stored(earliest_lines(docs, min_words), "earliest-lines")
+        kept = firsts.select("line").join(near_repeats(docs, firsts), "line", "left_anti")
+        kept = kept.groupBy("line.doc_id").agg(F.collect_list("line.line_no").alias("_kept"))
+        kept = stored(kept.withColumnRenamed("doc_id", "_doc"), "kept-lines", keep=True)
     joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").drop("_doc")
     blank = F.expr("filter(transform(_trimmed, (line, i) -> if(line = '', i, -1)), i -> i >= 0)")
     kept_here = F.coalesce("_kept", F.array().cast("array<int>"))

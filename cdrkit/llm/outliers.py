@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrkit.llm.storage import stored
+from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -150,13 +150,15 @@ def judge_documents(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_pee
     pooled by language, and small languages together. Null languages and sources
     are groups of their own. A null or empty text has no words and fails.
     """
-    stats = text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    stats = stored(feature_vector(stats).withColumn("base_failed", failed), "text-statistics")
-    fair = stored(_with_peers(stats.filter(~F.col("base_failed")), min_peers), "peers")
-    judged = robust_distances(fair, FEATURES).drop("peers")
-    none = stats.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    return judged.unionByName(none).withColumn("kept", F.coalesce(F.col("distance") <= max_distance, F.lit(False)))
+    with temporary_tables(docs.sparkSession):
+        stats = text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
+        failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+        stats = stored(feature_vector(stats).withColumn("base_failed", failed), "text-statistics")
+        fair = stored(_with_peers(stats.filter(~F.col("base_failed")), min_peers), "peers")
+        judged = robust_distances(fair, FEATURES).drop("peers")
+        none = stats.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))
+        kept = F.coalesce(F.col("distance") <= max_distance, F.lit(False))
+        return stored(judged.unionByName(none).withColumn("kept", kept), "judgements", keep=True)
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdrkit.llm.storage import stored
+from cdrkit.sinks.scratch import stored
 from cdrkit.session import scratch_path
 from cdrkit.sources.tables import read_table
 

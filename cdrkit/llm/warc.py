@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrkit.llm.storage import stored
+from cdrkit.sinks.scratch import stored
 from cdrkit.session import scratch_path
 from cdrkit.sources.tables import read_table
 

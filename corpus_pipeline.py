@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrkit.llm.decontamination import find_passages
@@ -16,26 +17,40 @@ from cdrkit.llm.jaccard import similar_documents
 from cdrkit.llm.line_dedup import dedup_lines
 from cdrkit.llm.outliers import judge_documents
 from cdrkit.llm.pieces import MODEL_FILE, encode_documents
-from cdrkit.llm.storage import stored
+from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Store ``docs`` with a unique ``_row``, since ids may be missing or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with a unique ``_row``, since ids may be missing or repeated.
+
+    It is the row's place in its file, so it stays the same whenever the table is
+    read. Rows that do not come from files are stored first.
+    """
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        docs.select(place)
+    except AnalysisException:
+        docs = stored(docs, "documents", keep=True)
+    placed = docs.select("*", F.col(place[0]).alias("_file"), F.col(place[1]).alias("_at"))
+    # one row per file
+    files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+    files = stored(files, "document-files", keep=True)
+    return placed.join(files, "_file").withColumn("_row", F.shiftleft(F.col("_number").cast("long"), 40) + F.col("_at"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rows = numbered(docs)
-    judged = judge_documents(rows.withColumn("doc_id", F.col("_row")))
-    kept = stored(judged.filter("kept").select(F.col("doc_id").alias("_row")), "kept-documents")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    with temporary_tables(spark):
+        judged = judge_documents(rows.withColumn("doc_id", F.col("_row")))
+        rejected = stored(judged.filter("NOT kept").select(F.col("doc_id").alias("_row")), "rejected-documents", keep=True)
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and drop documents of which nothing is left."""
-    rows = numbered(docs).withColumn("doc_id", F.struct("doc_id", "_row")).drop("_row")
+    rows = numbered(docs).withColumn("doc_id", F.struct("doc_id", "_row")).select(docs.columns)
     cleaned = dedup_lines(rows).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
     changed = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", changed).withColumn("doc_id", F.col("doc_id.doc_id")).select(docs.columns)
@@ -44,16 +59,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near copies, the one with the smallest id; missing ids come last."""
     rows = numbered(docs)
-    classes = similar_documents(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "class_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(order).alias("first"))
-    first = stored(first.select("first._row"), "distinct-documents")
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    with temporary_tables(spark):
+        classes = similar_documents(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "class_id")
+        members = stored(rows.select("_row", "doc_id").join(classes, "_row").select("class_id", order.alias("order")), "members")
+        first = members.groupBy("class_id").agg(F.min("order").alias("order"))
+        others = members.join(first, ["class_id", "order"], "left_anti").select("order._row")
+        others = stored(others, "further-copies", keep=True)
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return find_passages(docs, read_table(spark, sf_dir, "benchmark")).filter(F.size("hits") == 0).select(docs.columns)
+    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), reordered=False)
+    return found.filter(F.size("hits") == 0).select(docs.columns)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
