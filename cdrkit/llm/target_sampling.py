@@ -25,40 +25,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrkit.llm.byte_words import NOT_PLAIN, cut_words, slices
 from cdrkit.operators.indexing import with_dense_index
 from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BUCKETS = 10_000
 PERCENT = 10
 MIN_WORDS = 20
 SEED = 2024
 #: Keys left over at the end of the search, of which the exact one is then picked.
 LAST_KEYS = 50_000
-#: Memory of a task: texts are split into words for about so many bytes at a time.
-TEXT_BYTES = 8_000_000
-
-
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about :data:`TEXT_BYTES` bytes; a longer text is a batch of its own."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
-        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
-        for start, end in zip(starts, [*starts[1:], len(part)]):
-            yield batch.slice(start, end - start)
 
 
 def word_buckets(texts: pa.Array, run: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """(buckets, rows): the hash bucket of every run of ``run`` words, and the text it is from."""
-    words = pc.split_pattern_regex(pc.fill_null(pc.ascii_lower(texts), ""), BETWEEN_WORDS)
-    rows = pc.list_parent_indices(words).to_numpy()
-    words = words.flatten()
-    filled = pc.not_equal(words, "")
-    words, rows = words.filter(filled), rows[filled.to_numpy(zero_copy_only=False)]
+    words, rows, _ = cut_words(texts, NOT_PLAIN)
     if run > 1:
         count = max(len(words) - run + 1, 0)
         inside = rows[:count] == rows[len(rows) - count:]
