@@ -30,11 +30,11 @@ def byte_set(*parts: str | range) -> np.ndarray:
 NOT_PLAIN = byte_set(range(0x00, 0x30), range(0x3A, 0x61), range(0x7B, 0x80))
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about :data:`TEXT_BYTES` bytes of ``text``; a longer text is a batch of its own."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``; a longer text is a batch of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
         for start, end in zip(starts, [*starts[1:], len(part)]):
             yield batch.slice(start, end - start)

@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrkit.llm.bit_table import bit_table, has_bit
 from cdrkit.llm.byte_words import byte_set, cut_words, slices
 from cdrkit.operators.indexing import with_dense_index
 from cdrkit.operators.topk import top_k_per_group
@@ -42,8 +43,6 @@ BETWEEN_WORDS = STOPS | byte_set(" \t")
 QUOTIENT_BITS = 16
 #: Phrases of the corpus for each filter that is merged, at most.
 PER_FILTER = 4_000_000
-#: Bits that tell which phrases were frequent. A wrong bit costs time, not exactness.
-KNOWN_BITS = 27
 MIX = [(np.uint64(0xBF58476D1CE4E5B9), np.uint64(32)), (np.uint64(0x94D049BB133111EB), np.uint64(29))]
 UNMIX = [(np.uint64(pow(int(factor), -1, 1 << 64)), shift) for factor, shift in MIX]
 
@@ -170,7 +169,7 @@ def numbered_texts(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def count_phrases(texts: DataFrame, size: int, known: np.ndarray | None, total: int, min_count: int) -> DataFrame:
-    """(words, n, bit) for all phrases of ``size`` words found ``min_count`` times; ``known`` has the bits of those one word shorter."""
+    """(words, n, key) for all phrases of ``size`` words found ``min_count`` times; ``known`` is the bit table of those one word shorter."""
     spark = texts.sparkSession
     range_bits = min(QUOTIENT_BITS, max(4, int(total // PER_FILTER).bit_length()))
     shared = None if known is None else spark.sparkContext.broadcast(known)
@@ -184,8 +183,7 @@ def count_phrases(texts: DataFrame, size: int, known: np.ndarray | None, total:
                     starts = starts[ids[starts + i] != 0]
                 if shared is not None:
                     for skip in (0, 1):
-                        bits = place_bits(pack([ids[starts + skip + i] for i in range(size - 1)]))
-                        starts = starts[(shared.value[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1]
+                        starts = starts[has_bit(shared.value, pack([ids[starts + skip + i] for i in range(size - 1)])[0])]
                 if len(starts):
                     yield write_filters(*add_up(pack([ids[starts + i] for i in range(size)])), range_bits)
 
@@ -196,25 +194,11 @@ def count_phrases(texts: DataFrame, size: int, known: np.ndarray | None, total:
         keys, counts = [key[often] for key in keys], counts[often]
         words = np.stack(unpack(keys, size), axis=1).astype(np.int32) if len(counts) else np.zeros((0, size), np.int32)
         ends = pa.array(np.arange(len(counts) + 1) * size, pa.int32())
-        return pa.table([pa.ListArray.from_arrays(ends, pa.array(words.ravel())), pa.array(counts), pa.array(place_bits(keys))],
-                        names=["words", "n", "bit"])
+        return pa.table([pa.ListArray.from_arrays(ends, pa.array(words.ravel())), pa.array(counts), pa.array(keys[0].view(np.int64))],
+                        names=["words", "n", "key"])
 
     filters = texts.mapInArrow(count, "range long, runs binary, rest array<binary>, counts binary")
-    return stored(filters.groupBy("range").applyInArrow(merge, "words array<int>, n long, bit long"), f"phrases-{size}")
-
-
-def place_bits(keys: list[np.ndarray]) -> np.ndarray:
-    return (keys[0] >> np.uint64(64 - KNOWN_BITS)).astype(np.int64)
-
-
-def known_bits(phrases: DataFrame) -> np.ndarray:
-    """A bit table, of the same size for any corpus, with the bits of ``phrases`` set."""
-    table = np.zeros((1 << KNOWN_BITS - 15, 1 << 12), np.uint8)
-    parts = phrases.groupBy(F.shiftright("bit", 15).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
-    for row in parts.collect():  # at most as many rows as the table has
-        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
+    return stored(filters.groupBy("range").applyInArrow(merge, "words array<int>, n long, key long"), f"phrases-{size}")
 
 
 def score_phrases(phrases: DataFrame, absorbed: int = ABSORBED) -> DataFrame:
@@ -257,7 +241,7 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, best: int = BEST,
         for size in range(2, longest + 1):
             counted = count_phrases(texts, size, known, total, min_count)
             phrases = phrases.unionByName(counted.select("words", "n"))
-            known = known_bits(counted)
+            known = bit_table(counted)
         scored = stored(score_phrases(phrases), "scored-phrases")
         named = scored.select("words", F.posexplode("words").alias("at", "id")).join(frequent.select("id", "lang", "word"), "id")
         named = named.groupBy("words").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("named"))
