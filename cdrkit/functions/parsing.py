@@ -7,6 +7,9 @@ rest, so they never raise under ANSI mode.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -108,6 +111,49 @@ def epoch_millis(date: Column | str, time: Column | str, zone: str = "Asia/Shang
     return F.coalesce(F.unix_millis(ts).cast("string"), F.lit(""))
 
 
+#: Shapes in which call statements write dates and times.
+CALL_TIME_FORMATS = ("yyyy-M-d H:mm:ss", "yyyyMMdd H:mm:ss", "yyyy/M/d H:mm:ss")
+
+
+def format_pattern(fmt: str) -> tuple[str, dict[str, int]]:
+    """A date format as a strict regular expression, with the group of each field.
+
+    ``yyyy`` stands for four ASCII digits, a doubled letter of M, d, H, m and s for two,
+    and a single one for one or two. Everything else stands for itself.
+    """
+    pattern, groups = "", {}
+    for part in re.findall(r"yyyy|(?:MM?|dd?|HH?|mm?|ss?)|.", fmt, re.DOTALL):
+        field = part[0] if part == "yyyy" or part in ("M", "MM", "d", "dd", "H", "HH", "m", "mm", "s", "ss") else None
+        if field is None:
+            pattern += re.escape(part)
+        elif field in groups:
+            raise ValueError(f"{fmt!r} names {part!r} twice")
+        else:
+            groups[field] = len(groups) + 1
+            pattern += {4: "([0-9]{4})", 2: "([0-9]{2})", 1: "([0-9]{1,2})"}[len(part)]
+    if "y" not in groups:
+        raise ValueError(f"{fmt!r} has no year")
+    return rf"^{pattern}\z", groups
+
+
+def timestamp_by_formats(text: Column | str, formats: Sequence[str] = CALL_TIME_FORMATS, zone: str | None = None) -> Column:
+    """struct(format, time) of the first format that covers the whole text and gives a real date and time, else null.
+
+    ``time`` is a moment if a ``zone`` is given, else a timestamp without one. Parts that a format lacks are the first possible.
+    """
+    text, found = _c(text), []
+    for fmt in formats:
+        pattern, groups = format_pattern(fmt)
+        parts = [F.regexp_extract(text, pattern, groups[field]).try_cast("int") if field in groups else F.lit(least)
+                 for field, least in zip("yMdHms", (1, 1, 1, 0, 0, 0))]
+        # a second of 60 would otherwise be read as the next minute
+        real = F.coalesce(text.rlike(pattern), F.lit(False)) & (parts[5] < 60)
+        time = F.try_make_timestamp_ntz(*parts) if zone is None else F.try_make_timestamp(*parts, timezone=F.lit(zone))
+        time = F.when(real, time)
+        found.append(F.when(time.isNotNull(), F.struct(F.lit(fmt).alias("format"), time.alias("time"))))
+    return F.coalesce(*found)
+
+
 def digits_only(col: Column | str) -> Column:
     """Remove every character that is not an ASCII digit."""
     return F.regexp_replace(_c(col), "[^0-9]", "")
