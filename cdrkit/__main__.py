@@ -18,13 +18,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cdrkit.plans import (call_tables, cell_store, csv_files, documents, events, exports, feeds, ingest, links,
-                          records, rowkeys, samples, towers)
+from cdrkit.plans import (call_graph, call_tables, cell_store, csv_files, documents, events, exports, feeds, ingest, links,
+                          records, rowkeys, samples, sightings, towers, workbook_import)
 from cdrkit.sources.text import read_csv_named, read_feed_folder
 from cdrkit.sources.workbooks import workbook_call_records
 
 MODULES = [towers, records, links, cell_store, call_tables, ingest, csv_files, feeds, documents, events,
-           exports, rowkeys, samples]
+           exports, rowkeys, samples, call_graph, sightings, workbook_import]
 
 
 def available_jobs() -> dict:
@@ -51,7 +51,8 @@ def load_csv_folder(spark, args) -> None:
 def convert_feed_folder(spark, args) -> None:
     """Delimited text and rejects of a folder of fixed-width files, cut by a CSV of (table_name, widths)."""
     layouts = read_csv_named(spark, args.layouts, ["table_name", "widths"])
-    feeds.write_converted(*feeds.convert_feed(spark, read_feed_folder(spark, args.folder), layouts), args.output)
+    lines = read_feed_folder(spark, args.folder)
+    feeds.write_converted(*feeds.convert_feed(spark, lines, layouts), args.output, delivered=lines)
 
 
 FILE_COMMANDS = {"workbook_folder": load_workbook_folder, "csv_folder": load_csv_folder, "feed_folder": convert_feed_folder}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SEP = "\u001f"     # unit separator between key parts
@@ -30,3 +30,12 @@ def stable_id_sql(*exprs: str) -> str:
     """The same id as SQL text (DuckDB and Spark SQL), for SQL checks of the jobs."""
     parts = ", ".join(f"coalesce(CAST({e} AS VARCHAR), chr(30))" for e in exprs)
     return f"upper(md5(concat_ws(chr(31), {parts})))"
+
+
+def row_fingerprint(df: DataFrame) -> Column:
+    """64-bit hash of every column: tells apart rows that share a file position.
+
+    The hash skips nulls, so where they stand is hashed too.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return F.xxhash64(nulls, *[F.col(c) for c in df.columns])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdrkit.functions.ids import row_fingerprint
 from cdrkit.operators.indexing import with_dense_index
 from cdrkit.operators.joins import broadcast_if_small
 
@@ -25,8 +26,8 @@ def unit_hash(*cols) -> F.Column:
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
-    """Keep each row with probability ``fraction``, decided by its values and the seed."""
-    return df.filter(unit_hash(F.lit(seed), *[F.col(c) for c in df.columns]) < fraction)
+    """Keep each row with probability ``fraction``, decided by its values, the places of its nulls and the seed."""
+    return df.filter(unit_hash(F.lit(seed), row_fingerprint(df)) < fraction)
 
 
 def sample_exact(df: DataFrame, n: int, replace: bool = True, seed: int = 7) -> DataFrame:

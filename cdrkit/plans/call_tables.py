@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrkit.functions.ids import stable_id, stable_id_sql
@@ -42,16 +42,17 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     return records.withColumn("_reason", F.when(reasons != "", reasons))
 
 
-def _split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_records(records: DataFrame, key: Sequence[str] = ("row_key",)) -> tuple[DataFrame, DataFrame]:
+    """(good records, rejects with ``key`` and ``reason``)."""
     checked = with_reject_reason(records)
     good = checked.filter(F.col("_reason").isNull())
-    rejects = checked.filter(F.col("_reason").isNotNull()).select("row_key", F.col("_reason").alias("reason"))
+    rejects = checked.filter(F.col("_reason").isNotNull()).select(*key, F.col("_reason").alias("reason"))
     return good, rejects
 
 
-def details_rows(good: DataFrame, ticket_id: str = "") -> DataFrame:
+def details_rows(good: DataFrame, ticket_id: str | Column = "", key: Sequence[str] = ("row_key",)) -> DataFrame:
     return good.select(
-        stable_id(F.lit("details"), "row_key").alias("ticket_details_id"),
+        stable_id(F.lit("details"), *key).alias("ticket_details_id"),
         F.lit(ticket_id).alias("ticket_id"),
         "record_type_one", "record_type_two",
         call_timestamp("call_date", "call_time").alias("call_date"),
@@ -67,9 +68,9 @@ def details_rows(good: DataFrame, ticket_id: str = "") -> DataFrame:
         F.lit("").alias("create_user"), F.lit("").alias("create_time"))
 
 
-def translation_rows(good: DataFrame, ticket_id: str = "") -> DataFrame:
+def translation_rows(good: DataFrame, ticket_id: str | Column = "", key: Sequence[str] = ("row_key",)) -> DataFrame:
     return good.select(
-        stable_id(F.lit("translation"), "row_key").alias("ticket_translate_id"),
+        stable_id(F.lit("translation"), *key).alias("ticket_translate_id"),
         F.lit(ticket_id).alias("ticket_id"),
         call_timestamp("call_date", "call_time").alias("call_date"),
         long_or_zero("call_duration").alias("call_time"),
@@ -86,7 +87,7 @@ def call_details(cells_or_records: DataFrame, ticket_id: str = "",
                  from_records: bool = False) -> tuple[DataFrame, DataFrame]:
     """(typed call-detail rows, rejects) from the cell table; data sessions are dropped."""
     records = cells_or_records if from_records else call_records_from_cells(cells_or_records)
-    good, rejects = _split(without_data_sessions(records))
+    good, rejects = split_records(without_data_sessions(records))
     return details_rows(good, ticket_id), rejects
 
 
@@ -105,7 +106,7 @@ def call_translation(cells_or_records: DataFrame, ticket_id: str = "",
                      from_records: bool = False) -> tuple[DataFrame, DataFrame]:
     """(other-party rows, rejects); calls to service numbers are left out, compared as text."""
     records = cells_or_records if from_records else call_records_from_cells(cells_or_records)
-    good, rejects = _split(drop_service_numbers(records, service_numbers))
+    good, rejects = split_records(drop_service_numbers(records, service_numbers))
     return translation_rows(good, ticket_id), rejects
 
 

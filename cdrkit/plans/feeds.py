@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cdrkit.operators.indexing import with_dense_index
 from cdrkit.operators.joins import broadcast_if_small
 from cdrkit.session import scratch_path
+from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.feeds import FIELD_SEPARATOR, slice_records
 from cdrkit.sources.tables import read_table
 
@@ -48,13 +49,31 @@ def convert_feed(spark: SparkSession, lines: DataFrame, layouts: DataFrame,
     return converted, rejects
 
 
-def write_converted(converted: DataFrame, rejects: DataFrame, target: str, replace: bool = True) -> None:
+FEED_PARTITION = ["source", "feed_date", "table_name"]
+
+
+def converted_once(spark: SparkSession, lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`convert_feed`, from one stored conversion, so that using both results does not convert twice."""
+    sliced = slice_records(spark, lines, layouts).filter("known")
+    sliced = stored(sliced.select(*FEED_KEY, "status", F.array_join("fields", FIELD_SEPARATOR).alias("text")), "sliced-records")
+    return (sliced.filter("status = 'ok'").select(*FEED_KEY, "text"),
+            sliced.filter("status != 'ok'").select(*FEED_KEY, F.col("status").alias("reason")))
+
+
+def write_converted(converted: DataFrame, rejects: DataFrame, target: str, replace: bool = True,
+                    delivered: DataFrame | None = None) -> None:
     """Delimited text per source, date and table, plus the rejects.
 
     A rerun replaces only the (source, date, table) partitions it writes (dynamic
-    partition overwrite); with ``replace=False`` it appends.
+    partition overwrite); with ``replace=False`` it appends. ``delivered`` names partitions that
+    are replaced even if nothing is left to write: their text is then one empty line,
+    and their rejects one row without line number, which :func:`read_rejects` leaves out.
     """
     mode = "overwrite" if replace else "append"
+    if delivered is not None:
+        empty = lambda rows: delivered.select(FEED_PARTITION).distinct().join(rows, FEED_PARTITION, "left_anti")
+        converted = converted.select(*FEED_PARTITION, "text").unionByName(empty(converted).withColumn("text", F.lit("")))
+        rejects = rejects.unionByName(empty(rejects), allowMissingColumns=True)
     (converted.select("source", "feed_date", "table_name", "text").write
      .option("partitionOverwriteMode", "dynamic").mode(mode)
      .partitionBy("source", "feed_date", "table_name").text(f"{target}/text"))
@@ -62,6 +81,43 @@ def write_converted(converted: DataFrame, rejects: DataFrame, target: str, repla
      .partitionBy("source", "feed_date", "table_name").parquet(f"{target}/rejects"))
 
 
+def read_rejects(spark: SparkSession, target: str) -> DataFrame:
+    """The rejected records that :func:`write_converted` has stored."""
+    schema = "line_no long, reason string, source string, feed_date string, table_name string"
+    return spark.read.schema(schema).parquet(f"{target}/rejects").filter("line_no IS NOT NULL")
+
+
+def load_feed_delivery(spark: SparkSession, files: DataFrame, lines: DataFrame, layouts: DataFrame, target: str,
+                       feed_date: str | None = None, table_name: str | None = None) -> DataFrame:
+    """Take in delivered feed files and report (source, feed_date, file_name, table_name, outcome, converted, rejected).
+
+    Files of unregistered tables and files whose manifest disagrees are held back. The
+    records of all others are converted once and written as text and rejects. Every file in
+    the run replaces its own earlier output, even where it now has none, and no other file's. The
+    report is stored last, so a file listed in ``target/loads`` has its output in place; a run that breaks
+    off can simply be repeated. ``feed_date`` and ``table_name`` restrict the run.
+    """
+    key = ["source", "feed_date", "file_name"]
+    with temporary_tables(spark):
+        checked = check_known_tables(files, layouts).join(check_feed_manifests(files), key)
+        if feed_date is not None:
+            checked = checked.filter(F.col("feed_date") == feed_date)
+        if table_name is not None:
+            checked = checked.filter(F.col("table_name") == table_name)
+        outcome = F.when(~F.col("known"), "unknown_table").when(F.col("status") != "ok", F.col("status")).otherwise("loaded")
+        checked = stored(checked.select(*key, "table_name", outcome.alias("outcome")), "checked-files")
+        loaded = checked.filter("outcome = 'loaded'").select(FEED_PARTITION).distinct()
+        converted, rejects = converted_once(spark, lines.join(loaded, FEED_PARTITION, "left_semi"), layouts)
+        write_converted(converted, rejects, target, delivered=checked)
+        both = converted.select(*FEED_PARTITION, F.lit(True).alias("ok")).unionByName(rejects.select(*FEED_PARTITION, F.lit(False).alias("ok")))
+        counts = both.groupBy(FEED_PARTITION).agg(F.count_if("ok").alias("converted"), F.count_if(~F.col("ok")).alias("rejected"))
+        count = lambda name: F.when(F.col("outcome") == "loaded", F.coalesce(name, F.lit(0))).otherwise(0).cast("long").alias(name)
+        report = checked.join(counts, FEED_PARTITION, "left").select(*key, "table_name", "outcome", count("converted"), count("rejected"))
+        report = stored(report, "delivery-report", keep=True)
+    (report.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(key).parquet(f"{target}/loads"))
+    return report
+
+
 def feed_audit_summary(spark: SparkSession, lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per feed file: records, whether the table is known, and good / bad-length / bad-encoding counts."""
     sliced = slice_records(spark, lines, layouts)
@@ -131,12 +187,17 @@ def file_catalog(files: DataFrame, keyword: str = "", suffixes: Sequence[str] =
 
 def convert_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the converted text and the rejects, and return the converted records with their line numbers."""
-    converted, rejects = convert_feed(spark, read_table(spark, folder, "feed_lines"),
-                                      read_table(spark, folder, "feed_layouts"))
+    converted, rejects = converted_once(spark, read_table(spark, folder, "feed_lines"), read_table(spark, folder, "feed_layouts"))
     write_converted(converted, rejects, scratch_path(spark, "feed-text"))
     return converted
 
 
+def load_feed_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in everything that was delivered."""
+    tables = [read_table(spark, folder, name) for name in ("feed_files", "feed_lines", "feed_layouts")]
+    return load_feed_delivery(spark, *tables, scratch_path(spark, "feed-delivery"))
+
+
 def feed_audit_summary_job(spark, folder):
     return feed_audit_summary(spark, read_table(spark, folder, "feed_lines"),
                               read_table(spark, folder, "feed_layouts"))

@@ -18,6 +18,7 @@ from cdrkit.operators.indexing import with_dense_index
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
 from cdrkit.session import scratch_path
 from cdrkit.sinks.files import stored_table
+from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
 CELL_TABLE_KEY = ["target", "row_key", "family", "qualifier"]
@@ -53,14 +54,14 @@ def ranked_files(keyed: DataFrame) -> DataFrame:
     return stored_table(files, scratch_path(keyed.sparkSession, "files"))
 
 
-def resolve_cells(keyed: DataFrame) -> DataFrame:
-    """One cell per (target, row_key, family, qualifier): the winning row's value.
+def winning_values(keyed: DataFrame) -> DataFrame:
+    """One row per (target, row_key): for each call column the winning row's ``rank``, ``version`` and ``value``.
 
     Files are ranked once, so that a winner carries one number, made of its file's
     position and its row number, instead of a time and a name. Rows are grouped
     once per (target, row_key) with one maximum per call column, so each row
-    crosses the shuffle once; the winners are unpivoted into cells afterwards. A
-    maximum is order-free, so the same result comes from any split of the rows.
+    crosses the shuffle once. A maximum is order-free, so the same result comes from
+    any split of the rows.
     """
     side = ranked_files(keyed).select(F.col("file_time").alias("_ft"), F.col("source_file").alias("_sf"), "_file")
     same_file = keyed["file_time"].eqNullSafe(side["_ft"]) & keyed["source_file"].eqNullSafe(side["_sf"])
@@ -69,7 +70,16 @@ def resolve_cells(keyed: DataFrame) -> DataFrame:
                                                 epoch_millis_of("file_time").alias("version"), *CALL_COLUMNS)
     winners = [F.max(F.when(F.col(c).isNotNull(), F.struct("rank", "version", F.col(c).alias("value")))).alias(c)
                for c in CALL_COLUMNS]
-    per_key = ranked.groupBy("target", "row_key").agg(*winners)
+    return ranked.groupBy("target", "row_key").agg(*winners)
+
+
+def resolve_cells(keyed: DataFrame) -> DataFrame:
+    """One cell per (target, row_key, family, qualifier): the winning row's value."""
+    return cells_of(winning_values(keyed))
+
+
+def cells_of(per_key: DataFrame) -> DataFrame:
+    """The rows of :func:`winning_values` as one row per cell."""
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("w"))
                                 for c in CALL_COLUMNS])).alias("_c")
     return (per_key.select("target", "row_key", cells).filter(F.col("_c.w").isNotNull())
@@ -86,9 +96,14 @@ def write_cells_by_target(cells: DataFrame, path: str, mode: str = "errorifexist
     """One write of all files' cells, partitioned by target, sorted by key within each file.
 
     Tasks get equal shares of the cells in key order, so a large target is written by several tasks.
+    The partition column ``statement`` is a copy of ``target``: folder names cannot tell an empty text
+    from a null, nor 0123 from 123.
     """
-    (cells.repartitionByRange("target", "row_key").sortWithinPartitions("target", "row_key")
-     .write.mode(mode).partitionBy("target").parquet(path))
+    with temporary_tables(cells.sparkSession):
+        # stored first, since the shares are found by looking at all cells before dealing them out
+        cells = stored(cells, "resolved-cells").withColumn("statement", F.col("target"))
+        (cells.repartitionByRange("target", "row_key").sortWithinPartitions("target", "row_key")
+         .write.mode(mode).partitionBy("statement").parquet(path))
 
 
 def ingest_call_files_job(spark: SparkSession, folder: str) -> DataFrame:

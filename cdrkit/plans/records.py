@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrkit.functions.carriers import carrier_code, carrier_sql_case, legacy_carrier_code
+from cdrkit.functions.ids import row_fingerprint
 from cdrkit.functions.keys import natural_key, record_salt, salted_key
 from cdrkit.functions.parsing import (digits_only, duration_or_null, epoch_millis,
                                       epoch_seconds, padded_date)
@@ -27,15 +28,6 @@ def _present(col: str):
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
-def row_fingerprint(df: DataFrame) -> F.Column:
-    """64-bit hash of every column: tells apart rows that share a file position.
-
-    The hash skips nulls, so where they stand is hashed too.
-    """
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
-    return F.xxhash64(nulls, *[F.col(c) for c in df.columns])
-
-
 # --- classification ----------------------------------------------------------
 
 def number_carriers(calls: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cdrkit.operators.sampling import sample_exact, unit_hash
+from cdrkit.operators.sampling import sample_exact, sample_fraction
 from cdrkit.sources.tables import read_table
 
 POSITION = ["source_file", "sheet", "row_no"]
@@ -13,8 +12,7 @@ POSITION = ["source_file", "sheet", "row_no"]
 
 def sample_calls_fraction(calls: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row kept with probability ``fraction`` by a hash of the row and seed."""
-    keep = unit_hash(F.lit(seed), *[F.col(c) for c in calls.columns]) < fraction
-    return calls.filter(keep).select(*POSITION)
+    return sample_fraction(calls, fraction, seed).select(*POSITION)
 
 
 def sample_calls_exact(calls: DataFrame, n: int = 1000, replace: bool = True, seed: int = 7) -> DataFrame:

@@ -19,14 +19,19 @@ def write_bounded_files(df: DataFrame, path: str, max_rows: int) -> None:
     """Delimited (CSV) files of at most ``max_rows`` records each, cut only between records.
 
     ``maxRecordsPerFile`` rolls each task's output over to a new file, so no
-    shuffle is needed. Nulls are written as \\N and empty text as "".
+    shuffle is needed. Nulls are written as \\N and empty text as "". The text \\N itself
+    gets another backslash, as does any text of backslashes and an N.
     """
-    df.write.mode("errorifexists").option("maxRecordsPerFile", max_rows).options(**DUMP_OPTIONS).csv(path)
+    marked = [F.when(F.col(name).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), F.col(name))).otherwise(F.col(name)).alias(name)
+              if kind == "string" else F.col(name) for name, kind in df.dtypes]
+    df.select(marked).write.mode("errorifexists").option("maxRecordsPerFile", max_rows).options(**DUMP_OPTIONS).csv(path)
 
 
 def read_bounded_files(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a dump written by :func:`write_bounded_files` back with its schema."""
-    return spark.read.schema(schema).options(**DUMP_OPTIONS).option("multiLine", "true").csv(path)
+    rows = spark.read.schema(schema).options(**DUMP_OPTIONS).option("multiLine", "true").csv(path)
+    plain = {name: F.regexp_replace(name, r"^\\(\\+N)\z", "$1") for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(plain) if plain else rows
 
 
 def file_row_counts(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -55,7 +55,9 @@ def _col_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text below ``node``, without the reading aids that may accompany Chinese and Japanese text."""
+    text, aid = f"{{{_NS['m']}}}t", f"{{{_NS['m']}}}rPh"
+    return "".join(child.text or "" if child.tag == text else _text_of(child) for child in node if child.tag != aid)
 
 
 def _xlsx_rows(name: str, data: bytes, all_sheets: bool):

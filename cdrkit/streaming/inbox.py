@@ -39,8 +39,9 @@ def inbox_cell_table(spark: SparkSession, rows_path: str) -> DataFrame:
 def compact_cell_table(spark: SparkSession, rows_path: str, target: str) -> DataFrame:
     """Write the current cell table to a new location, partitioned by target, and return it."""
     from cdrkit.plans.ingest import write_cells_by_target
-    write_cells_by_target(inbox_cell_table(spark, rows_path), target, "errorifexists")
-    return spark.read.parquet(target)
+    cells = inbox_cell_table(spark, rows_path)
+    write_cells_by_target(cells, target, "errorifexists")
+    return spark.read.schema(cells.schema).parquet(target)
 
 
 def start_workbook_inbox(spark: SparkSession, inbox: str, rows_path: str, checkpoint: str,
