@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrkit.sinks.scratch import stored
+from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -123,27 +123,28 @@ def train_automaton(texts: DataFrame, held: int = HELD) -> Automaton:
 
     About ``held`` of the most frequent weights are later kept in memory.
     """
-    pairs = count_pairs(texts)
-    counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    mass = sums["total"] + 0.5 * (sums["distinct"] + 1)
-    chance = (F.col("seen") + 0.5) / F.lit(mass)
-    read = stored(pairs.join(counts.withColumnRenamed("n", "seen"), "word")
-                  .select(pair_code().alias("code"), "state", "n", chance.alias("chance")), "pair-chances")
-    states = read.groupBy("state").agg(F.sum("n").alias("left_n"), F.count("*").alias("arcs"), F.sum("chance").alias("met"))
-    # what the arcs leave over goes to the words without an arc, by their frequency
-    failure = F.log10(DISCOUNT * F.col("arcs") / F.col("left_n") / F.greatest(1 - F.col("met"), F.lit(0.5 / mass)))
-    states = stored(states.select("state", "left_n", failure.alias("failure")), "states")
-    share = F.log10((F.col("n") - DISCOUNT) / F.col("left_n"))
-    arcs = read.join(states, "state").select(
-        "code", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"),
-        (share - F.col("failure") - F.log10("chance")).alias("score"))
-    root = F.coalesce(F.log10((F.col("n") + 0.5) / F.lit(mass)), F.lit(0.0))
-    words = counts.join(states.withColumnRenamed("state", "word"), "word", "full").select(
-        F.col("word").alias("code"), F.coalesce("n", "left_n").alias("n"), F.col("n").isNotNull().cast("int").alias("known"),
-        root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("score"))
-    weights = stored(arcs.unionByName(words), "weights")
-    return Automaton(weights, float(np.log10(0.5 / mass)), sums["total"], least_count(weights, held))
+    with temporary_tables(texts.sparkSession):
+        pairs = count_pairs(texts)
+        counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+        mass = sums["total"] + 0.5 * (sums["distinct"] + 1)
+        chance = (F.col("seen") + 0.5) / F.lit(mass)
+        read = stored(pairs.join(counts.withColumnRenamed("n", "seen"), "word")
+                      .select(pair_code().alias("code"), "state", "n", chance.alias("chance")), "pair-chances")
+        states = read.groupBy("state").agg(F.sum("n").alias("left_n"), F.count("*").alias("arcs"), F.sum("chance").alias("met"))
+        # what the arcs leave over goes to the words without an arc, by their frequency
+        failure = F.log10(DISCOUNT * F.col("arcs") / F.col("left_n") / F.greatest(1 - F.col("met"), F.lit(0.5 / mass)))
+        states = stored(states.select("state", "left_n", failure.alias("failure")), "states")
+        share = F.log10((F.col("n") - DISCOUNT) / F.col("left_n"))
+        arcs = read.join(states, "state").select(
+            "code", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"),
+            (share - F.col("failure") - F.log10("chance")).alias("score"))
+        root = F.coalesce(F.log10((F.col("n") + 0.5) / F.lit(mass)), F.lit(0.0))
+        words = counts.join(states.withColumnRenamed("state", "word"), "word", "full").select(
+            F.col("word").alias("code"), F.coalesce("n", "left_n").alias("n"), F.col("n").isNotNull().cast("int").alias("known"),
+            root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("score"))
+        weights = stored(arcs.unionByName(words), "weights", keep=True)
+        return Automaton(weights, float(np.log10(0.5 / mass)), sums["total"], least_count(weights, held))
 
 
 def score_documents(docs: DataFrame, model: Automaton) -> DataFrame:
@@ -197,6 +198,8 @@ def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, by a model of four fifths of them chosen by checksum of the id."""
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1, F.lit(False))
-    model = train_automaton(docs.filter(~held_out).select(lower_ascii(F.col("text")).alias("text")))
-    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                                               F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    with temporary_tables(spark):
+        model = train_automaton(docs.filter(~held_out).select(lower_ascii(F.col("text")).alias("text")))
+        scored = score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                                     F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+        return stored(scored, "scores", keep=True)
