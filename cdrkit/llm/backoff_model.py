@@ -1,13 +1,14 @@
 """A smoothed n-gram language model as a weighted automaton with failure arcs.
 
-Its states are the start of a text and all words seen. An arc leads from a word to
-each word that has followed it and carries the log probability of that pair. Where a
-state has no arc for the next word, its failure arc leads to the root, at a cost,
-and the root reads any word by its frequency.
-
-States and arcs are rows of one stored table, so the model grows with its corpus.
-Words and pairs are known by 64-bit hashes. Scoring adds up the weights that a text
-meets: the most frequent ones are held in memory, all others are joined.
+Its states are the start of a text and all words of the training texts. An arc leads
+from a word to each word that has followed it. Where a state has no arc for the next
+word, its failure arc leads to the root, at a cost, and the root reads any word by its
+frequency. A walk through a text keeps its state from word to word and adds up the log
+probabilities of the arcs that it takes.
+
+The whole automaton may be far larger than memory. So texts are packed into blocks, and
+each block gets just the part of the automaton that its texts can reach. Every word and
+every word pair counts, however rare. Both are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ from __future__ import annotations
 import string
 import sys
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrkit.sinks.scratch import stored, temporary_tables
@@ -28,14 +28,12 @@ from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: So many weights at most are held in memory to save joining them; scores do not depend on it.
-HELD = 1_000_000
 DISCOUNT = 0.75
 #: Codes of the places before the first and after the last word of a text.
 START, END = 0x3C79AC492BA7B653, 0x1C69B3F74AC4AE35
 SPACE = r"[\x20\x09-\x0D]+"
-#: Word pairs are counted in memory for about so many words at a time.
-COUNTED_AT_ONCE = 2_000_000
+#: A block is closed after the text with which it reaches so many words.
+BLOCK_WORDS = 1_000_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -52,154 +50,136 @@ def word_codes(text: Column) -> Column:
     return F.concat(mark(START), F.transform(words, lambda word: F.xxhash64(word)), mark(END))
 
 
-def pair_codes(states: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash for each pair of a state and the word read next, see :func:`pair_code`."""
-    bits = states.view(np.uint64)
-    return ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64) ^ words
+def pack_blocks(docs: DataFrame, block_words: int) -> DataFrame:
+    """Blocks of consecutive texts: their ids, whether to learn from them, their lengths, and their words.
 
-
-def pair_code() -> Column:
-    """The same hash for the columns ``state`` and ``word``: the state's hash turned by one bit, and the word's."""
-    return F.shiftleft("state", 1).bitwiseOR(F.shiftrightunsigned("state", 63)).bitwiseXOR(F.col("word"))
-
-
-def least_count(counts: DataFrame, most: int) -> int:
-    """The smallest count c such that at most ``most`` rows have a count of c or more.
-
-    Rows are tallied by the leading digits of their counts, so the tally stays small.
+    ``words`` has the distinct word codes of a block in ascending order, ``text`` the places
+    in it of all words, text after text.
     """
-    step = F.pow(F.lit(10.0), F.greatest(F.floor(F.log10(F.col("n"))) - 1, F.lit(0)))
-    tally = counts.groupBy((F.floor(F.col("n") / step) * step).cast("long").alias("low")).count().orderBy(F.desc("low")).collect()
-    kept, least = 0, (tally[0]["low"] * 2 if tally else 1)
-    for row in tally:
-        kept += row["count"]
-        if kept > most:
-            break
-        least = row["low"]
-    return least
-
-
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """(state, word, n): how often each word, or the end, comes right after another, or the start."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"block long, doc_ids array<{kind}>, learn array<boolean>, sizes array<int>, words array<long>, text array<int>"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            held.append(batch.column(0).flatten().to_numpy(zero_copy_only=False))
-            size += len(held[-1])
-            if size >= COUNTED_AT_ONCE:
-                yield pairs(np.concatenate(held))
-                held, size = [], 0
-        if size:
-            yield pairs(np.concatenate(held))
-
-    def pairs(codes: np.ndarray) -> pa.RecordBatch:
-        inside = codes[1:] != START
-        states, words = codes[:-1][inside], codes[1:][inside]
-        _, first, n = np.unique(pair_codes(states, words), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (states[first], words[first], n)],
-                                          names=["state", "word", "n"])
-
-    counted = texts.select(word_codes(F.col("text")).alias("codes")).mapInArrow(count, "state long, word long, n long")
-    return stored(counted.groupBy("state", "word").agg(F.sum("n").alias("n")), "pair-counts")
-
-
-class Automaton(NamedTuple):
-    """``weights`` has (code, n, known, base, score) for every word and every pair.
-
-    The scores of a text are sums over its words and pairs. A word has its root score
-    and, in ``score``, its failure cost besides; a pair's ``score`` replaces both where
-    the pair is known. ``unseen`` is the root score of a word that has no row.
+            sizes = batch.column("codes").value_lengths().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(sizes)
+            at = 0
+            while at < len(sizes):
+                end = min(np.searchsorted(ends, ends[at] - sizes[at] + block_words) + 1, len(sizes))
+                part = batch.slice(at, end - at)
+                words, text = np.unique(part.column("codes").flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+                columns = [pa.array([block]), *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (
+                    part.column("doc_id"), part.column("learn"), pa.array(sizes[at:end].astype(np.int32)), pa.array(words),
+                    pa.array(text.astype(np.int32)))]]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "learn", "sizes", "words", "text"])
+                block, at = block + 1, end
+
+    codes = word_codes(lower_ascii(F.col("text"))).alias("codes")
+    return docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), codes).mapInArrow(pack, schema)
+
+
+def steps_of(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The steps that a walk through all texts of a block takes.
+
+    Returned are the distinct (state, word) steps as single numbers, which of them each
+    step is, and the state before it and the word that it reads.
     """
-
-    weights: DataFrame
-    unseen: float
-    total: int
-    least_held: int
+    inside = text[1:] != np.searchsorted(words, START)
+    states, read = text[:-1][inside], text[1:][inside]
+    distinct, which = np.unique(states.astype(np.int64) * len(words) + read, return_inverse=True)
+    return distinct, which, states, read
 
 
-def train_automaton(texts: DataFrame, held: int = HELD) -> Automaton:
-    """Learn all words and all word pairs of ``texts`` (one column ``text``, lower-cased).
+def count_steps(blocks: DataFrame) -> DataFrame:
+    """(block, at, state, word, n): how often the block's training texts have each of its words and steps.
 
-    About ``held`` of the most frequent weights are later kept in memory.
-    """
-    with temporary_tables(texts.sparkSession):
-        pairs = count_pairs(texts)
-        counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-        sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-        mass = sums["total"] + 0.5 * (sums["distinct"] + 1)
-        chance = (F.col("seen") + 0.5) / F.lit(mass)
-        read = stored(pairs.join(counts.withColumnRenamed("n", "seen"), "word")
-                      .select(pair_code().alias("code"), "state", "n", chance.alias("chance")), "pair-chances")
-        states = read.groupBy("state").agg(F.sum("n").alias("left_n"), F.count("*").alias("arcs"), F.sum("chance").alias("met"))
-        # what the arcs leave over goes to the words without an arc, by their frequency
-        failure = F.log10(DISCOUNT * F.col("arcs") / F.col("left_n") / F.greatest(1 - F.col("met"), F.lit(0.5 / mass)))
-        states = stored(states.select("state", "left_n", failure.alias("failure")), "states")
-        share = F.log10((F.col("n") - DISCOUNT) / F.col("left_n"))
-        arcs = read.join(states, "state").select(
-            "code", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"),
-            (share - F.col("failure") - F.log10("chance")).alias("score"))
-        root = F.coalesce(F.log10((F.col("n") + 0.5) / F.lit(mass)), F.lit(0.0))
-        words = counts.join(states.withColumnRenamed("state", "word"), "word", "full").select(
-            F.col("word").alias("code"), F.coalesce("n", "left_n").alias("n"), F.col("n").isNotNull().cast("int").alias("known"),
-            root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("score"))
-        weights = stored(arcs.unionByName(words), "weights", keep=True)
-        return Automaton(weights, float(np.log10(0.5 / mass)), sums["total"], least_count(weights, held))
-
-
-def score_documents(docs: DataFrame, model: Automaton) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) for every whole text, null texts being empty.
-
-    ``base_score`` is the log10 probability by word frequency alone, ``score`` that of
-    the automaton. Rows that share a ``doc_id`` are scored one by one.
+    Steps follow the words in the order of ``at``. Those that only other texts have are
+    listed with a count of 0. ``state`` is null for single words.
     """
-    names = ["code", "known", "base", "score"]
-    frequent = model.weights.filter(F.col("n") >= model.least_held).select(names).toArrow().sort_by("code")
-    shared = docs.sparkSession.sparkContext.broadcast([frequent[name].to_numpy() for name in names])
+    names = ["block", "at", "state", "word", "n"]
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, *values = shared.value
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("codes")
-            codes = lists.flatten().to_numpy(zero_copy_only=False)
-            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            inside = codes[1:] != START
-            # a text meets the weights of its words, its start included, and of its pairs
-            wanted = np.concatenate([codes, pair_codes(codes[:-1][inside], codes[1:][inside])])
-            row = np.concatenate([row, row[1:][inside]])
-            distinct, back = np.unique(wanted, return_inverse=True)
-            at = np.minimum(np.searchsorted(held, distinct), max(len(held) - 1, 0))
-            found = held[at] == distinct if len(held) else np.zeros(len(distinct), bool)
-            here = found[back]
-            sums = [np.bincount(row[here], value[at[back[here]]], len(lists)) for value in values]
-            others = np.flatnonzero(~here)
-            others = others[np.argsort(row[others], kind="stable")]
-            ends = np.r_[0, np.cumsum(np.bincount(row[others], minlength=len(lists)))].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(np.bincount(row[:len(codes)], minlength=len(lists)) - 1),
-                 *[pa.array(x.astype(kind)) for x, kind in zip(sums, (np.int64, float, float))],
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(wanted[others]))], names=columns)
-
-    schema = (f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, base double, "
-              "score double, others array<long>")
-    columns = [column.split()[0] for column in schema.split(", ")]
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_codes(lower_ascii(F.col("text"))).alias("codes"))
-    walked = stored(rows.mapInArrow(walk, schema), "walked")
-    others = (walked.select("row", F.explode("others").alias("code")).join(model.weights, "code").groupBy("row")
-              .agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score")))
-    joined = walked.drop("others").join(others, "row", "left")
-    both = lambda name: F.col(name) + F.coalesce(f"_{name}", F.lit(0))
-    unseen = (F.col("n_tokens") - both("known")) * F.lit(model.unseen)
-    return joined.select("doc_id", "n_tokens", both("known").alias("n_known"), (both("base") + unseen).alias("base_score"),
-                         (both("score") + unseen).alias("score"))
+            for i in range(len(batch)):
+                learn, sizes, words, text = (batch.column(name)[i].values.to_numpy(zero_copy_only=False)
+                                             for name in ("learn", "sizes", "words", "text"))
+                distinct, which, _, _ = steps_of(words, text)
+                learned = np.repeat(learn.astype(float), sizes)
+                n = [np.bincount(text, learned, len(words)),
+                     np.bincount(which, np.repeat(learn.astype(float), sizes - 1), len(distinct))]
+                states, read = np.divmod(distinct, len(words))
+                size = len(words) + len(distinct)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(size, batch.column("block")[i].as_py())), pa.array(np.arange(size, dtype=np.int32)),
+                    pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(words[states])]),
+                    pa.array(np.concatenate([words, words[read]])), pa.array(np.concatenate(n).astype(np.int64))], names=names)
+
+    return blocks.drop("doc_ids").mapInArrow(count, "block long, at int, state long, word long, n long")
+
+
+def reachable_arcs(blocks: DataFrame) -> DataFrame:
+    """(block, at, n, arcs, first, is_word): counts over all training texts for the words and steps of each block.
+
+    ``arcs`` is the number of arcs that leave a word. ``first`` marks one of the blocks
+    that have a word. A word has at most one row per block, so none makes a group too large.
+    """
+    same = Window.partitionBy("state", "word")
+    first = F.min("block").over(same) == F.col("block")
+    is_word = F.col("state").isNull()
+    code = F.when(is_word, F.col("word")).when(first & (F.sum("n").over(same) > 0), F.col("state"))
+    counts = stored(count_steps(blocks).select("block", "at", F.sum("n").over(same).alias("n"), code.alias("code"),
+                                               (first & (F.col("word") != START)).alias("first"), is_word.alias("is_word")), "counts")
+    arcs = counts.filter("NOT is_word AND code IS NOT NULL").groupBy("code").agg(F.count("*").alias("arcs"))
+    words = counts.filter("is_word").join(arcs, "code", "left")
+    names = ["block", "at", "n", "arcs", "first", "is_word"]
+    return words.select(names).unionByName(counts.filter("NOT is_word").withColumn("arcs", F.lit(None).cast("long")).select(names))
+
+
+def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Score every whole text of ``docs`` by a model of those rows whose ``learn`` is true.
+
+    ``docs`` has ``doc_id``, ``text`` and ``learn``; a null ``learn`` counts as false, a null
+    text as empty. Rows that share a ``doc_id`` are scored one by one. Returned columns:
+
+    * ``doc_id``
+    * ``n_tokens``: words and the end of the text; ``n_known``: those that the model knows
+    * ``train_tokens``: words and ends that the model has learned from
+    * ``base_score``: log10 probability by word frequency alone; ``score``: that of the automaton
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    with temporary_tables(docs.sparkSession):
+        blocks = stored(pack_blocks(docs, block_words), "text-blocks")
+        arcs = stored(reachable_arcs(blocks), "reachable-arcs")
+        sums = arcs.filter("is_word AND first AND n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+        total, mass = sums["total"], sums["total"] + 0.5 * (sums["distinct"] + 1)
+
+        def walk(block: pa.Table, reachable: pa.Table) -> pa.Table:
+            doc_ids, sizes, words, text = (block.column(name).combine_chunks()[0].values for name in ("doc_ids", "sizes", "words", "text"))
+            sizes, words, text = (x.to_numpy(zero_copy_only=False) for x in (sizes, words, text))
+            distinct, which, states, read = steps_of(words, text)
+            at = reachable.column("at").to_numpy()
+            n, arcs = np.zeros(len(words) + len(distinct)), np.zeros(len(words) + len(distinct))
+            n[at] = reachable.column("n").to_numpy()
+            arcs[at] = reachable.column("arcs").fill_null(0).to_numpy()
+            root = (n[read] + 0.5) / mass
+            # an unknown word leaves the walk at the root, where nothing is paid for failing
+            left = n[states]
+            failure = np.where(left > 0, DISCOUNT * arcs[states] / np.maximum(left, 1), 1.0)
+            taken = np.maximum(n[len(words):][which] - DISCOUNT, 0) / np.maximum(left, 1)
+            row = np.repeat(np.arange(len(sizes)), sizes - 1)
+            add = lambda values: np.bincount(row, values, len(sizes))
+            return pa.table({"doc_id": doc_ids, "n_tokens": (sizes - 1).astype(np.int64), "n_known": add(n[read] > 0).astype(np.int64),
+                             "base_score": add(np.log10(root)), "score": add(np.log10(taken + failure * root))})
+
+        scored = blocks.drop("learn").groupBy("block").cogroup(arcs.select("block", "at", "n", "arcs").groupBy("block")).applyInArrow(
+            walk, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+        return stored(scored.withColumn("train_tokens", F.lit(total).cast("long")), "scores", keep=True)
 
 
 def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, by a model of four fifths of them chosen by checksum of the id."""
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1, F.lit(False))
-    with temporary_tables(spark):
-        model = train_automaton(docs.filter(~held_out).select(lower_ascii(F.col("text")).alias("text")))
-        scored = score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                                                     F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
-        return stored(scored, "scores", keep=True)
+    scored = score_documents(docs.select("doc_id", "text", (~held_out).alias("learn")))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

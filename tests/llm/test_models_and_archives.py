@@ -85,8 +85,8 @@ def test_encode_documents(spark, codec):
     assert codec.decode(rows[1].pieces) == "hello world" and all(r.restored for r in rows.values()) and rows[2].pieces == []
 
 
-@pytest.mark.parametrize("held", [0, 5, 1000])
-def test_model_counts_and_probabilities(spark, held):
+@pytest.mark.parametrize("block_words", [1, 100, 1_000_000])
+def test_model_counts_and_probabilities(spark, block_words):
     rng = random.Random(4)
     follow = {w: rng.sample("abcdefghijkl", 3) for w in "abcdefghijkl"}
 
@@ -97,35 +97,37 @@ def test_model_counts_and_probabilities(spark, held):
         return " ".join(words)
 
     train, test = [text() for _ in range(80)] + [None, "", "a once b"], [text().upper() for _ in range(20)] + ["a  new\tword", None, "a once b"]
-    low = lambda rows: spark.createDataFrame(list(enumerate(rows)), DOCS)
-    model = backoff_model.train_automaton(low(train).select(backoff_model.lower_ascii("text").alias("text")), held)
     split = lambda t: ["<start>", *(t or "").lower().split(), None]
     seen = collections.Counter(w for t in train for w in split(t)[1:])
     pairs = collections.Counter(pair for t in train for pair in zip(split(t), split(t)[1:]))
     left = collections.Counter(state for state, _ in pairs.elements())
+    arcs = collections.Counter(state for state, _ in pairs)
     total = sum(seen.values())
     root = lambda w: (seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))
 
     def chance(state, word):
-        if pairs[state, word]:
-            return (pairs[state, word] - 0.75) / left[state]
-        after = [w for s, w in pairs if s == state and pairs[s, w]]
-        return root(word) * (0.75 * len(after) / left[state] / (1 - sum(map(root, after))) if after else 1)
+        if not left[state]:
+            return root(word)
+        return max(pairs[state, word] - 0.75, 0) / left[state] + 0.75 * arcs[state] / left[state] * root(word)
 
     assert all(sum(chance(state, w) for w in [*seen, "unseen"]) == pytest.approx(1) for state in left)
-    rows = {r.doc_id: r for r in backoff_model.score_documents(low(test), model).collect()}
-    for i, t in enumerate(test):
+    docs = [(i, t, True) for i, t in enumerate(train)] + [(1000 + i, t, None if i % 2 else False) for i, t in enumerate(test)]
+    docs = spark.createDataFrame(docs, DOCS + ", learn boolean").repartition(3)
+    rows = {r.doc_id: r for r in backoff_model.score_documents(docs, block_words).collect()}
+    assert len(rows) == len(train) + len(test)
+    for i, t in [*enumerate(train), *enumerate(test, 1000)]:
         words = split(t)
-        assert (rows[i].n_tokens, rows[i].n_known) == (len(words) - 1, sum(seen[w] > 0 for w in words[1:]))
+        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words) - 1, sum(seen[w] > 0 for w in words[1:]), total)
         assert rows[i].base_score == pytest.approx(sum(math.log10(root(w)) for w in words[1:]))
-        # every pair counts, however rare it is and however few weights are held in memory
+        # every pair counts, however rare it is and however the texts fall into blocks
         assert rows[i].score == pytest.approx(sum(math.log10(chance(*pair)) for pair in zip(words, words[1:])))
 
 
 def test_scoring_without_training_text(spark):
-    docs = spark.createDataFrame([(1, "a b"), (None, None)], DOCS)
-    model = backoff_model.train_automaton(docs.select("text").limit(0))
-    assert [(r.n_tokens, r.n_known, r.score) for r in backoff_model.score_documents(docs, model).orderBy("doc_id").collect()] == [(1, 0, 0), (3, 0, 0)]
+    docs = spark.createDataFrame([(1, "a b"), (None, None), (1, "a b")], DOCS).withColumn("learn", F.lit(False))
+    rows = backoff_model.score_documents(docs).orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.n_known, r.score) for r in rows] == [(1, 0, 0), (3, 0, 0), (3, 0, 0)]
+    assert backoff_model.score_documents(docs.limit(0)).collect() == []
 
 
 def test_line_quality_on_held_out_documents(spark):
