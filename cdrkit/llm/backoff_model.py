@@ -19,8 +19,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrkit.sinks.scratch import stored, temporary_tables
@@ -91,49 +92,90 @@ def steps_of(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, which, states, read
 
 
-def count_steps(blocks: DataFrame) -> DataFrame:
-    """(block, at, state, word, n): how often the block's training texts have each of its words and steps.
+def in_order(words: np.ndarray, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a block's words and steps in ascending order, and the place of each among words, then steps."""
+    states, read = np.divmod(distinct, len(words))
+    bits = words.view(np.uint64)[states]
+    codes = np.concatenate([words, ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64) ^ words[read]])
+    order = np.argsort(codes, kind="stable")
+    return codes[order], order
 
-    Steps follow the words in the order of ``at``. Those that only other texts have are
-    listed with a count of 0. ``state`` is null for single words.
+
+def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))
+
+
+def fields(block: pa.Table | pa.RecordBatch, i: int, *names: str) -> list[np.ndarray]:
+    """Arrays held in row ``i``."""
+    return [block.column(name)[i].values.to_numpy(zero_copy_only=False) for name in names]
+
+
+def dealt(block: int, codes: np.ndarray, n: np.ndarray, ranges: int) -> pa.Table:
+    """Rows (range, block, codes, n): sorted codes with their counts, cut into equal ranges of all codes."""
+    borders = (np.arange(1, ranges) * ((1 << 64) / ranges) - (1 << 63)).astype(np.int64)
+    ends = np.append(np.searchsorted(codes, borders), len(codes))
+    return pa.table({"range": np.arange(ranges, dtype=np.int32), "block": np.full(ranges, block), "codes": lists(codes, ends),
+                     "n": lists(n.astype(np.int64), ends)})
+
+
+DEALT = "range int, block long, codes array<long>, n array<long>"
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    """Replace the counts that each block has by sums over all blocks; ``first`` marks one of the blocks with a code.
+
+    Codes are spread evenly and a block has each only once, so no range gets too large.
     """
-    names = ["block", "at", "state", "word", "n"]
+
+    def add(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        codes, n = (rows.column(name).combine_chunks() for name in ("codes", "n"))
+        ends = np.cumsum(codes.value_lengths().to_numpy())
+        _, at, which = np.unique(codes.flatten().to_numpy(), return_index=True, return_inverse=True)
+        first = np.zeros(len(which), bool)
+        first[at] = True
+        total = np.bincount(which, n.flatten().to_numpy(), len(at)).astype(np.int64)
+        return pa.table({"range": rows.column("range"), "block": rows.column("block"), "n": lists(total[which], ends),
+                         "first": lists(first, ends)})
+
+    return counts.filter(F.size("codes") > 0).groupBy("range").applyInArrow(add, "range int, block long, n array<long>, first array<boolean>")
+
+
+def joined(rows: pa.Table, name: str) -> np.ndarray:
+    """The lists of one column of a block, range after range."""
+    return rows.sort_by("range").column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def count_steps(blocks: DataFrame, ranges: int) -> DataFrame:
+    """How often the training texts of each block have its words and steps, 0 for those that only other texts have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                learn, sizes, words, text = (batch.column(name)[i].values.to_numpy(zero_copy_only=False)
-                                             for name in ("learn", "sizes", "words", "text"))
+                learn, sizes, words, text = fields(batch, i, "learn", "sizes", "words", "text")
                 distinct, which, _, _ = steps_of(words, text)
-                learned = np.repeat(learn.astype(float), sizes)
-                n = [np.bincount(text, learned, len(words)),
-                     np.bincount(which, np.repeat(learn.astype(float), sizes - 1), len(distinct))]
-                states, read = np.divmod(distinct, len(words))
-                size = len(words) + len(distinct)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(size, batch.column("block")[i].as_py())), pa.array(np.arange(size, dtype=np.int32)),
-                    pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(words[states])]),
-                    pa.array(np.concatenate([words, words[read]])), pa.array(np.concatenate(n).astype(np.int64))], names=names)
+                codes, order = in_order(words, distinct)
+                n = np.concatenate([np.bincount(text, np.repeat(learn.astype(float), sizes), len(words)),
+                                    np.bincount(which, np.repeat(learn.astype(float), sizes - 1), len(distinct))])
+                yield from dealt(batch.column("block")[i].as_py(), codes, n[order], ranges).to_batches()
 
-    return blocks.drop("doc_ids").mapInArrow(count, "block long, at int, state long, word long, n long")
+    return blocks.drop("doc_ids").mapInArrow(count, DEALT)
 
 
-def reachable_arcs(blocks: DataFrame) -> DataFrame:
-    """(block, at, n, arcs, first, is_word): counts over all training texts for the words and steps of each block.
+def count_arcs(blocks: DataFrame, steps: DataFrame, ranges: int) -> DataFrame:
+    """How many arcs leave each word of a block, an arc that several blocks have being counted in one of them."""
 
-    ``arcs`` is the number of arcs that leave a word. ``first`` marks one of the blocks
-    that have a word. A word has at most one row per block, so none makes a group too large.
-    """
-    same = Window.partitionBy("state", "word")
-    first = F.min("block").over(same) == F.col("block")
-    is_word = F.col("state").isNull()
-    code = F.when(is_word, F.col("word")).when(first & (F.sum("n").over(same) > 0), F.col("state"))
-    counts = stored(count_steps(blocks).select("block", "at", F.sum("n").over(same).alias("n"), code.alias("code"),
-                                               (first & (F.col("word") != START)).alias("first"), is_word.alias("is_word")), "counts")
-    arcs = counts.filter("NOT is_word AND code IS NOT NULL").groupBy("code").agg(F.count("*").alias("arcs"))
-    words = counts.filter("is_word").join(arcs, "code", "left")
-    names = ["block", "at", "n", "arcs", "first", "is_word"]
-    return words.select(names).unionByName(counts.filter("NOT is_word").withColumn("arcs", F.lit(None).cast("long")).select(names))
+    def count(block: pa.Table, steps: pa.Table) -> pa.Table:
+        words, text = fields(block, 0, "words", "text")
+        distinct, _, _, _ = steps_of(words, text)
+        _, order = in_order(words, distinct)
+        new = np.zeros(len(order), bool)
+        new[order] = joined(steps, "first") & (joined(steps, "n") > 0)
+        arcs = np.bincount(distinct[new[len(words):]] // len(words), minlength=len(words))
+        return dealt(block.column("block")[0].as_py(), words, arcs, ranges)
+
+    blocks = blocks.select("block", "words", "text")
+    return blocks.groupBy("block").cogroup(steps.groupBy("block")).applyInArrow(count, DEALT)
 
 
 def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -150,18 +192,24 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     kind = docs.schema["doc_id"].dataType.simpleString()
     with temporary_tables(docs.sparkSession):
         blocks = stored(pack_blocks(docs, block_words), "text-blocks")
-        arcs = stored(reachable_arcs(blocks), "reachable-arcs")
-        sums = arcs.filter("is_word AND first AND n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-        total, mass = sums["total"], sums["total"] + 0.5 * (sums["distinct"] + 1)
+        learned = F.aggregate(F.arrays_zip("learn", "sizes"), F.lit(0).cast("long"), lambda n, x: n + F.when(x.learn, x.sizes - 1).otherwise(0))
+        sums = blocks.agg(F.coalesce(F.sum(learned), F.lit(0)).alias("learned"),
+                          F.coalesce(F.sum(F.size("text") + F.size("words")), F.lit(0)).alias("all")).first()
+        ranges = sums["all"] // (2 * block_words) + 1
+        steps = stored(summed(count_steps(blocks, ranges)), "steps")
+        arcs = stored(summed(count_arcs(blocks, steps, ranges)), "arcs")
+        # each word but the end is a state, and so is the start: there are as many states as words
+        states = F.size(F.filter(F.arrays_zip("first", "n"), lambda x: x.first & (x.n > 0)))
+        total = sums["learned"]
+        mass = total + 0.5 * ((arcs.agg(F.sum(states)).first()[0] or 0) + 1)
 
         def walk(block: pa.Table, reachable: pa.Table) -> pa.Table:
-            doc_ids, sizes, words, text = (block.column(name).combine_chunks()[0].values for name in ("doc_ids", "sizes", "words", "text"))
-            sizes, words, text = (x.to_numpy(zero_copy_only=False) for x in (sizes, words, text))
+            sizes, words, text = fields(block, 0, "sizes", "words", "text")
             distinct, which, states, read = steps_of(words, text)
-            at = reachable.column("at").to_numpy()
-            n, arcs = np.zeros(len(words) + len(distinct)), np.zeros(len(words) + len(distinct))
-            n[at] = reachable.column("n").to_numpy()
-            arcs[at] = reachable.column("arcs").fill_null(0).to_numpy()
+            _, order = in_order(words, distinct)
+            n = np.zeros(len(order))
+            n[order] = joined(reachable.filter(pc.field("is_step")), "n")
+            arcs = joined(reachable.filter(~pc.field("is_step")), "n")
             root = (n[read] + 0.5) / mass
             # an unknown word leaves the walk at the root, where nothing is paid for failing
             left = n[states]
@@ -169,10 +217,12 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
             taken = np.maximum(n[len(words):][which] - DISCOUNT, 0) / np.maximum(left, 1)
             row = np.repeat(np.arange(len(sizes)), sizes - 1)
             add = lambda values: np.bincount(row, values, len(sizes))
-            return pa.table({"doc_id": doc_ids, "n_tokens": (sizes - 1).astype(np.int64), "n_known": add(n[read] > 0).astype(np.int64),
-                             "base_score": add(np.log10(root)), "score": add(np.log10(taken + failure * root))})
+            return pa.table({"doc_id": block.column("doc_ids")[0].values, "n_tokens": (sizes - 1).astype(np.int64),
+                             "n_known": add(n[read] > 0).astype(np.int64), "base_score": add(np.log10(root)),
+                             "score": add(np.log10(taken + failure * root))})
 
-        scored = blocks.drop("learn").groupBy("block").cogroup(arcs.select("block", "at", "n", "arcs").groupBy("block")).applyInArrow(
+        reachable = steps.withColumn("is_step", F.lit(True)).unionByName(arcs.withColumn("is_step", F.lit(False))).drop("first")
+        scored = blocks.drop("learn").groupBy("block").cogroup(reachable.groupBy("block")).applyInArrow(
             walk, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
         return stored(scored.withColumn("train_tokens", F.lit(total).cast("long")), "scores", keep=True)
 
