@@ -104,8 +104,9 @@ def fit_lines(features: np.ndarray, owner: np.ndarray, labels: np.ndarray, round
     line_labels = labels[owner]
     prior = float(labels.mean()) if len(labels) else 0.5
     model = LineModel(np.zeros(features.shape[1]), np.zeros((2, 2)), prior)
-    if not 0 < prior < 1:
-        model.weights[-1] = 20.0 * (prior - 0.5)
+    if not 0 < prior < 1 or not len(owner):
+        share = min(max(prior, 1e-4), 1 - 1e-4)
+        model.weights[-1] = np.log(share / (1 - share))
         return model
     followed = np.r_[False, owner[1:] == owner[:-1]]
     seen = np.zeros((2, 2))
@@ -127,6 +128,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_D
     """Fit on at most ``most`` labelled documents, chosen by hash, and their first lines.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out.
+    Without any labelled line, all texts get one score: the share of good labels, or one half.
     """
     chosen = (labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
@@ -154,6 +156,6 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
 def line_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents; a fifth of them, by checksum of the id, is held out from training."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
     scored = score_documents(docs, train_quality_model(docs, labels.filter(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

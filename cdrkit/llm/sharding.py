@@ -80,6 +80,11 @@ def load_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
     return versions.filter(F.col("version") == wanted)
 
 
+def has_slot_map(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def place_records(records: DataFrame, slot_map: DataFrame, order: list[str], slot: str = "virtual_slot") -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard, counted from 0.
 
@@ -107,7 +112,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, map_path: str | None = Non
                                  F.crc32(text).alias("text_crc32"), virtual_slot(F.col("doc_id")).alias("virtual_slot")),
                      "shard-records")
     spark = docs.sparkSession
-    current = None if map_path is None else load_slot_map(spark, map_path)
+    current = load_slot_map(spark, map_path) if map_path and has_slot_map(spark, map_path) else None
     path = map_path or scratch_path(spark, "slot-map")
     save_slot_map(rebalance(slot_loads(records), shards, current), path)
     placed = place_records(records, load_slot_map(spark, path), ["doc_id", "size", "text_crc32"])

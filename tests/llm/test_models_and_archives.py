@@ -162,3 +162,12 @@ def test_words_end_at_ascii_breaks_only(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), DOCS).select("text", F.size(backoff_model.word_codes(F.col("text"))).alias("n"))
     for row in rows.collect():
         assert row.n == len([w for w in re.split(r"[\x20\x09-\x0D]+", row.text) if w]) + 2
+
+
+def test_line_quality_without_labelled_lines(spark):
+    docs = spark.createDataFrame([(1, "a line"), (2, None), (None, "another\nline")], DOCS)
+    kind = "doc_id long, quality int"
+    for labels, expected in [([], 0.5), ([(7, 1)], 0.5), ([(2, 1)], 1.0), ([(None, 1), (1, None)], 0.5)]:
+        model = line_quality.train_quality_model(docs, spark.createDataFrame(labels, kind))
+        assert [r.score for r in line_quality.score_documents(docs, model).collect()] == pytest.approx([expected] * 3, abs=1e-3)
+    assert line_quality.score_documents(docs.limit(0), model).collect() == []

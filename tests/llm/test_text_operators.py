@@ -121,6 +121,14 @@ def test_rebalancing_moves_few_slots(spark, tmp_path):
     assert sum(new[s] == 4 for s in moved) >= len(moved) - 5
 
 
+def test_slot_map_is_started_and_continued(spark, tmp_path):
+    docs, path = make_docs(spark, ["x" * i for i in range(300)]), str(tmp_path / "new-map")
+    first = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 4, path).collect()}
+    second = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 5, path).collect()}
+    assert [sharding.load_slot_map(spark, path, v).count() for v in (1, 2)] == [sharding.SLOTS] * 2
+    assert set(second.values()) == set(range(5)) and sum(first[i] == second[i] for i in first) > 150
+
+
 def test_sharding_an_empty_table(spark):
     assert sharding.shard_documents(make_docs(spark, ["x"]).limit(0)).count() == 0
 
