@@ -51,14 +51,24 @@ def word_codes(text: Column) -> Column:
     return F.concat(mark(START), F.transform(words, lambda word: F.xxhash64(word)), mark(END))
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: alike bytes stand together and take little room when compressed."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    """Undo :func:`to_bytes`."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pack_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Blocks of consecutive texts: their ids, whether to learn from them, their lengths, and their words.
 
     ``words`` has the distinct word codes of a block in ascending order, ``text`` the places
-    in it of all words, text after text.
+    in it of all words, text after text; see :func:`to_bytes`.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"block long, doc_ids array<{kind}>, learn array<boolean>, sizes array<int>, words array<long>, text array<int>"
+    schema = f"block long, doc_ids array<{kind}>, learn array<boolean>, sizes array<int>, words binary, text binary"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -71,8 +81,8 @@ def pack_blocks(docs: DataFrame, block_words: int) -> DataFrame:
                 part = batch.slice(at, end - at)
                 words, text = np.unique(part.column("codes").flatten().to_numpy(zero_copy_only=False), return_inverse=True)
                 columns = [pa.array([block]), *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (
-                    part.column("doc_id"), part.column("learn"), pa.array(sizes[at:end].astype(np.int32)), pa.array(words),
-                    pa.array(text.astype(np.int32)))]]
+                    part.column("doc_id"), part.column("learn"), pa.array(sizes[at:end].astype(np.int32)))],
+                    pa.array([to_bytes(words)]), pa.array([to_bytes(text.astype(np.int32))])]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "learn", "sizes", "words", "text"])
                 block, at = block + 1, end
 
@@ -105,20 +115,19 @@ def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))
 
 
-def fields(block: pa.Table | pa.RecordBatch, i: int, *names: str) -> list[np.ndarray]:
-    """Arrays held in row ``i``."""
-    return [block.column(name)[i].values.to_numpy(zero_copy_only=False) for name in names]
+def words_and_text(blocks: pa.Table | pa.RecordBatch, i: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    return from_bytes(blocks.column("words")[i].as_py(), np.int64), from_bytes(blocks.column("text")[i].as_py(), np.int32)
 
 
 def dealt(block: int, codes: np.ndarray, n: np.ndarray, ranges: int) -> pa.Table:
     """Rows (range, block, codes, n): sorted codes with their counts, cut into equal ranges of all codes."""
     borders = (np.arange(1, ranges) * ((1 << 64) / ranges) - (1 << 63)).astype(np.int64)
     ends = np.append(np.searchsorted(codes, borders), len(codes))
-    return pa.table({"range": np.arange(ranges, dtype=np.int32), "block": np.full(ranges, block), "codes": lists(codes, ends),
-                     "n": lists(n.astype(np.int64), ends)})
+    return pa.table({"range": np.arange(ranges, dtype=np.int32), "block": np.full(ranges, block),
+                     "codes": [to_bytes(part) for part in np.split(codes, ends[:-1])], "n": lists(n.astype(np.int64), ends)})
 
 
-DEALT = "range int, block long, codes array<long>, n array<long>"
+DEALT = "range int, block long, codes binary, n array<long>"
 
 
 def summed(counts: DataFrame) -> DataFrame:
@@ -129,16 +138,17 @@ def summed(counts: DataFrame) -> DataFrame:
 
     def add(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        codes, n = (rows.column(name).combine_chunks() for name in ("codes", "n"))
-        ends = np.cumsum(codes.value_lengths().to_numpy())
-        _, at, which = np.unique(codes.flatten().to_numpy(), return_index=True, return_inverse=True)
+        codes = np.concatenate([from_bytes(part.as_py(), np.int64) for part in rows.column("codes")])
+        n = rows.column("n").combine_chunks()
+        ends = np.cumsum(n.value_lengths().to_numpy())
+        _, at, which = np.unique(codes, return_index=True, return_inverse=True)
         first = np.zeros(len(which), bool)
         first[at] = True
         total = np.bincount(which, n.flatten().to_numpy(), len(at)).astype(np.int64)
         return pa.table({"range": rows.column("range"), "block": rows.column("block"), "n": lists(total[which], ends),
                          "first": lists(first, ends)})
 
-    return counts.filter(F.size("codes") > 0).groupBy("range").applyInArrow(add, "range int, block long, n array<long>, first array<boolean>")
+    return counts.filter(F.size("n") > 0).groupBy("range").applyInArrow(add, "range int, block long, n array<long>, first array<boolean>")
 
 
 def joined(rows: pa.Table, name: str) -> np.ndarray:
@@ -152,7 +162,8 @@ def count_steps(blocks: DataFrame, ranges: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                learn, sizes, words, text = fields(batch, i, "learn", "sizes", "words", "text")
+                learn, sizes = (batch.column(name)[i].values.to_numpy(zero_copy_only=False) for name in ("learn", "sizes"))
+                words, text = words_and_text(batch, i)
                 distinct, which, _, _ = steps_of(words, text)
                 codes, order = in_order(words, distinct)
                 n = np.concatenate([np.bincount(text, np.repeat(learn.astype(float), sizes), len(words)),
@@ -166,7 +177,7 @@ def count_arcs(blocks: DataFrame, steps: DataFrame, ranges: int) -> DataFrame:
     """How many arcs leave each word of a block, an arc that several blocks have being counted in one of them."""
 
     def count(block: pa.Table, steps: pa.Table) -> pa.Table:
-        words, text = fields(block, 0, "words", "text")
+        words, text = words_and_text(block)
         distinct, _, _, _ = steps_of(words, text)
         _, order = in_order(words, distinct)
         new = np.zeros(len(order), bool)
@@ -194,8 +205,8 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
         blocks = stored(pack_blocks(docs, block_words), "text-blocks")
         learned = F.aggregate(F.arrays_zip("learn", "sizes"), F.lit(0).cast("long"), lambda n, x: n + F.when(x.learn, x.sizes - 1).otherwise(0))
         sums = blocks.agg(F.coalesce(F.sum(learned), F.lit(0)).alias("learned"),
-                          F.coalesce(F.sum(F.size("text") + F.size("words")), F.lit(0)).alias("all")).first()
-        ranges = sums["all"] // (2 * block_words) + 1
+                          F.coalesce(F.sum(F.octet_length("text") / 4 + F.octet_length("words") / 8), F.lit(0)).alias("all")).first()
+        ranges = int(sums["all"] // (2 * block_words)) + 1
         steps = stored(summed(count_steps(blocks, ranges)), "steps")
         arcs = stored(summed(count_arcs(blocks, steps, ranges)), "arcs")
         # each word but the end is a state, and so is the start: there are as many states as words
@@ -204,7 +215,8 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
         mass = total + 0.5 * ((arcs.agg(F.sum(states)).first()[0] or 0) + 1)
 
         def walk(block: pa.Table, reachable: pa.Table) -> pa.Table:
-            sizes, words, text = fields(block, 0, "sizes", "words", "text")
+            sizes = block.column("sizes")[0].values.to_numpy()
+            words, text = words_and_text(block)
             distinct, which, states, read = steps_of(words, text)
             _, order = in_order(words, distinct)
             n = np.zeros(len(order))
