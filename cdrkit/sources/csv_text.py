@@ -9,11 +9,12 @@ whole file, so one very large file does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrkit.operators.joins import broadcast_if_small
 from cdrkit.schema import CALL_COLUMNS, CALL_HEADER_TITLES
+from cdrkit.sinks.scratch import stored
 
 BOM = "﻿"
 
@@ -93,18 +94,25 @@ def rows_as_maps(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "line_no", F.map_from_arrays("keys", values).alias("fields"))
 
 
-def read_csv_lines(spark, path: str, charset: str = "UTF-8") -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
     """Lines of every CSV file under ``path`` as (file_name, line_no, line).
 
-    Each file is read whole by one task so line numbers are exact (a CSV export
-    is a bounded unit). Lines are decoded from ``charset``; GBK needs the Java
-    charset table, which :func:`cdrkit.session.enable_gbk` turns on.
+    Large files are read in splits by many tasks. A line's number is its place in its
+    split, shifted by the lines of the file's earlier splits. The numbered lines are stored
+    once in scratch space, so that places and shifts come from the same splits.
+
+    Lines end with a line feed, or a carriage return and a line feed. They are decoded from
+    ``charset``, in which a line feed must be a single byte, as in UTF-8 and GBK. GBK needs
+    the Java charset table, which :func:`cdrkit.session.enable_gbk` turns on. An empty file
+    has no lines.
     """
-    files = (spark.read.format("binaryFile").load(path)
-             .select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                     F.decode(F.col("content"), charset).alias("_text")))
-    parts = F.split("_text", "\r?\n", -1)
-    # a final line break ends the last line; it does not start an empty one
-    lines = F.when(F.col("_text").rlike("\n\\z"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), charset), "\r\\z", "")
+    # file names come with escapes, where a plus sign stands for itself
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = stored(spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("id"), text.alias("line")), "csv-lines")
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    shifts = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(shifts, ["file", "split"]).select("file_name", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), "line")

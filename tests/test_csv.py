@@ -54,3 +54,23 @@ def test_load_csv_files_from_folder(spark, tmp_path):
     for df in (utf, gbk):
         rows = df.collect()
         assert len(rows) == 1 and rows[0].record_type_two == "语音" and rows[0].call_address == "0510"
+
+
+def test_large_file_is_read_in_splits(spark, tmp_path):
+    from cdrkit.session import enable_gbk
+    from cdrkit.sources.csv_text import read_csv_lines
+
+    # made-up lines, some of them empty, in two files with different line ends
+    files = {"话单 1+2%.csv": ([f"号码{i},{'x' * (i % 50)}" if i % 7 else "" for i in range(4000)], "\r\n"), "b.csv": (["a,b", "", "c,d"], "\n")}
+    for name, (lines, end) in files.items():
+        (tmp_path / name).write_bytes((end.join(lines) + end * (name != "b.csv")).encode("gbk"))
+    (tmp_path / "empty.csv").write_bytes(b"")
+    enable_gbk(spark)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        rows = read_csv_lines(spark, str(tmp_path), "GBK").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, rows)) == sorted((name, i, line) for name, (lines, _) in files.items() for i, line in enumerate(lines, 1))
