@@ -50,9 +50,11 @@ def split_records(records: DataFrame, key: Sequence[str] = ("row_key",)) -> tupl
     return good, rejects
 
 
-def details_rows(good: DataFrame, ticket_id: str | Column = "", key: Sequence[str] = ("row_key",)) -> DataFrame:
+def details_rows(good: DataFrame, ticket_id: str | Column = "", key: Sequence[str] = ("row_key",),
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Typed call-detail rows of good records, after the columns of ``keep`` as they are."""
     return good.select(
-        stable_id(F.lit("details"), *key).alias("ticket_details_id"),
+        *keep, stable_id(F.lit("details"), *key).alias("ticket_details_id"),
         F.lit(ticket_id).alias("ticket_id"),
         "record_type_one", "record_type_two",
         call_timestamp("call_date", "call_time").alias("call_date"),

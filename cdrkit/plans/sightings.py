@@ -89,6 +89,44 @@ def home_and_work_cells(sightings: DataFrame) -> DataFrame:
     return best.select("number", *cell("home"), count("home", "home_nights"), *cell("work"), count("work", "work_days"))
 
 
+def nearest_places(sightings: DataFrame, towers: DataFrame) -> DataFrame:
+    """Sightings in cells without a known place, with ``before`` and ``after``: where the number was last and next seen.
+
+    A place has a time ``at`` in microseconds and ``lat`` and ``lng``. One at the same moment counts
+    as before. Each hour of a number is searched alone, then the hours around it give what it lacks,
+    so one busy number is spread over many tasks.
+    """
+    at = F.unix_micros(F.col("seen_at").cast("timestamp")).alias("at")
+    rows = distinct_sightings(sightings).join(cell_places(towers), ["lai", "ci"], "left").select(
+        "number", F.date_trunc("HOUR", "seen_at").alias("hour"), at, "lai", "ci", "lat", "lng")
+    known = rows.filter("lat IS NOT NULL").groupBy("number", "hour", "at").agg(F.min(F.struct("lai", "ci", "lat", "lng")).alias("cell"))
+    known = known.select("number", "hour", "at", F.lit(None).cast("long").alias("lai"), F.lit(None).cast("long").alias("ci"),
+                         F.struct("at", "cell.lat", "cell.lng").alias("place"))
+    rows = rows.filter("lat IS NULL").select("number", "hour", "at", "lai", "ci").unionByName(known, allowMissingColumns=True)
+    inside, around = Window.partitionBy("number", "hour").orderBy("at"), Window.partitionBy("number").orderBy("hour")
+    hours = rows.groupBy("number", "hour").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    hours = hours.select("number", "hour", F.last("last", True).over(around.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+                         F.first("first", True).over(around.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    found = (rows.withColumn("before", F.last("place", True).over(inside.rangeBetween(Window.unboundedPreceding, 0)))
+             .withColumn("after", F.first("place", True).over(inside.rangeBetween(1, Window.unboundedFollowing))))
+    return found.filter("place IS NULL").join(hours, ["number", "hour"]).select(
+        "number", "at", "lai", "ci", F.coalesce("before", "_earlier").alias("before"), F.coalesce("after", "_later").alias("after"))
+
+
+def place_unknown_cells(sightings: DataFrame, towers: DataFrame, max_minutes: float = 60) -> DataFrame:
+    """(lai, ci, lat, lng, clues, phones): where cells without a known place probably stand.
+
+    Each sighting there gives up to two clues: the place where the same number was last seen, and
+    where it was seen next, if at most ``max_minutes`` away. Of several known cells at one
+    moment the smallest counts. The estimate is the median of the clues, for latitude and longitude
+    alone. Cells without a clue are left out.
+    """
+    near = nearest_places(sightings, towers).select("number", "at", "lai", "ci", F.explode(F.array("before", "after")).alias("clue"))
+    near = near.filter(F.abs(F.col("clue.at") - F.col("at")) <= max_minutes * 60e6)
+    return near.groupBy("lai", "ci").agg(F.median("clue.lat").alias("lat"), F.median("clue.lng").alias("lng"),
+                                         F.count("*").alias("clues"), F.count_distinct("number").alias("phones"))
+
+
 def co_located_numbers(sightings: DataFrame, threshold: float = 0.5, min_slots: int = 5) -> DataFrame:
     """(number_a, number_b, shared): numbers that share most of their slots, a slot being a cell in one hour.
 
@@ -128,6 +166,10 @@ def home_and_work_cells_job(spark: SparkSession, folder: str) -> DataFrame:
     return home_and_work_cells(read_table(spark, folder, "cell_sightings"))
 
 
+def place_unknown_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    return place_unknown_cells(read_table(spark, folder, "cell_sightings"), read_table(spark, folder, "towers"))
+
+
 def co_located_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
     return co_located_numbers(read_table(spark, folder, "cell_sightings"))
 
@@ -160,3 +202,17 @@ SELECT number, h.lai AS home_lai, h.ci AS home_ci, coalesce(h.days, 0) AS home_n
        w.lai AS work_lai, w.ci AS work_ci, coalesce(w.days, 0) AS work_days
 FROM h FULL JOIN w USING (number)
 """
+
+PLACE_UNKNOWN_CELLS_SQL = """
+WITH places AS (SELECT ac AS lai, ci, arg_min(lat, id) AS lat, arg_min(lng, id) AS lng FROM towers
+                WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 GROUP BY ac, ci),
+s AS (SELECT DISTINCT number, seen_at, lai, ci, lat, lng FROM cell_sightings LEFT JOIN places USING (lai, ci)
+      WHERE number IS NOT NULL AND seen_at IS NOT NULL AND lai IS NOT NULL AND ci IS NOT NULL),
+k AS (SELECT number, seen_at, lat, lng FROM s WHERE lat IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY number, seen_at ORDER BY lai, ci) = 1),
+u AS (SELECT number, seen_at, lai, ci FROM s WHERE lat IS NULL),
+clues AS (SELECT u.*, k.lat, k.lng, k.seen_at AS near_at FROM u ASOF JOIN k ON u.number = k.number AND u.seen_at >= k.seen_at
+          UNION ALL SELECT u.*, k.lat, k.lng, k.seen_at FROM u ASOF JOIN k ON u.number = k.number AND u.seen_at < k.seen_at)
+SELECT lai, ci, median(lat) AS lat, median(lng) AS lng, count(*) AS clues, count(DISTINCT number) AS phones
+FROM clues WHERE abs(epoch_us(near_at) - epoch_us(seen_at)) <= 3600000000 GROUP BY lai, ci
+"""

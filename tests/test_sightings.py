@@ -11,7 +11,8 @@ from tests.compare import assert_same, duck
 SIGHTINGS = "number string, seen_at timestamp_ntz, lai long, ci long"
 
 
-@pytest.mark.parametrize("job,sql", [(S.impossible_travel_job, S.IMPOSSIBLE_TRAVEL_SQL), (S.home_and_work_cells_job, S.HOME_AND_WORK_CELLS_SQL)])
+@pytest.mark.parametrize("job,sql", [(S.impossible_travel_job, S.IMPOSSIBLE_TRAVEL_SQL), (S.home_and_work_cells_job, S.HOME_AND_WORK_CELLS_SQL),
+                                     (S.place_unknown_cells_job, S.PLACE_UNKNOWN_CELLS_SQL)])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
@@ -31,6 +32,15 @@ def test_travel_across_hours_and_at_equal_times(spark):
     assert all(abs(r.distance_km - 111.19) < 0.01 for r in found)
 
 
+def test_unknown_cells_stand_between_their_neighbours(spark):
+    at = lambda *time: dt.datetime(2024, 3, 1, *time)
+    towers = spark.createDataFrame([(i, 5, i, 30.0 + i, 100.0 - i) for i in (1, 2, 3)], "id long, ac long, ci long, lat double, lng double")
+    rows = [("a", at(9, 30), 5, 1), ("a", at(10), 6, 1), ("a", at(10), 5, 3), ("a", at(10), 5, 2), ("a", at(11), 5, 3), ("a", at(11), 5, 3),
+            ("b", at(7), 5, 1), ("b", at(8, 0, 1), 6, 1), ("b", at(12), 6, 2), ("c", at(9, 59), 6, 3), ("c", at(10, 1), 5, 1)]
+    found = S.place_unknown_cells(spark.createDataFrame(rows, SIGHTINGS), towers).collect()
+    assert sorted(map(tuple, found)) == [(6, 1, 32.5, 97.5, 2, 1), (6, 3, 31.0, 99.0, 1, 1)]
+
+
 def test_companions_are_found_in_a_crowded_slot(spark):
     rng = random.Random(1)
     slot = lambda i: (dt.datetime(2024, 1, 1) + dt.timedelta(hours=i // 7), 1, i % 7)
