@@ -1,9 +1,12 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or with one word changed.
+"""Removing lines that repeat an earlier line of the corpus, exactly or with one word or character changed.
 
 Near-equal lines are found by their deletion neighbourhood: two lines are within
-one word edit if and only if they become equal when at most one word is deleted
-from each. Every line offers hashes of itself without one word, and equal hashes
+one edit if and only if they become equal when at most one unit is deleted
+from each. Every line offers hashes of itself without one unit, and equal hashes
 meet. Only the earliest line of each meeting is passed on, never all pairs.
+
+The units are words. Lines of few words, such as titles and text in scripts without
+spaces, are compared by characters instead.
 """
 
 from __future__ import annotations
@@ -22,8 +25,10 @@ from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Shorter lines are only compared exactly: one word would be too large a part of them.
+#: In lines of fewer words, one word is too large a part: there, one character may differ.
 MIN_WORDS = 8
+#: Lines of fewer words and characters must be equal: one character may be all that tells them apart.
+MIN_CHARS = 20
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
 
@@ -33,19 +38,26 @@ def trimmed_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
 
 
-def _half_keys() -> Column:
-    """Hashes of a line's halves, as they would look to a partner of the same length or one word shorter.
+def line_units(line: Column, min_words: int) -> Column:
+    """The words of a line, or its characters if it has fewer than ``min_words`` words."""
+    words = F.split(line, " ")
+    return F.when(F.size(words) >= min_words, words).otherwise(F.split(line, ""))
+
+
+def _half_keys(first: str, last: str, n: str, kind: int) -> Column:
+    """Hashes of a line's halves, as they would look to a partner of the same length or one unit shorter.
 
-    One edit leaves one half untouched, so a line that shares no half has no partner.
+    ``first`` and ``last`` are SQL for the first and last {k} units of ``_line``, which has ``n``. One edit leaves
+    one half untouched, so a line that shares no half has no partner.
     """
-    half = lambda n: f"""xxhash64({n}, 1, substring_index(_line, ' ', ({n}) div 2)),
-        xxhash64({n}, 2, substring_index(_line, ' ', ({n}) div 2 - ({n})))"""
-    return F.expr(f"array({half('_n')}, {half('_n - 1')})")
+    half = lambda n: f"""xxhash64({n}, {kind}, {first.format(k=f'({n}) div 2')}),
+        xxhash64({n}, {kind + 1}, {last.format(k=f'({n}) - ({n}) div 2')})"""
+    return F.expr(f"array({half(n)}, {half(f'{n} - 1')})")
 
 
 @F.pandas_udf(ArrayType(LongType()))
 def deletion_hashes(codes: pd.Series) -> pd.Series:
-    """Hashes of a word sequence without its first, second, ... word; the last entry is that of the whole."""
+    """Hashes of a sequence without its first, second, ... unit; the last entry is that of the whole."""
 
     def one(words: np.ndarray) -> np.ndarray:
         words = np.asarray(words, np.int64).view(np.uint64)
@@ -62,7 +74,9 @@ def earliest_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(line, halves): the first occurrence (doc_id, line_no) of every distinct line that is not blank."""
     lines = docs.select("doc_id", F.posexplode(trimmed_lines(F.col("text"))).alias("line_no", "_line")).filter("_line != ''")
     spaces = F.char_length("_line") - F.char_length(F.replace("_line", F.lit(" ")))
-    halves = F.when(F.col("_n") >= min_words, _half_keys())
+    by_words = _half_keys("substring_index(_line, ' ', {k})", "substring_index(_line, ' ', -({k}))", "_n", 1)
+    by_chars = _half_keys("left(_line, {k})", "right(_line, {k})", "char_length(_line)", 3)
+    halves = F.when(F.col("_n") >= min_words, by_words).when(F.char_length("_line") >= MIN_CHARS, by_chars)
     keyed = lines.withColumn("_n", spaces + 1).select(F.xxhash64(F.lit(1), "_line").alias("k1"), F.xxhash64(F.lit(2), "_line").alias("k2"),
                          F.struct("doc_id", "line_no").alias("line"), halves.alias("halves"))
     parts = [F.max(F.col("halves")[i]).alias(f"h{i}") for i in range(4)]
@@ -70,8 +84,8 @@ def earliest_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "line", F.when(F.col("h0").isNotNull(), F.array("h0", "h1", "h2", "h3")).alias("halves"))
 
 
-def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(line): distinct lines within one word edit of an earlier distinct line."""
+def near_repeats(docs: DataFrame, firsts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(line): distinct lines within one edit of an earlier distinct line."""
     halves = firsts.filter("halves IS NOT NULL").select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
     suspects = halves.join(shared, "half", "left_semi").groupBy("line.doc_id").agg(F.collect_set("line.line_no").alias("_at"))
@@ -79,9 +93,10 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     words = (docs.select("doc_id", "text").join(suspects, F.col("doc_id").eqNullSafe(F.col("_doc")))
              .select("doc_id", "_at", F.posexplode(trimmed_lines(F.col("text"))).alias("line_no", "_line"))
              .filter(F.array_contains("_at", F.col("line_no")))
-             .select(F.struct("doc_id", "line_no").alias("line"), F.split("_line", " ").alias("words")))
+             .select(F.struct("doc_id", "line_no").alias("line"), line_units(F.col("_line"), min_words).alias("words"),
+                     (F.size(F.split("_line", " ")) >= min_words).alias("by_words")))
     words = stored(words.dropDuplicates(["line"]), "suspect-words")
-    hashes = deletion_hashes(F.transform("words", lambda word: F.xxhash64(word)))
+    hashes = deletion_hashes(F.transform("words", lambda word: F.xxhash64("by_words", word)))
     entries = stored(words.select("line", F.size("words").alias("n"), F.posexplode(hashes).alias("without", "hash")), "deletions")
     met = entries.groupBy("hash").agg(F.count("*").alias("k")).filter("k > 1").select("hash")
     entries = stored(entries.join(met, "hash", "left_semi"), "met-deletions")
@@ -98,7 +113,7 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def within_one_edit(a: str, b: str) -> Column:
-    """True where two word arrays differ by at most one replaced, added or removed word."""
+    """True where two arrays differ by at most one replaced, added or removed entry."""
     same = f"coalesce(array_min(filter(sequence(0, size({a})), i -> NOT get({a}, i) <=> get({b}, i))), size({a}))"
     rest = lambda x, skip: f"slice({x}, {same} + 1 + {skip}, size({x}) + 1)"
     return F.expr(f"""CASE size({a}) - size({b}) WHEN 0 THEN {rest(a, 1)} = {rest(b, 1)}
@@ -109,15 +124,17 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Return ``docs`` with the lines that repeat an earlier one taken out of ``text``.
 
     Lines are ordered by ``doc_id`` and place. A line goes if it equals an earlier
-    one, apart from white space at its ends, or if it has at least ``min_words``
-    words and an earlier line is at most one word edit away. Blank lines stay. A
+    one, apart from white space at its ends, or if an earlier line is at most one edit
+    away. Among lines of ``min_words`` words or more, an edit replaces, adds or removes a
+    word; among lines of fewer words but at least ``MIN_CHARS`` characters, a character. Shorter
+    lines must be equal. Blank lines stay. A
     text that loses nothing is returned as it was, a null text stays null. Rows that
     share a ``doc_id`` count as copies of one document. Added columns: ``n_lines``
     with a word before, and ``n_removed``.
     """
     with temporary_tables(docs.sparkSession):
         firsts = stored(earliest_lines(docs, min_words), "earliest-lines")
-        kept = firsts.select("line").join(near_repeats(docs, firsts), "line", "left_anti")
+        kept = firsts.select("line").join(near_repeats(docs, firsts, min_words), "line", "left_anti")
         kept = kept.groupBy("line.doc_id").agg(F.collect_list("line.line_no").alias("_kept"))
         kept = stored(kept.withColumnRenamed("doc_id", "_doc"), "kept-lines", keep=True)
     joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").drop("_doc")

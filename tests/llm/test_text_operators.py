@@ -183,13 +183,18 @@ def test_line_dedup_matches_brute_force(spark):
             words[at:at + (kind != 1)] = [[words[at]], ["new"], [], [f"z{rng.randrange(4)}"], [words[at]]][kind]
             lines.append(rng.choice(["", " "]) + " ".join(words))
         texts.append("\n".join(lines + [""] * rng.randrange(2)))
-    texts += [None, "", "\n\n", "one\none"]
+    # made-up lines of few words with small differences, and some of one long word
+    texts += [None, "", "\n\n", "one\none", "Chapter One: The Long Road Home", "Chapter One: The Long Roads Home\nChapter Two: The Long Road Home",
+              "今天天气很好我们一起去公园散步然后回家吃饭吧", "今天天气很好我们一起去公园跑步然后回家吃饭吧", "今天天气很好我们一起去公园跑步后回家吃饭", "公园散步然后\n公园跑步然后",
+              "a b c d e f g h i j k l m n o p q r s t", "abcdefghijklmnopqrst", "abcdefghijklmnopqrs\nabcdefghij klmnopqrst"]
+    similar = lambda a, b: one_word_apart(*((a, b) if min(len(a), len(b)) >= 8 else (" ".join(a), " ".join(b)))) if (
+        min(len(a), len(b)) >= 8 or max(len(a), len(b)) < 8 and min(len(" ".join(a)), len(" ".join(b))) >= 20) else False
     seen, expected = [], {}
     for number, text in enumerate(texts):
         left = []
         for line in (text or "").split("\n"):
             words = line.strip(" \t\r").split(" ")
-            repeat = line.strip() and any(words == old or min(len(words), len(old)) >= 8 and one_word_apart(words, old) for old in seen)
+            repeat = line.strip() and any(words == old or similar(words, old) for old in seen)
             if line.strip():
                 seen.append(words)
             if not repeat:
