@@ -23,8 +23,10 @@ from cdrkit.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Bounds of the training sample: documents, and lines taken from each of them.
-SAMPLE_DOCUMENTS, SAMPLE_LINES = 6000, 60
+#: Bound of the training sample, and how many of its documents one task learns from.
+SAMPLE_DOCUMENTS, PART_DOCUMENTS = 6000, 750
+#: Long documents are learned from in stretches of so many lines.
+STRETCH = 64
 LONG_WORD = 30
 MARKS = re.compile(r"[#*$%&|<>{}\[\]=_~^\\]")
 
@@ -39,11 +41,11 @@ def line_features(line: str) -> tuple[float, ...]:
             min(size / n, LONG_WORD) / 10, min(size, 400) / 400, float(n < 4), float(line[-1:] in ".!?:\"'"))
 
 
-def featurize(texts: list[str], most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def featurize(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(features with neighbours, line lengths, document number) for all lines that are not blank."""
     rows, sizes, owners = [], [], []
     for number, text in enumerate(texts):
-        lines = [line for line in text.split("\n") if line.strip()][:most]
+        lines = [line for line in text.split("\n") if line.strip()]
         rows.extend(map(line_features, lines))
         sizes.extend(map(len, lines))
         owners.extend([number] * len(lines))
@@ -99,22 +101,20 @@ class LineModel:
         return np.where(total > 0, np.bincount(owner, sizes * good, len(texts)) / np.maximum(total, 1), self.prior)
 
 
-def fit_lines(features: np.ndarray, owner: np.ndarray, labels: np.ndarray, rounds: int = 200) -> LineModel:
-    """Fit by gradient ascent on the likelihood, every line carrying its document's label."""
-    line_labels = labels[owner]
-    prior = float(labels.mean()) if len(labels) else 0.5
+def fit_lines(features: np.ndarray, chains: np.ndarray, labels: np.ndarray, prior: float, rounds: int = 200) -> LineModel:
+    """Fit by gradient ascent on the likelihood. Every line has a label, and a chain of lines is one sequence."""
     model = LineModel(np.zeros(features.shape[1]), np.zeros((2, 2)), prior)
-    if not 0 < prior < 1 or not len(owner):
+    if not 0 < prior < 1 or not len(labels):
         share = min(max(prior, 1e-4), 1 - 1e-4)
         model.weights[-1] = np.log(share / (1 - share))
         return model
-    followed = np.r_[False, owner[1:] == owner[:-1]]
+    followed = np.r_[False, chains[1:] == chains[:-1]]
     seen = np.zeros((2, 2))
-    np.add.at(seen, (line_labels[followed], line_labels[followed]), 1)
+    np.add.at(seen, (labels[np.flatnonzero(followed) - 1], labels[followed]), 1)
     memory = [np.zeros(features.shape[1] + 4), np.zeros(features.shape[1] + 4)]
     for step in range(1, rounds + 1):
-        good, pairs = model.marginals(features, owner)
-        slope = np.r_[features.T @ (line_labels - good), (seen - pairs[followed].sum(axis=0)).ravel()] / len(owner)
+        good, pairs = model.marginals(features, chains)
+        slope = np.r_[features.T @ (labels - good), (seen - pairs[followed].sum(axis=0)).ravel()] / len(chains)
         slope -= 1e-4 * np.r_[model.weights, model.steps.ravel()]
         memory[0] = 0.9 * memory[0] + 0.1 * slope
         memory[1] = 0.99 * memory[1] + 0.01 * slope ** 2
@@ -124,20 +124,35 @@ def fit_lines(features: np.ndarray, owner: np.ndarray, labels: np.ndarray, round
     return model
 
 
+def fit_documents(docs: pd.DataFrame) -> pd.DataFrame:
+    """Model of some whole labelled documents as one row: number of documents, share of good ones, weights and steps."""
+    docs = docs.sort_values(["quality", "text"])
+    labels = docs["quality"].to_numpy(int)
+    features, _, owner = featurize(list(docs["text"]))
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    # a stretch ends where the document or the count of its lines does
+    chains = np.cumsum(place % STRETCH == 0)
+    model = fit_lines(features, chains, labels[owner], labels.mean())
+    return pd.DataFrame([{"n": len(docs), "prior": model.prior, "weights": model.weights, "steps": model.steps.ravel()}])
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LineModel:
-    """Fit on at most ``most`` labelled documents, chosen by hash, and their first lines.
+    """Fit on all lines of at most ``most`` labelled documents, chosen by hash.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out.
-    Without any labelled line, all texts get one score: the share of good labels, or one half.
+    The documents are dealt to tasks, each task fits a model, and the models' weights are averaged, so
+    long texts never meet in one place. ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are
+    left out. Without any labelled line, all texts get one score: the share of good labels, or one half.
     """
     chosen = (labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id")
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.trim(line) != "")
-    sample = rows.select("quality", F.substring(F.array_join(F.slice(lines, 1, SAMPLE_LINES), "\n"), 1, 20000).alias("text"))
-    sample = sample.orderBy("quality", "text").toPandas()
-    features, _, owner = featurize(list(sample["text"]))
-    return fit_lines(features, owner, sample["quality"].to_numpy(int))
+    parts = max(1, round(chosen.count() / PART_DOCUMENTS))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    rows = rows.select("quality", "text", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(parts)).alias("part"))
+    fitted = rows.groupBy("part").applyInPandas(fit_documents, "n long, prior double, weights array<double>, steps array<double>").toPandas()
+    if fitted.empty:
+        return LineModel(np.zeros(len(featurize(["x"])[0][0])), np.zeros((2, 2)), 0.5)
+    mean = lambda name: np.average(np.stack(fitted[name]), axis=0, weights=fitted["n"])
+    return LineModel(mean("weights"), mean("steps").reshape(2, 2), float(mean("prior")))
 
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
