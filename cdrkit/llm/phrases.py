@@ -41,6 +41,8 @@ STOPS = byte_set(".,;:!?", range(0x0A, 0x0E))
 BETWEEN_WORDS = STOPS | byte_set(" \t")
 
 QUOTIENT_BITS = 16
+#: Memory of a task: texts are split and counted in blocks of about so many bytes.
+BLOCK_BYTES = 4_000_000
 #: Phrases of the corpus for each filter that is merged, at most.
 PER_FILTER = 4_000_000
 MIX = [(np.uint64(0xBF58476D1CE4E5B9), np.uint64(32)), (np.uint64(0x94D049BB133111EB), np.uint64(29))]
@@ -127,7 +129,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     """(block, codes, entries): texts as lists of places in the block's own list of distinct words, 0 between pieces."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, BLOCK_BYTES):
             words, rows, pieces = cut_words(batch.column("text"), BETWEEN_WORDS, STOPS)
             if not len(words):
                 continue
