@@ -109,3 +109,16 @@ def test_truncated_sheet_gives_only_an_error(spark, tmp_path):
     _write_book(tmp_path / "cut.xlsx", '<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>2</v></c></row><row', ["x"])
     rows = W.workbook_rows(spark, str(tmp_path)).collect()
     assert len(rows) == 1 and rows[0].error
+
+
+def test_rows_travel_together_with_one_header(tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    # a made-up workbook of 2,500 rows
+    _write_book(tmp_path / "long.xlsx", "".join(f'<row r="{i + 1}"><c r="A{i + 1}"><v>{i}</v></c></row>' for i in range(2500)), ["x"])
+    files = pa.RecordBatch.from_pydict({"path": ["a/long.xlsx"], "modificationTime": [dt.datetime(2024, 1, 1)],
+                                        "content": [(tmp_path / "long.xlsx").read_bytes()]})
+    parts = [part for batch in W._decode_files(False, None)([files]) for part in batch.to_pylist()]
+    assert len(parts) == 3 and all(part["titles"][0]["number"] == 0 for part in parts)
+    assert [(row["row_idx"], row["cells"][0]["number"]) for part in parts for row in part["rows"]] == [(i, i) for i in range(2500)]
