@@ -122,3 +122,28 @@ def test_rows_travel_together_with_one_header(tmp_path):
     parts = [part for batch in W._decode_files(False, None)([files]) for part in batch.to_pylist()]
     assert len(parts) == 3 and all(part["titles"][0]["number"] == 0 for part in parts)
     assert [(row["row_idx"], row["cells"][0]["number"]) for part in parts for row in part["rows"]] == [(i, i) for i in range(2500)]
+
+
+def test_plain_sheets_are_read_in_columns_as_the_xml_parser_reads_them():
+    import io
+
+    import pytest
+
+    def sheet(rows, start="", end=""):
+        return f'{start}<worksheet xmlns="{MAIN}"><cols/><sheetData>{rows}</sheetData>{end}</worksheet>'.encode()
+
+    # made-up rows: gaps, all plain kinds, escaped and foreign text, line breaks
+    plain = ('<row r="2" spans="1:5"><c r="B2" s="1"><v>45000.5</v></c><c r="D2" t="inlineStr"><is><t xml:space="preserve"> a&amp;&#13;b\r\n\t语 </t></is></c></row>'
+             '<row r="3"><c r="A3" t="s"><v>1</v></c><c r="B3" t="b"><v>1</v></c><c r="C3" t="e"><v>#N/A</v></c><c r="D3" s="1"/><c r="AA3" t="str"><v></v></c></row>'
+             '<row r="6"><c r="A6" t="inlineStr"><is><t></t></is></c><c r="B6" s="2"><v>-1E-3</v></c><c r="C6"></c></row>')
+    shared, dates = ["x", "y<z"], {1}
+    parsed = W._row_array(list(W._parsed_rows(io.BytesIO(sheet(plain)), shared, dates)))
+    assert W._plain_sheet(sheet(plain), shared, dates).to_pylist() == parsed.to_pylist()
+    cell = '<row r="1"><c r="A1"><v>1</v></c></row>'
+    for unusual in ('<row r="1"><c r="A1"><f>1+1</f><v>2</v></c></row>', cell + "<!-- x -->" + cell, cell + cell, cell.replace("A1", "a1"),
+                    '<row r="1"><c r="A1" t="inlineStr"><is><r><t>x</t></r></is></c></row>', '<row r="1"><c r="A1" t="s"><v>2</v></c></row>',
+                    '<row r="1"><c r="B1"><v>1</v></c><c r="A1"><v>1</v></c></row>', cell.replace("</v>", "</t>"), cell.replace(">1<", ">\x01<"), "", cell[:-3]):
+        with pytest.raises((ValueError, KeyError, W.ET.ParseError)):
+            W._plain_sheet(sheet(unusual), shared, dates)
+    with pytest.raises(W.ET.ParseError):
+        W._plain_sheet(sheet(cell, end="<broken>"), shared, dates)
