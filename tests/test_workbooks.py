@@ -147,3 +147,9 @@ def test_plain_sheets_are_read_in_columns_as_the_xml_parser_reads_them():
             W._plain_sheet(sheet(unusual), shared, dates)
     with pytest.raises(W.ET.ParseError):
         W._plain_sheet(sheet(cell, end="<broken>"), shared, dates)
+
+
+def test_sheets_of_text_alone_are_read_in_columns():
+    sheet = (f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c>'
+             '<c r="B1" t="inlineStr"><is><t></t></is></c></row></sheetData></worksheet>').encode()
+    assert [cell["text"] for cell in W._plain_sheet(sheet, [], set()).to_pylist()[0]["cells"]] == ["a", ""]
