@@ -153,3 +153,10 @@ def test_sheets_of_text_alone_are_read_in_columns():
     sheet = (f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c>'
              '<c r="B1" t="inlineStr"><is><t></t></is></c></row></sheetData></worksheet>').encode()
     assert [cell["text"] for cell in W._plain_sheet(sheet, [], set()).to_pylist()[0]["cells"]] == ["a", ""]
+
+
+def test_cells_are_rendered_once_for_all_later_steps(spark, tmp_path):
+    _write_book(tmp_path / "book.xlsx", '<row r="1"><c r="A1"><v>1</v></c></row>', ["x"])
+    plan = W.read_workbook_sheets(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("Generate explode")
+    assert "CASE WHEN" in before and "CASE WHEN" not in after
