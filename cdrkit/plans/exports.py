@@ -20,7 +20,7 @@ def split_output_files(spark: SparkSession, calls: DataFrame, path: str, max_row
 def workbook_rows_for_csv(calls: DataFrame) -> DataFrame:
     """First-sheet rows with every line feed in the 18 call columns replaced by a space."""
     return calls.filter(F.col("sheet") == "Sheet1").select(
-        "source_file", "row_no", *[F.regexp_replace(c, "\n", " ").alias(c) for c in CALL_COLUMNS])
+        "source_file", "row_no", *[F.replace(c, F.lit("\n"), F.lit(" ")).alias(c) for c in CALL_COLUMNS])
 
 
 def workbooks_to_csv(calls: DataFrame, path: str) -> DataFrame:

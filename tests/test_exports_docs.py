@@ -116,3 +116,13 @@ def test_line_writer_keeps_the_place_of_nulls(spark, tmp_path):
     from cdrkit.sinks.files import write_lines
     write_lines(spark.createDataFrame([("a", None, "c")], "x string, y string, z string"), str(tmp_path / "out"), ",")
     assert spark.read.text(str(tmp_path / "out")).first().value == "a,,c"
+
+
+def test_header_comes_before_rows_without_a_number(spark, tmp_path):
+    from cdrkit.schema import CALL_COLUMNS
+    from cdrkit.sinks.files import write_workbook_csvs
+    # made-up rows of one workbook
+    rows = spark.createDataFrame([("f", 2, "c"), ("f", None, "a"), ("f", 0, "b")], "source_file string, row_no int, v string")
+    write_workbook_csvs(rows.select("source_file", "row_no", *[F.col("v").alias(c) for c in CALL_COLUMNS]), str(tmp_path / "out"))
+    (file,) = [path for path in (tmp_path / "out" / "source_file=f").iterdir()]  # and no checksum file beside it
+    assert [line[:4] for line in file.read_text("utf-8").splitlines()] == ["记录类型", "a,a,", "b,b,", "c,c,"]
