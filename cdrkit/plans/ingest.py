@@ -17,7 +17,7 @@ from cdrkit.functions.parsing import digits_only
 from cdrkit.operators.indexing import with_dense_index
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
 from cdrkit.session import scratch_path
-from cdrkit.sinks.files import stored_table
+from cdrkit.sinks.files import NO_CHECKSUM_FILES, stored_table
 from cdrkit.sinks.scratch import stored, temporary_tables
 from cdrkit.sources.tables import read_table
 
@@ -101,16 +101,31 @@ def write_cells_by_target(cells: DataFrame, path: str, mode: str = "errorifexist
     """
     with temporary_tables(cells.sparkSession):
         # stored first, since the shares are found by looking at all cells before dealing them out
-        cells = stored(cells, "resolved-cells").withColumn("statement", F.col("target"))
-        (cells.repartitionByRange("target", "row_key").sortWithinPartitions("target", "row_key")
-         .write.mode(mode).partitionBy("statement").parquet(path))
+        _write_shares(stored(cells, "resolved-cells").repartitionByRange("target", "row_key"), path, mode)
+
+
+def write_winners_by_target(winners: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the cells of stored :func:`winning_values` as :func:`write_cells_by_target` does.
+
+    Rows are dealt out and sorted before they are taken apart into up to 18 cells each.
+    """
+    _write_shares(cells_of(winners.repartitionByRange("target", "row_key").sortWithinPartitions("target", "row_key")), path, mode)
+
+
+def _write_shares(cells: DataFrame, path: str, mode: str) -> None:
+    # a partition column that is never null lets the writer take the cells in this order, without sorting them again
+    (cells.withColumn("statement", F.coalesce("target", F.lit(""))).sortWithinPartitions("statement", "row_key")
+     .write.mode(mode).options(**NO_CHECKSUM_FILES).partitionBy("statement").parquet(path))
 
 
 def ingest_call_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest all files, write the cells partitioned by target, and return the stored table."""
-    cells, path = ingest_call_files(read_table(spark, folder, "call_records")), scratch_path(spark, "cells-by-target")
-    write_cells_by_target(cells, path)
-    return spark.read.schema(cells.schema).parquet(path).select(cells.columns)
+    """Ingest all files, write the cells partitioned by target, and return them.
+
+    They are returned from the stored winners: reading a folder for each target takes longer than all else.
+    """
+    winners = stored(winning_values(keyed_rows(read_table(spark, folder, "call_records"))), "keyed-calls")
+    write_winners_by_target(winners, scratch_path(spark, "cells-by-target"))
+    return cells_of(winners)
 
 
 INGEST_CALL_FILES_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cdrkit.operators.calls import without_data_sessions
 from cdrkit.plans.call_tables import details_rows, drop_service_numbers, split_records, translation_rows
-from cdrkit.plans.ingest import cells_of, keyed_rows, winning_values, write_cells_by_target
+from cdrkit.plans.ingest import keyed_rows, winning_values, write_winners_by_target
 from cdrkit.schema import CALL_COLUMNS
 from cdrkit.session import scratch_path
 from cdrkit.sinks.scratch import stored, temporary_tables
@@ -40,7 +40,7 @@ def import_workbooks(spark: SparkSession, files: DataFrame, target: str) -> Data
         named = files.select(F.col("file_name").alias("path"), F.col("file_time").alias("modificationTime"), "content")
         decoded = stored(decode_workbooks(named, all_sheets=True), "decoded-workbooks")
         winners = stored(winning_values(keyed_rows(first_sheet_calls(decoded))), "keyed-calls")
-        write_cells_by_target(cells_of(winners), f"{target}/cells")
+        write_winners_by_target(winners, f"{target}/cells")
         records = winners.select(*KEY, *[F.col(f"{c}.value").alias(c) for c in CALL_COLUMNS])
         rejects = []
         for name, kept, typed in (("call_details", without_data_sessions(records), details_rows),

@@ -1,6 +1,8 @@
+import pyarrow.parquet as pq
 import pytest
 
 from cdrkit.plans import ingest as G
+from cdrkit.sources.tables import read_table
 from tests.compare import assert_same, duck
 
 
@@ -21,3 +23,20 @@ def test_later_file_wins_and_missing_time_loses(spark):
     cells = G.ingest_call_files(calls).collect()
     assert [(c.target, c.row_key, c.qualifier, c.value, c.version) for c in cells] == [
         ("1", "null_null_null", "ci", "late", 1704153600000)]
+
+
+def test_winners_are_written_as_their_cells(spark, sf0001, tmp_path):
+    winners = G.winning_values(G.keyed_rows(read_table(spark, sf0001, "call_records"))).cache()
+    G.write_winners_by_target(winners, str(tmp_path / "cells"))
+    cells, written = G.cells_of(winners), spark.read.parquet(str(tmp_path / "cells"))
+    assert written.select(cells.columns).exceptAll(cells).count() == 0 and written.count() == cells.count()
+    targets = {row.target for row in cells.select("target").distinct().collect()}
+    assert {path.name for path in (tmp_path / "cells").glob("statement=*")} == {f"statement={target}" for target in targets}
+    for part in (tmp_path / "cells").glob("statement=*/*.parquet"):
+        keys = pq.read_table(part, columns=["row_key"], partitioning=None)["row_key"].to_pylist()
+        assert keys == sorted(keys, key=str.encode)
+
+
+def test_returned_cells_need_no_file_for_each_target(spark, sf001):
+    cells = G.ingest_call_files_job(spark, sf001)
+    assert len(cells.inputFiles()) < cells.select("target").distinct().count()
