@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cdrkit.functions.keys import natural_key
 from cdrkit.functions.parsing import digits_only
 from cdrkit.operators.indexing import with_dense_index
+from cdrkit.operators.joins import broadcast_if_small
 from cdrkit.schema import BILL_FILE_MARK, CALL_COLUMNS, CALL_FAMILY, CALL_FILE_MARK
 from cdrkit.session import scratch_path
 from cdrkit.sinks.files import NO_CHECKSUM_FILES, stored_table
@@ -46,6 +47,9 @@ def keyed_rows(calls: DataFrame) -> DataFrame:
 
 
 _ROW_OFFSET = 1 << 31
+#: A list of up to so many files is sent whole to every executor. It passes Spark's own limit of 10 MB
+#: much earlier, and all rows would then be shuffled to join it.
+MOST_FILES_SENT = 2_000_000
 
 
 def ranked_files(keyed: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def winning_values(keyed: DataFrame) -> DataFrame:
     crosses the shuffle once. A maximum is order-free, so the same result comes from
     any split of the rows.
     """
-    side = ranked_files(keyed).select(F.col("file_time").alias("_ft"), F.col("source_file").alias("_sf"), "_file")
+    side = broadcast_if_small(ranked_files(keyed), MOST_FILES_SENT).select(F.col("file_time").alias("_ft"), F.col("source_file").alias("_sf"), "_file")
     same_file = keyed["file_time"].eqNullSafe(side["_ft"]) & keyed["source_file"].eqNullSafe(side["_sf"])
     rank = F.col("_file") * F.lit(1 << 32) + F.col("row_no").cast("bigint") + F.lit(_ROW_OFFSET)
     ranked = keyed.join(side, same_file).select("target", "row_key", rank.alias("rank"),

@@ -40,3 +40,13 @@ def test_winners_are_written_as_their_cells(spark, sf0001, tmp_path):
 def test_returned_cells_need_no_file_for_each_target(spark, sf001):
     cells = G.ingest_call_files_job(spark, sf001)
     assert len(cells.inputFiles()) < cells.select("target").distinct().count()
+
+
+def test_rows_are_shuffled_once_however_long_the_list_of_files(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")  # the list of files is longer
+    try:
+        plan = G.winning_values(G.keyed_rows(read_table(spark, sf0001, "call_records")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
