@@ -52,12 +52,18 @@ def word_codes(text: Column) -> Column:
 
 
 def to_bytes(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on: alike bytes stand together and take little room when compressed."""
-    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    """All first bytes, then all second ones and so on, compressed after their length.
+
+    Alike bytes stand together and take little room. The numbers stay packed on their way
+    through tables and shuffles, so that Spark never holds them at full size.
+    """
+    data = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def from_bytes(data: bytes, kind: type) -> np.ndarray:
     """Undo :func:`to_bytes`."""
+    data = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
@@ -65,10 +71,10 @@ def pack_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Blocks of consecutive texts: their ids, whether to learn from them, their lengths, and their words.
 
     ``words`` has the distinct word codes of a block in ascending order, ``text`` the places
-    in it of all words, text after text; see :func:`to_bytes`.
+    in it of all words, text after text; see :func:`to_bytes`. ``n_codes`` is the length of both.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"block long, doc_ids array<{kind}>, learn array<boolean>, sizes array<int>, words binary, text binary"
+    schema = f"block long, doc_ids array<{kind}>, learn array<boolean>, sizes array<int>, n_codes long, words binary, text binary"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -82,8 +88,8 @@ def pack_blocks(docs: DataFrame, block_words: int) -> DataFrame:
                 words, text = np.unique(part.column("codes").flatten().to_numpy(zero_copy_only=False), return_inverse=True)
                 columns = [pa.array([block]), *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (
                     part.column("doc_id"), part.column("learn"), pa.array(sizes[at:end].astype(np.int32)))],
-                    pa.array([to_bytes(words)]), pa.array([to_bytes(text.astype(np.int32))])]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "learn", "sizes", "words", "text"])
+                    pa.array([len(words) + len(text)]), pa.array([to_bytes(words)]), pa.array([to_bytes(text.astype(np.int32))])]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "learn", "sizes", "n_codes", "words", "text"])
                 block, at = block + 1, end
 
     codes = word_codes(lower_ascii(F.col("text"))).alias("codes")
@@ -111,10 +117,6 @@ def in_order(words: np.ndarray, distinct: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes[order], order
 
 
-def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))
-
-
 def words_and_text(blocks: pa.Table | pa.RecordBatch, i: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return from_bytes(blocks.column("words")[i].as_py(), np.int64), from_bytes(blocks.column("text")[i].as_py(), np.int32)
 
@@ -122,38 +124,47 @@ def words_and_text(blocks: pa.Table | pa.RecordBatch, i: int = 0) -> tuple[np.nd
 def dealt(block: int, codes: np.ndarray, n: np.ndarray, ranges: int) -> pa.Table:
     """Rows (range, block, codes, n): sorted codes with their counts, cut into equal ranges of all codes."""
     borders = (np.arange(1, ranges) * ((1 << 64) / ranges) - (1 << 63)).astype(np.int64)
-    ends = np.append(np.searchsorted(codes, borders), len(codes))
-    return pa.table({"range": np.arange(ranges, dtype=np.int32), "block": np.full(ranges, block),
-                     "codes": [to_bytes(part) for part in np.split(codes, ends[:-1])], "n": lists(n.astype(np.int64), ends)})
+    cuts = np.searchsorted(codes, borders)
+    used = np.flatnonzero(np.diff(np.r_[0, cuts, len(codes)]))
+    codes, n = np.split(codes, cuts), np.split(n.astype(np.int64), cuts)
+    return pa.table({"range": used.astype(np.int32), "block": np.full(len(used), block),
+                     "codes": pa.array([to_bytes(codes[i]) for i in used], pa.binary()),
+                     "n": pa.array([to_bytes(n[i]) for i in used], pa.binary())})
+
+
+DEALT = "range int, block long, codes binary, n binary"
 
 
-DEALT = "range int, block long, codes binary, n array<long>"
+def unpacked(rows: pa.Table, name: str, kind: type = np.int64) -> list[np.ndarray]:
+    return [from_bytes(part.as_py(), kind) for part in rows.column(name)]
 
 
 def summed(counts: DataFrame) -> DataFrame:
-    """Replace the counts that each block has by sums over all blocks; ``first`` marks one of the blocks with a code.
+    """Replace the counts that each block has by sums over all blocks.
 
-    Codes are spread evenly and a block has each only once, so no range gets too large.
+    ``first`` marks one of the blocks with a code, and ``n_new`` is how many codes with a
+    count are marked in a row. Codes are spread evenly and a block has each only once, so
+    no range gets too large.
     """
 
     def add(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        codes = np.concatenate([from_bytes(part.as_py(), np.int64) for part in rows.column("codes")])
-        n = rows.column("n").combine_chunks()
-        ends = np.cumsum(n.value_lengths().to_numpy())
-        _, at, which = np.unique(codes, return_index=True, return_inverse=True)
+        codes = unpacked(rows, "codes")
+        cuts = np.cumsum([len(part) for part in codes])[:-1]
+        _, at, which = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
         first = np.zeros(len(which), bool)
         first[at] = True
-        total = np.bincount(which, n.flatten().to_numpy(), len(at)).astype(np.int64)
-        return pa.table({"range": rows.column("range"), "block": rows.column("block"), "n": lists(total[which], ends),
-                         "first": lists(first, ends)})
+        total = np.bincount(which, np.concatenate(unpacked(rows, "n")), len(at)).astype(np.int64)[which]
+        return pa.table({"range": rows.column("range"), "block": rows.column("block"),
+                         "n": [to_bytes(part) for part in np.split(total, cuts)],
+                         "first": [to_bytes(part) for part in np.split(first, cuts)],
+                         "n_new": [np.count_nonzero(part) for part in np.split(first & (total > 0), cuts)]})
 
-    return counts.filter(F.size("n") > 0).groupBy("range").applyInArrow(add, "range int, block long, n array<long>, first array<boolean>")
+    return counts.groupBy("range").applyInArrow(add, "range int, block long, n binary, first binary, n_new long")
 
 
-def joined(rows: pa.Table, name: str) -> np.ndarray:
-    """The lists of one column of a block, range after range."""
-    return rows.sort_by("range").column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def joined(rows: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
+    """The numbers in one column of a block, range after range."""
+    return np.concatenate(unpacked(rows.sort_by("range"), name, kind))
 
 
 def count_steps(blocks: DataFrame, ranges: int) -> DataFrame:
@@ -181,7 +192,7 @@ def count_arcs(blocks: DataFrame, steps: DataFrame, ranges: int) -> DataFrame:
         distinct, _, _, _ = steps_of(words, text)
         _, order = in_order(words, distinct)
         new = np.zeros(len(order), bool)
-        new[order] = joined(steps, "first") & (joined(steps, "n") > 0)
+        new[order] = joined(steps, "first", bool) & (joined(steps, "n") > 0)
         arcs = np.bincount(distinct[new[len(words):]] // len(words), minlength=len(words))
         return dealt(block.column("block")[0].as_py(), words, arcs, ranges)
 
@@ -205,14 +216,13 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
         blocks = stored(pack_blocks(docs, block_words), "text-blocks")
         learned = F.aggregate(F.arrays_zip("learn", "sizes"), F.lit(0).cast("long"), lambda n, x: n + F.when(x.learn, x.sizes - 1).otherwise(0))
         sums = blocks.agg(F.coalesce(F.sum(learned), F.lit(0)).alias("learned"),
-                          F.coalesce(F.sum(F.octet_length("text") / 4 + F.octet_length("words") / 8), F.lit(0)).alias("all")).first()
+                          F.coalesce(F.sum("n_codes"), F.lit(0)).alias("all")).first()
         ranges = int(sums["all"] // (2 * block_words)) + 1
         steps = stored(summed(count_steps(blocks, ranges)), "steps")
         arcs = stored(summed(count_arcs(blocks, steps, ranges)), "arcs")
         # each word but the end is a state, and so is the start: there are as many states as words
-        states = F.size(F.filter(F.arrays_zip("first", "n"), lambda x: x.first & (x.n > 0)))
         total = sums["learned"]
-        mass = total + 0.5 * ((arcs.agg(F.sum(states)).first()[0] or 0) + 1)
+        mass = total + 0.5 * ((arcs.agg(F.sum("n_new")).first()[0] or 0) + 1)
 
         def walk(block: pa.Table, reachable: pa.Table) -> pa.Table:
             sizes = block.column("sizes")[0].values.to_numpy()
@@ -233,7 +243,7 @@ def score_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
                              "n_known": add(n[read] > 0).astype(np.int64), "base_score": add(np.log10(root)),
                              "score": add(np.log10(taken + failure * root))})
 
-        reachable = steps.withColumn("is_step", F.lit(True)).unionByName(arcs.withColumn("is_step", F.lit(False))).drop("first")
+        reachable = steps.withColumn("is_step", F.lit(True)).unionByName(arcs.withColumn("is_step", F.lit(False))).drop("first", "n_new")
         scored = blocks.drop("learn").groupBy("block").cogroup(reachable.groupBy("block")).applyInArrow(
             walk, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
         return stored(scored.withColumn("train_tokens", F.lit(total).cast("long")), "scores", keep=True)

@@ -123,6 +123,15 @@ def test_model_counts_and_probabilities(spark, block_words):
         assert rows[i].score == pytest.approx(sum(math.log10(chance(*pair)) for pair in zip(words, words[1:])))
 
 
+def test_counts_stay_packed_between_steps(spark):
+    text = "concat_ws(' ', transform(sequence(1, 50), i -> concat('w', id * i % 997)))"
+    docs = spark.range(0, 2000, 1, 2).selectExpr("id AS doc_id", f"{text} AS text", "true AS learn")
+    counts = backoff_model.count_steps(backoff_model.pack_blocks(docs, 20_000), 4)
+    n_codes = sum(len(backoff_model.from_bytes(row.codes, np.int64)) for row in counts.select("codes").collect())
+    # a task holds many such rows at once, so a code's count and mark must not take their full nine bytes
+    assert n_codes > 50_000 and backoff_model.summed(counts).select("n", "first").toArrow().nbytes < 2 * n_codes
+
+
 def test_scoring_without_training_text(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None), (1, "a b")], DOCS).withColumn("learn", F.lit(False))
     rows = backoff_model.score_documents(docs).orderBy("doc_id").collect()
